@@ -111,7 +111,7 @@ class HousingPreset:
     centre_lat: float = 53.902627
     centre_lon: float = 27.561216
     earth_radius_km: float = 6371.0088
-    detail_url_regex: str = r"^https://kvartiry\.example\.net/sale-flats/object/([0-9]+)/$"
+    detail_url_regex: str = r"^https://kvartiry\.example\.net/sale-flats/object/([0-9]+)/\z"
     detail_url_prefix: str = "https://kvartiry.example.net/sale-flats/object/"
     teaser_class: str = "teaser-title"
     pager_class: str = "paging-list"
@@ -143,6 +143,18 @@ class HousingPreset:
     # Address parts in the order the geocoder is asked for them.
     address_columns: tuple[str, ...] = ("district", "street", "neighborhood", "house_num")
 
+    def page_spec(self) -> dict:
+        """The class names the page reader selects elements by."""
+        return {
+            "teaser": self.teaser_class,
+            "pager": self.pager_class,
+            "active": self.active_class,
+            "price": self.price_class,
+            "params": self.params_class,
+            "location": self.location_class,
+            "item": self.item_class,
+        }
+
     def field(self, column: str) -> FieldRule:
         for rule in self.fields:
             if rule.column == column:
