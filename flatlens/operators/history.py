@@ -150,3 +150,64 @@ def rebuild_from_history(normalized: DataFrame) -> DataFrame:
 
     rows = normalized.select(*LISTING_COLUMNS, "snapshot_ts")
     return latest_per_key(rows, "snapshot_ts", ["id"])
+
+
+# Reference SQL for DuckDB over ``listing_records`` and ``geocode_responses``.
+def _history_sql() -> dict[str, str]:
+    from flatlens.operators.normalize import NORMALIZE_LISTINGS_SQL
+
+    obs = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+obs AS (SELECT id, snapshot_ts, min(last_price) AS price FROM n GROUP BY id, snapshot_ts)"""
+    out = {}
+    out["snapshot_turnover"] = obs + """,
+snaps AS (SELECT snapshot_ts, lag(snapshot_ts) OVER (ORDER BY snapshot_ts) AS prev_ts FROM (SELECT DISTINCT snapshot_ts FROM obs)),
+firsts AS (SELECT id, min(snapshot_ts) AS f FROM obs GROUP BY id)
+SELECT s.snapshot_ts,
+  (SELECT count(*) FROM obs o WHERE o.snapshot_ts = s.snapshot_ts)::BIGINT AS listings,
+  (SELECT count(*) FROM firsts f WHERE f.f = s.snapshot_ts)::BIGINT AS new,
+  (SELECT count(*) FROM obs p WHERE p.snapshot_ts = s.prev_ts
+     AND NOT EXISTS (SELECT 1 FROM obs c WHERE c.id = p.id AND c.snapshot_ts = s.snapshot_ts))::BIGINT AS gone
+FROM snaps s"""
+    out["price_change_events"] = obs + """,
+l AS (SELECT id, snapshot_ts, price, lag(snapshot_ts) OVER w AS previous_ts, lag(price) OVER w AS previous_price
+      FROM obs WINDOW w AS (PARTITION BY id ORDER BY snapshot_ts))
+SELECT id, snapshot_ts, previous_ts, previous_price, price FROM l
+WHERE previous_ts IS NOT NULL AND price IS DISTINCT FROM previous_price"""
+    tom = obs + """,
+t AS (SELECT id, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen, count(*)::BIGINT AS snapshots,
+  arg_min(price, snapshot_ts) AS first_price, arg_max(price, snapshot_ts) AS last_price FROM obs GROUP BY id)"""
+    out["listing_time_on_market"] = tom + """
+SELECT *, (epoch(last_seen) - epoch(first_seen))::BIGINT // 3600 AS hours_listed FROM t"""
+    out["price_drops"] = tom + """
+SELECT id, first_price, last_price, 100.0 * (first_price - last_price) / first_price AS drop_pct
+FROM t WHERE first_price > 0 AND last_price <= first_price * (1 - 5 / 100.0)"""
+    out["daily_supply"] = obs + """,
+d AS (SELECT DISTINCT id, CAST(snapshot_ts AS DATE) AS day FROM obs),
+s AS (SELECT id, min(day) AS fd, max(day) AS ld FROM d GROUP BY id)
+SELECT day, count(*)::BIGINT AS active,
+  (SELECT count(*) FROM s WHERE s.fd = d0.day)::BIGINT AS appeared,
+  CASE WHEN day = (SELECT max(day) FROM d) THEN 0 ELSE (SELECT count(*) FROM s WHERE s.ld = d0.day) END::BIGINT AS last_day
+FROM d AS d0 GROUP BY day"""
+    out["weekly_district_price_index"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+r AS (SELECT *, CAST(date_trunc('week', snapshot_ts) AS DATE) AS week FROM n WHERE total_area > 0),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id, week ORDER BY snapshot_ts DESC, last_price ASC,
+  district ASC NULLS LAST) AS rn FROM r)
+SELECT week, district, count(DISTINCT id)::BIGINT AS listings, median(last_price / total_area) AS median_price_per_sqm
+FROM ranked WHERE rn = 1 GROUP BY week, district"""
+    out["rebuild_listings_from_history"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+m AS (SELECT id, max(snapshot_ts) AS s FROM n GROUP BY id)
+SELECT DISTINCT n.id, last_price, ceiling_height, year_of_construction, number_of_rooms, floor, living_area,
+  total_area, kitchen_area, repair, district, neighborhood, street, house_num, lat, lon, distance_to_center,
+  n.snapshot_ts
+FROM n JOIN m ON n.id = m.id AND n.snapshot_ts = m.s"""
+    return out
+
+
+HISTORY_SQL = _history_sql()
+SNAPSHOT_TURNOVER_SQL = HISTORY_SQL["snapshot_turnover"]
+PRICE_CHANGE_EVENTS_SQL = HISTORY_SQL["price_change_events"]
+LISTING_TIME_ON_MARKET_SQL = HISTORY_SQL["listing_time_on_market"]
+PRICE_DROPS_SQL = HISTORY_SQL["price_drops"]
+DAILY_SUPPLY_SQL = HISTORY_SQL["daily_supply"]
+WEEKLY_DISTRICT_PRICE_INDEX_SQL = HISTORY_SQL["weekly_district_price_index"]
+REBUILD_FROM_HISTORY_SQL = HISTORY_SQL["rebuild_listings_from_history"]

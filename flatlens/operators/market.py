@@ -297,9 +297,9 @@ SELECT (SELECT count(*) FROM flat_listings)::BIGINT AS rows,
 """
 
 RECOMPUTE_CENTRE_DISTANCE_SQL = """
-SELECT * REPLACE (round(2 * 6371.0088 * asin(sqrt(least(1.0,
+SELECT * REPLACE (CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN round(2 * 6371.0088 * asin(sqrt(least(1.0,
   pow(sin(radians(53.902627 - lat) / 2), 2)
-  + cos(radians(lat)) * cos(radians(53.902627)) * pow(sin(radians(27.561216 - lon) / 2), 2)))), 3)
+  + cos(radians(lat)) * cos(radians(53.902627)) * pow(sin(radians(27.561216 - lon) / 2), 2)))), 3) END
   AS distance_to_center)
 FROM flat_listings
 """

@@ -205,3 +205,102 @@ def label_inventory(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFr
 
 
 LISTING_COLUMNS_SQL = ", ".join(LISTING_COLUMNS)
+
+
+# Reference SQL for DuckDB over ``listing_records`` and ``geocode_responses``.
+# It restates the cleaning rules independently of the Spark expressions.
+def _duck_sql() -> tuple[str, str]:
+    from flatlens.operators.geocode import RESOLVE_GEOCODES_SQL
+
+    ws = r"[\s\p{Z}]"
+
+    def trim(x):
+        return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+
+    def strict(x):
+        return f"CASE WHEN regexp_full_match({trim(x)}, '[+-]?[0-9]+') THEN TRY_CAST({trim(x)} AS INTEGER) END"
+
+    def digits(x):
+        return f"TRY_CAST(NULLIF(regexp_replace({x}, '[^0-9]', '', 'g'), '') AS INTEGER)"
+
+    def first_int(x):
+        return f"TRY_CAST(NULLIF(regexp_extract({x}, '[0-9]+', 0), '') AS INTEGER)"
+
+    def first_dec(x):
+        d = f"regexp_extract({x}, '[0-9.]+', 0)"
+        return (f"CASE WHEN regexp_full_match({d}, '[0-9]*[.]?[0-9]*') AND regexp_matches({d}, '[0-9]') "
+                f"THEN TRY_CAST({d} AS DOUBLE) END")
+
+    def key(label):
+        return f"json_extract_string(payload, '$.\"{label}\"')"
+
+    labels = {r.column: r.label for r in HOUSING.fields}
+    raw = [f"{key('id')} AS r_id", f"{key('last_price')} AS r_price"]
+    raw += [f"{key(labels[c])} AS r_{c}" for c in labels]
+    typed = {
+        "id": strict("r_id"), "last_price": digits("r_price"),
+        "number_of_rooms": strict("r_number_of_rooms"), "floor": first_int("r_floor"),
+        "total_area": first_dec("r_total_area"), "living_area": first_dec("r_living_area"),
+        "kitchen_area": first_dec("r_kitchen_area"), "ceiling_height": first_dec("r_ceiling_height"),
+        "year_of_construction": strict("r_year_of_construction"),
+    }
+    for c in ("repair", "district", "neighborhood", "street", "house_num"):
+        typed[c] = f"r_{c}"
+    checks = [("id", "id", True), ("price", "last_price", True), ("rooms", "number_of_rooms", True),
+              ("floor", "floor", True), ("total_area", "total_area", True), ("living_area", "living_area", True),
+              ("kitchen_area", "kitchen_area", False), ("ceiling_height", "ceiling_height", False),
+              ("year", "year_of_construction", False)]
+    reason_items = []
+    for token, col, required in checks:
+        rc = "r_price" if col == "last_price" else f"r_{col}"
+        if required:
+            reason_items.append(f"CASE WHEN {rc} IS NULL THEN 'missing_{token}' WHEN {col} IS NULL THEN 'bad_{token}' END")
+        else:
+            reason_items.append(f"CASE WHEN {rc} IS NOT NULL AND {col} IS NULL THEN 'bad_{token}' END")
+    field_reasons = "list_filter([" + ", ".join(reason_items) + "], lambda x: x IS NOT NULL)"
+    base = f"""
+WITH lines AS (
+  SELECT DISTINCT ON (source_file, line_no) source_file, line_no, snapshot_ts, payload FROM listing_records
+), j AS (
+  SELECT *, coalesce(try(json_valid(payload)), false) AND try(json_type(payload)) = 'OBJECT' AS is_obj FROM lines
+), r AS (
+  SELECT source_file, line_no, snapshot_ts, is_obj,
+    {", ".join(f"CASE WHEN is_obj THEN {x.split(' AS ')[0]} END AS {x.split(' AS ')[1]}" for x in raw)}
+  FROM j
+), t AS (
+  SELECT *, {", ".join(f"{v} AS {k}" for k, v in typed.items())},
+    'Минск, ' || concat_ws(', ', r_district, r_street, r_neighborhood, r_house_num) AS address
+  FROM r
+), loc AS ({RESOLVE_GEOCODES_SQL}), v AS (
+  SELECT t.*, loc.lat, loc.lon, {field_reasons} AS fr FROM t LEFT JOIN loc USING (address)
+), judged AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN ['bad_json']
+         WHEN r_price IS NOT DISTINCT FROM 'None' THEN []::VARCHAR[]
+         WHEN len(fr) > 0 THEN fr
+         WHEN lat IS NULL OR lon IS NULL THEN ['no_location']
+         ELSE []::VARCHAR[] END AS reasons
+  FROM v
+)"""
+    validate = base + """
+SELECT source_file, line_no, r_id AS id,
+  CASE WHEN is_obj AND r_price IS NOT DISTINCT FROM 'None' THEN 'dropped'
+       WHEN len(reasons) > 0 THEN 'rejected' ELSE 'valid' END AS status,
+  reasons
+FROM judged"""
+    normalized = base + """
+SELECT source_file, line_no, snapshot_ts, CAST(id AS BIGINT) AS id, last_price,
+  CASE WHEN ceiling_height <> 0 THEN ceiling_height END AS ceiling_height,
+  CASE WHEN year_of_construction <> 0 THEN year_of_construction END AS year_of_construction,
+  number_of_rooms, floor, living_area, total_area,
+  CASE WHEN kitchen_area <> 0 THEN kitchen_area END AS kitchen_area,
+  repair, district, neighborhood, street, house_num, lat, lon,
+  round(2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(53.902627 - lat) / 2), 2)
+    + cos(radians(lat)) * cos(radians(53.902627)) * pow(sin(radians(27.561216 - lon) / 2), 2)))), 3)
+    AS distance_to_center
+FROM judged
+WHERE is_obj AND r_price IS DISTINCT FROM 'None' AND len(reasons) = 0"""
+    return validate, normalized
+
+
+VALIDATE_RAW_RECORDS_SQL, NORMALIZE_LISTINGS_SQL = _duck_sql()

@@ -13,9 +13,14 @@ PROJECT_TABLES = (
 )
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of a folder of tables is stored."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def register_views(spark: SparkSession, folder: str, names=PROJECT_TABLES) -> dict[str, DataFrame]:
