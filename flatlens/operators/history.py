@@ -136,12 +136,9 @@ def weekly_district_price_index(normalized: DataFrame) -> DataFrame:
     chosen = rows.groupBy("id", "week").agg(F.min(order).alias("c"))
     vals = chosen.select("id", "week", F.col("c.district").alias("district"),
                          (F.col("c.last_price") / F.col("c.total_area")).alias("ppsqm"))
-    counts = vals.groupBy("week", "district").agg(F.countDistinct("id").alias("listings"))
-    med = exact_median(vals, ["week", "district"], "ppsqm", "median_price_per_sqm")
-    cond = [counts["week"] == med["week"], counts["district"].eqNullSafe(med["district"])]
-    return counts.join(med, cond, "inner").select(
-        counts["week"], counts["district"], counts["listings"].cast("bigint"), med["median_price_per_sqm"]
-    )
+    # One value per listing and week, so the number of values is the number of listings.
+    out = exact_median(vals, ["week", "district"], "ppsqm", "median_price_per_sqm", count="listings")
+    return out.select("week", "district", "listings", "median_price_per_sqm")
 
 
 def rebuild_from_history(normalized: DataFrame) -> DataFrame:

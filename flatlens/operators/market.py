@@ -78,13 +78,15 @@ def price_per_sqm(df: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median",
+                 count: str | None = None, mean: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for even counts).
 
     Values are first counted per (group, value) with map-side combine, so
     repeats cost nothing; the ranks are then a running sum over each
     group's sorted distinct values, a sort that spills to disk rather than
-    a buffer held in memory.
+    a buffer held in memory.  ``count`` and ``mean`` name optional columns
+    with the number of values and their mean, from the same pass.
     """
     groups = list(groups)
     counted = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
@@ -94,15 +96,15 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
-    return ranked.groupBy(*groups).agg(
+    aggs = [
         ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) + F.min(F.when(F.col("_cum") >= hi, F.col(value)))) / 2)
         .alias(name)
-    )
-
-
-def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
-    cond = [left[g].eqNullSafe(right[g]) for g in groups]
-    return left.join(right, cond, "left").select(left["*"], *[c for c in right.columns if c not in groups])
+    ]
+    if count:
+        aggs.append(F.sum("_c").cast("bigint").alias(count))
+    if mean:
+        aggs.append((F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias(mean))
+    return ranked.groupBy(*groups).agg(*aggs)
 
 
 def district_price_per_sqm(listings: DataFrame) -> DataFrame:
@@ -110,11 +112,9 @@ def district_price_per_sqm(listings: DataFrame) -> DataFrame:
     rows = price_per_sqm(listings).withColumn("rooms", room_bucket(F.col("number_of_rooms"))).where(
         F.col("rooms").isNotNull()
     )
-    stats = rows.groupBy("district", "rooms").agg(
-        F.count(F.lit(1)).alias("listings"), F.avg("price_per_sqm").alias("avg_price_per_sqm")
-    )
-    med = exact_median(rows, ["district", "rooms"], "price_per_sqm", "median_price_per_sqm")
-    return _join_groups(stats, med, ["district", "rooms"])
+    out = exact_median(rows, ["district", "rooms"], "price_per_sqm", "median_price_per_sqm",
+                       count="listings", mean="avg_price_per_sqm")
+    return out.select("district", "rooms", "listings", "avg_price_per_sqm", "median_price_per_sqm")
 
 
 def distance_band_prices(listings: DataFrame) -> DataFrame:

@@ -22,37 +22,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatlens.functions.cleaning import digits_to_int, parse, strict_int, zero_to_null
 from flatlens.functions.geo import build_address, distance_to_point
 from flatlens.schema import HOUSING, LISTING_COLUMNS, LISTING_SCHEMA, HousingPreset
-from flatlens.sources.records import parsed_lines
+from flatlens.sources.records import LINE_KEY, parsed_lines
 
 _META = ["source_file", "line_no", "snapshot_ts"]
 
 
-def parse_fields(parsed: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
-    """Add raw (``raw_<column>``) and parsed (``<column>``) values of every mapped field.
+_CORRUPT = "_corrupt_record"
 
-    ``parsed`` holds a ``fields`` map of all keys of a record (NULL when the
-    line was not JSON).
-    """
-    fields = F.col("fields")
 
-    def raw(key: str):
-        return F.try_element_at(fields, F.lit(key))
+def _record_schema(preset: HousingPreset) -> T.StructType:
+    keys = ["id", "last_price"] + [r.label for r in preset.fields]
+    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
 
-    cols = {"raw_id": raw("id"), "raw_price": raw("last_price")}
-    for rule in preset.fields:
-        cols[f"raw_{rule.column}"] = raw(rule.label)
-    step = parsed.withColumns(cols)
+
+def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
+    """Distinct landed lines with the raw text of every mapped key (``raw_<column>``).
+
+    Only the keys the cleaning reads are extracted from the JSON (a key
+    written twice takes its last value), and copies of a line are removed
+    after parsing, so the shuffle carries a few short strings per line
+    instead of the whole payload.  ``json_ok`` is false for a line that is
+    not a JSON object.
+    """
+    rec = F.from_json(F.col("payload"), _record_schema(preset), {"columnNameOfCorruptRecord": _CORRUPT})
+    step = lines.select(*LINE_KEY, "snapshot_ts", rec.alias("_rec"))
+    cols = [
+        (F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull()).alias("json_ok"),
+        F.col("_rec.id").alias("raw_id"),
+        F.col("_rec.last_price").alias("raw_price"),
+    ]
+    cols += [F.col("_rec").getField(r.label).alias(f"raw_{r.column}") for r in preset.fields]
+    return step.select(*LINE_KEY, "snapshot_ts", *cols).dropDuplicates(LINE_KEY)
+
+
+def parse_fields(raw: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
+    """Add the parsed value of every mapped field, and the geocoder address, to raw fields."""
     typed = {
         "id": strict_int(F.col("raw_id")).cast("bigint"),
         "last_price": digits_to_int(F.col("raw_price")),
     }
     for rule in preset.fields:
         typed[rule.column] = parse(rule.parser, F.col(f"raw_{rule.column}"))
-    step = step.withColumns(typed)
+    step = raw.withColumns(typed)
     addr = build_address(preset.city, [F.col(f"raw_{c}") for c in preset.address_columns])
     return step.withColumn("address", addr)
 
@@ -76,13 +92,13 @@ def _field_reasons(preset: HousingPreset):
     return out
 
 
-def judge_records(parsed: DataFrame, locations: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
-    """Every parsed line with its fields, coordinates, ``status`` and ``reasons``.
+def judge_records(lines: DataFrame, locations: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
+    """Every distinct landed line with its fields, coordinates, ``status`` and ``reasons``.
 
     ``locations`` holds (address, lat, lon) with coordinates for usable
     addresses only, one row per address.
     """
-    step = parse_fields(parsed, preset)
+    step = parse_fields(record_fields(lines, preset), preset)
     field_reasons = F.array_compact(F.array(*_field_reasons(preset)))
     step = step.withColumn("_field_reasons", field_reasons)
     # Every row carries an address (the city prefix is never NULL), so the
@@ -91,14 +107,14 @@ def judge_records(parsed: DataFrame, locations: DataFrame, preset: HousingPreset
     joined = step.join(locations.select("address", "lat", "lon"), "address", "left")
     unpriced = F.col("raw_price").eqNullSafe(F.lit(preset.unpriced_text))
     reasons = (
-        F.when(F.col("fields").isNull(), F.array(F.lit("bad_json")))
+        F.when(~F.col("json_ok"), F.array(F.lit("bad_json")))
         .when(unpriced, F.array().cast("array<string>"))
         .when(F.size("_field_reasons") > 0, F.col("_field_reasons"))
         .when(F.col("lat").isNull() | F.col("lon").isNull(), F.array(F.lit("no_location")))
         .otherwise(F.array().cast("array<string>"))
     )
     status = (
-        F.when(F.col("fields").isNotNull() & unpriced, F.lit("dropped"))
+        F.when(F.col("json_ok") & unpriced, F.lit("dropped"))
         .when(F.size(F.col("reasons")) > 0, F.lit("rejected"))
         .otherwise(F.lit("valid"))
     )
@@ -123,7 +139,11 @@ def listing_row(judged: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame
 
 def validate_raw_records(lines: DataFrame, locations: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
     """Verdict per distinct landed line: (source_file, line_no, id, status, reasons)."""
-    judged = judge_records(parsed_lines(lines), locations, preset)
+    return verdicts(judge_records(lines, locations, preset))
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """(source_file, line_no, id, status, reasons) of judged lines."""
     return judged.select("source_file", "line_no", F.col("raw_id").alias("id"), "status", "reasons")
 
 
@@ -133,11 +153,13 @@ def normalize_with_rejects(lines: DataFrame, locations: DataFrame,
 
     Unpriced records are dropped silently and appear in neither output.
     """
-    judged = judge_records(parsed_lines(lines), locations, preset)
+    return split_judged(judge_records(lines, locations, preset), preset)
+
+
+def split_judged(judged: DataFrame, preset: HousingPreset = HOUSING) -> tuple[DataFrame, DataFrame]:
+    """(listing rows, rejected lines with their id text and reasons) of judged lines."""
     rows = listing_row(judged, preset)
-    rejects = judged.where(F.col("status") == "rejected").select(
-        *_META, F.col("raw_id").alias("id"), "reasons", "payload"
-    )
+    rejects = judged.where(F.col("status") == "rejected").select(*_META, F.col("raw_id").alias("id"), "reasons")
     return rows, rejects
 
 
@@ -153,10 +175,10 @@ def conform_schema(df: DataFrame) -> DataFrame:
 
 def candidate_addresses(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
     """Lines that would be valid if location were ignored, with their address."""
-    step = parse_fields(parsed_lines(lines), preset)
+    step = parse_fields(record_fields(lines, preset), preset)
     step = step.withColumn("_r", F.array_compact(F.array(*_field_reasons(preset))))
     unpriced = F.col("raw_price").eqNullSafe(F.lit(preset.unpriced_text))
-    return step.where(F.col("fields").isNotNull() & ~unpriced & (F.size("_r") == 0)).select(
+    return step.where(F.col("json_ok") & ~unpriced & (F.size("_r") == 0)).select(
         "source_file", "line_no", "address"
     )
 
@@ -173,7 +195,7 @@ def addresses_to_geocode(lines: DataFrame, resolved: DataFrame, preset: HousingP
 
 def field_parse_failures(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
     """Per mapped numeric key: lines carrying it, failing to parse it, or holding zero."""
-    step = parse_fields(parsed_lines(lines), preset).where(F.col("fields").isNotNull())
+    step = parse_fields(record_fields(lines, preset), preset).where(F.col("json_ok"))
     specs = [("id", "raw_id", "id"), ("last_price", "raw_price", "last_price")]
     specs += [(r.label, f"raw_{r.column}", r.column) for r in preset.fields if r.parser != "text"]
     aggs = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatlens import workspace
 from flatlens.operators import history, normalize
 from flatlens.plans.ingest import locations
 from flatlens.sources.tables import read_table
@@ -21,7 +22,7 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per snapshot: listings, newly appeared and gone."""
-    return history.snapshot_turnover(observations(spark, folder))
+    return history.snapshot_turnover(workspace.stage(spark, observations(spark, folder)))
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def price_drops(spark: SparkSession, folder: str, percent: float = 5.0) -> DataF
 
 def daily_supply(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: active, appeared and last-seen listings."""
-    return history.daily_supply(observations(spark, folder))
+    return history.daily_supply(workspace.stage(spark, observations(spark, folder)))
 
 
 def approx_distinct_listings_per_day(spark: SparkSession, folder: str) -> DataFrame:

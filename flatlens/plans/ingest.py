@@ -36,9 +36,10 @@ def normalize_listings(spark: SparkSession, folder: str, quarantine: str | None
     Rejected lines are written with their reasons to ``quarantine`` (a new
     folder under the shared checkpoint directory when not given).
     """
-    rows, rejects = normalize.normalize_with_rejects(
-        read_table(spark, folder, "listing_records"), locations(spark, folder)
+    judged = workspace.stage(
+        spark, normalize.judge_records(read_table(spark, folder, "listing_records"), locations(spark, folder))
     )
+    rows, rejects = normalize.split_judged(judged)
     rejects.write.mode("overwrite").parquet(quarantine or workspace.job_folder(spark, "rejects"))
     return rows
 

@@ -38,7 +38,8 @@ def snapshot_batch(spark: SparkSession, folder: str, snapshot: datetime | None =
     lines = read_table(spark, folder, "listing_records")
     s = _snapshot(lines, snapshot)
     picked = lines.where(F.col("snapshot_ts") == ntz(s)) if s is not None else lines.limit(0)
-    rows, rejects = normalize.normalize_with_rejects(picked, locations(spark, folder))
+    judged = workspace.stage(spark, normalize.judge_records(picked, locations(spark, folder)))
+    rows, rejects = normalize.split_judged(judged)
     rejects.write.mode("overwrite").parquet(quarantine or workspace.job_folder(spark, "rejects"))
     return normalize.conform_schema(rows)
 
@@ -102,9 +103,10 @@ def new_listings_in_snapshot(spark: SparkSession, folder: str, snapshot: datetim
 def rebuild_listings_from_history(spark: SparkSession, folder: str, table: str | None = None,
                                   quarantine: str | None = None) -> DataFrame:
     """Rebuild the table from every snapshot: each id's rows from its latest snapshot."""
-    rows, rejects = normalize.normalize_with_rejects(
-        read_table(spark, folder, "listing_records"), locations(spark, folder)
+    judged = workspace.stage(
+        spark, normalize.judge_records(read_table(spark, folder, "listing_records"), locations(spark, folder))
     )
+    rows, rejects = normalize.split_judged(judged)
     rejects.write.mode("overwrite").parquet(quarantine or workspace.job_folder(spark, "rejects"))
     table = table or workspace.job_folder(spark, "rebuilt")
     if versioned.current_version(spark, table) is None:

@@ -35,9 +35,14 @@ def last_wins(entries: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """JSON object text → MAP<STRING,STRING>, or NULL when it is not a JSON object."""
+    """JSON object text → MAP<STRING,STRING>, or NULL when it is not a JSON object.
+
+    Resolving repeated keys costs a pass over the entries, so it is done
+    only for the rare object that has any.
+    """
     m = F.from_json(payload, "map<string,string>")
-    return F.when(m.isNotNull(), F.map_from_entries(last_wins(F.map_entries(m))))
+    unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
+    return F.when(unique, m).otherwise(F.map_from_entries(last_wins(F.map_entries(m))))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -46,8 +51,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their payload parsed into ``fields`` (all keys), NULL when unparsable."""
-    return distinct_lines(lines).withColumn("fields", parse_payload(F.col("payload")))
+    """Distinct lines with their payload parsed into ``fields`` (all keys), NULL when unparsable.
+
+    Lines are parsed before copies are removed, and ``payload`` is kept only
+    for lines that do not parse, so the de-duplicating shuffle carries the
+    parsed map rather than the text as well.
+    """
+    fields = parse_payload(F.col("payload"))
+    step = lines.select(*LINE_KEY, "snapshot_ts", "landed_at", fields.alias("fields"), "payload")
+    step = step.withColumn("payload", F.when(F.col("fields").isNull(), F.col("payload")))
+    return distinct_lines(step)
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +104,9 @@ def land_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantin
     Both tables are partitioned by snapshot date (``dt``).  Lines already
     landed are skipped, so the call is safe to repeat.
     """
-    records, quarantine = raw_records(lines)
+    from flatlens import workspace
+
+    records, quarantine = split_parsed(workspace.stage(spark, parsed_lines(lines)))
     _append_new(spark, records.withColumn("dt", F.to_date("snapshot_ts")), table_path, "dt")
     _append_new(spark, quarantine.withColumn("dt", F.to_date("snapshot_ts")), quarantine_path, "dt")
 

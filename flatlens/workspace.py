@@ -36,3 +36,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint directory."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/flatlens/{name}/{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df):
+    """Write ``df`` to the shared checkpoint directory once and read it from there.
+
+    Used where a job reads an intermediate result more than once: the
+    result is computed a single time, its lineage is cut, and a lost
+    executor's share is re-read from the shared folder rather than
+    recomputed from the sources.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
