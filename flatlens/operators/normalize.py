@@ -40,14 +40,15 @@ def _record_schema(preset: HousingPreset) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
+def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING, dedupe: bool = True) -> DataFrame:
     """Distinct landed lines with the raw text of every mapped key (``raw_<column>``).
 
     Only the keys the cleaning reads are extracted from the JSON (a key
     written twice takes its last value), and copies of a line are removed
     after parsing, so the shuffle carries a few short strings per line
     instead of the whole payload.  ``json_ok`` is false for a line that is
-    not a JSON object.
+    not a JSON object.  ``dedupe=False`` keeps copies, for streaming plans
+    whose later steps are insensitive to them and should hold no per-line state.
     """
     rec = F.from_json(F.col("payload"), _record_schema(preset), {"columnNameOfCorruptRecord": _CORRUPT})
     step = lines.select(*LINE_KEY, "snapshot_ts", rec.alias("_rec"))
@@ -57,7 +58,8 @@ def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING) -> DataFram
         F.col("_rec.last_price").alias("raw_price"),
     ]
     cols += [F.col("_rec").getField(r.label).alias(f"raw_{r.column}") for r in preset.fields]
-    return step.select(*LINE_KEY, "snapshot_ts", *cols).dropDuplicates(LINE_KEY)
+    out = step.select(*LINE_KEY, "snapshot_ts", *cols)
+    return out.dropDuplicates(LINE_KEY) if dedupe else out
 
 
 def parse_fields(raw: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
@@ -92,13 +94,14 @@ def _field_reasons(preset: HousingPreset):
     return out
 
 
-def judge_records(lines: DataFrame, locations: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
+def judge_records(lines: DataFrame, locations: DataFrame, preset: HousingPreset = HOUSING,
+                  dedupe: bool = True) -> DataFrame:
     """Every distinct landed line with its fields, coordinates, ``status`` and ``reasons``.
 
     ``locations`` holds (address, lat, lon) with coordinates for usable
     addresses only, one row per address.
     """
-    step = parse_fields(record_fields(lines, preset), preset)
+    step = parse_fields(record_fields(lines, preset, dedupe), preset)
     field_reasons = F.array_compact(F.array(*_field_reasons(preset)))
     step = step.withColumn("_field_reasons", field_reasons)
     # Every row carries an address (the city prefix is never NULL), so the
