@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlens.operators import market
+from flatlens.operators import components, market, nearest
 from flatlens.sources.tables import read_table
 
 
@@ -61,6 +61,16 @@ def duplicate_flats_across_ids(spark: SparkSession, folder: str) -> DataFrame:
     return market.duplicate_flats_across_ids(_listings(spark, folder))
 
 
+def relisted_flat_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of ids that are probably one flat, linked through near-equal attributes."""
+    return components.relisted_flat_components(spark, _listings(spark, folder))
+
+
+def impute_missing_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts for rows without one, from the nearest listing that has one."""
+    return nearest.impute_missing_district(spark, _listings(spark, folder))
+
+
 def building_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, price level and position per building."""
     return market.building_summary(_listings(spark, folder))
