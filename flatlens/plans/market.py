@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlens.operators import components, market, nearest
 from flatlens.sources.tables import read_table
+from flatlens.sources.views import sql_over_views
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +26,36 @@ def district_listing_counts(spark: SparkSession, folder: str,
     return market.district_listing_counts(_listings(spark, folder), selection)
 
 
+# The dashboard's bar query as SQL: flats per district whose room count is
+# one of the chosen counts, or five or more when that choice is on.
+DISTRICT_COUNTS_QUERY = """
+WITH selected AS (
+    SELECT district
+    FROM flat_listings
+    WHERE array_contains(:rooms, number_of_rooms)
+       OR (:five_or_more AND number_of_rooms >= 5)
+)
+SELECT district, COUNT(*) AS num
+FROM selected
+GROUP BY district
+"""
+
+
+def district_counts_over_views(spark: SparkSession, folder: str,
+                               selection: Iterable[str] = market.ROOM_CHOICES,
+                               sql: str = DISTRICT_COUNTS_QUERY) -> DataFrame:
+    """Run dashboard SQL over the listings registered as the view ``flat_listings``.
+
+    The room selection is bound as parameters ``:rooms`` (the chosen exact
+    counts) and ``:five_or_more``; callers may pass their own ``sql`` over
+    the same view and parameters.
+    """
+    selection = list(selection)
+    rooms = sorted({int(s) for s in selection if s != market.FIVE_OR_MORE})
+    args = {"rooms": rooms, "five_or_more": market.FIVE_OR_MORE in selection}
+    return sql_over_views(spark, sql, {"flat_listings": _listings(spark, folder)}, args)
+
+
 def district_bar_totals(spark: SparkSession, folder: str, selection: Iterable[str] = market.ROOM_CHOICES) -> DataFrame:
     """Bar heights: per-district totals of the district counts."""
     counts = district_listing_counts(spark, folder, selection)
