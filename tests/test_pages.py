@@ -258,3 +258,34 @@ def test_listings_from_pages(spark, crawl, tmp_path):
     lost = sorted((r["seed_id"], r["id"], r["reason"]) for r in spark.read.parquet(f"{out}/lost").collect())
     assert lost == [(1, "103", "no_lists")]
     assert spark.read.json(f"{out}/jsonl").count() == 4
+
+
+def test_latest_page_fetches(spark, crawl):
+    got = {r["url"]: (r["page_id"], r["fetches"]) for r in pages.latest_page_fetches(spark, crawl).collect()}
+    assert len(got) == 21
+    assert got[I3] == (4, 4)
+    assert got[detail(103)] == (12, 2)
+    assert got[I1] == (1, 1)
+
+
+def test_crawl_coverage_by_seed(spark, crawl):
+    got = {r["seed_id"]: tuple(r)[1:] for r in pages.crawl_coverage_by_seed(spark, crawl).collect()}
+    assert got == {
+        1: (3, 4, 4, 3, 1),
+        3: (0, None, 0, 0, 0),
+        4: (2, 4, 1, 1, 0),
+        5: (2, 2, 0, 0, 0),
+        6: (11, 11, 0, 0, 0),
+    }
+
+
+def test_unfetched_listing_links(spark, crawl):
+    assert [tuple(r) for r in pages.unfetched_listing_links(spark, crawl).collect()] == [(detail(107), "107", 1, 1)]
+
+
+def test_promoted_listing_detection(spark, crawl):
+    # Three index pages hold links (i1, i4, i5); every id is on one of them.
+    assert pages.promoted_listing_detection(spark, crawl).count() == 0
+    got = {r["id"]: (r["pages"], round(r["share_of_pages"], 6))
+           for r in pages.promoted_listing_detection(spark, crawl, share=0.3).collect()}
+    assert got == {i: (1, round(1 / 3, 6)) for i in ("101", "103", "106", "107")}
