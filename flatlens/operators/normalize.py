@@ -329,3 +329,26 @@ WHERE is_obj AND r_price IS DISTINCT FROM 'None' AND len(reasons) = 0"""
 
 
 VALIDATE_RAW_RECORDS_SQL, NORMALIZE_LISTINGS_SQL = _duck_sql()
+
+
+def _label_inventory_sql(preset: HousingPreset = HOUSING) -> str:
+    mapped = ", ".join("'" + label + "'" for label in preset.mapped_labels)
+    return f"""
+WITH lines AS (
+    SELECT DISTINCT ON (source_file, line_no) source_file, line_no, payload FROM listing_records
+), objects AS (
+    SELECT source_file, line_no, payload FROM lines
+    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+), keyed AS (
+    SELECT DISTINCT source_file, line_no, unnest(json_keys(payload)) AS label,
+           json_extract_string(payload, '$.id') AS id
+    FROM objects
+)
+SELECT label, COUNT(*) AS lines, COUNT(DISTINCT id) AS listings, label IN ({mapped}) AS mapped
+FROM keyed
+WHERE label NOT IN ('id', 'last_price', 'fingerprint')
+GROUP BY label"""
+
+
+# Reference SQL for DuckDB: keys of the distinct JSON-object lines, counted per label.
+LABEL_INVENTORY_SQL = _label_inventory_sql()
