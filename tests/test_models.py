@@ -149,3 +149,15 @@ def test_heavy_ids_against_exact_counts(spark, data_dir, subset):
     assert {i for i, c in counts.items() if c >= phi * total} <= set(got)
     assert all(counts[i] >= phi * total / 2 for i in got)
     assert all(abs(got[i] - counts[i]) <= 0.001 * total for i in got)
+
+
+@pytest.mark.parametrize("subset", SUBSETS)
+def test_approx_distinct_listings_per_day_within_five_percent(spark, data_dir, subset):
+    from flatlens.plans import history as history_jobs
+
+    folder = f"{data_dir}/{subset}"
+    exact = {r["day"]: r["active"] for r in history_jobs.daily_supply(spark, folder).collect()}
+    approx = {r["day"]: r["listings"] for r in history_jobs.approx_distinct_listings_per_day(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n, (day, approx[day], n)
