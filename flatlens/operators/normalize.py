@@ -234,7 +234,7 @@ LISTING_COLUMNS_SQL = ", ".join(LISTING_COLUMNS)
 
 # Reference SQL for DuckDB over ``listing_records`` and ``geocode_responses``.
 # It restates the cleaning rules independently of the Spark expressions.
-def _duck_sql() -> tuple[str, str]:
+def _duck_sql() -> tuple[str, str, str, str]:
     from flatlens.operators.geocode import RESOLVE_GEOCODES_SQL
 
     ws = r"[\s\p{Z}]"
@@ -325,10 +325,31 @@ SELECT source_file, line_no, snapshot_ts, CAST(id AS BIGINT) AS id, last_price,
     AS distance_to_center
 FROM judged
 WHERE is_obj AND r_price IS DISTINCT FROM 'None' AND len(reasons) = 0"""
-    return validate, normalized
+    numeric = [("id", "r_id", "id"), ("last_price", "r_price", "last_price")]
+    numeric += [(r.label, f"r_{r.column}", r.column) for r in HOUSING.fields if r.parser != "text"]
+    per_key = []
+    for label, rc, col in numeric:
+        failed = f"{rc} IS NOT NULL AND {col} IS NULL"
+        if col == "last_price":
+            failed += f" AND {rc} <> 'None'"
+        per_key.append(
+            f"SELECT '{label}' AS label, COUNT({rc}) AS present, COUNT(*) FILTER (WHERE {failed}) AS failed, "
+            f"COUNT(*) FILTER (WHERE {col} = 0) AS zeros FROM judged WHERE is_obj"
+        )
+    failures = base + "\n" + "\nUNION ALL\n".join(per_key)
+    addresses = base + """
+, candidates AS (
+  SELECT address FROM judged
+  WHERE is_obj AND r_price IS DISTINCT FROM 'None' AND len(fr) = 0 AND (lat IS NULL OR lon IS NULL)
+)
+SELECT c.address, COUNT(*) AS records, MAX(loc.error) AS last_error
+FROM candidates c LEFT JOIN loc USING (address)
+GROUP BY c.address"""
+    return validate, normalized, failures, addresses
 
 
-VALIDATE_RAW_RECORDS_SQL, NORMALIZE_LISTINGS_SQL = _duck_sql()
+(VALIDATE_RAW_RECORDS_SQL, NORMALIZE_LISTINGS_SQL,
+ FIELD_PARSE_FAILURES_SQL, ADDRESSES_TO_GEOCODE_SQL) = _duck_sql()
 
 
 def _label_inventory_sql(preset: HousingPreset = HOUSING) -> str:
