@@ -111,6 +111,24 @@ def _with_targets(counted: DataFrame, targets: DataFrame, groups: Sequence[str],
     )
 
 
+def _windowed_median(counted: DataFrame, groups: list[str], value: str, name: str,
+                     count: str | None, mean: str | None) -> DataFrame:
+    """Median from (group, value, _c) rows when every group has few distinct values: one sorted window."""
+    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy(*groups))})
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    aggs = [
+        ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) + F.min(F.when(F.col("_cum") >= hi, F.col(value)))) / 2)
+        .alias(name)
+    ]
+    if count:
+        aggs.append(F.sum("_c").cast("bigint").alias(count))
+    if mean:
+        aggs.append((F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias(mean))
+    return ranked.groupBy(*groups).agg(*aggs)
+
+
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median",
                  count: str | None = None, mean: str | None = None,
                  sort_limit: int = MEDIAN_SORT_LIMIT) -> DataFrame:
@@ -136,6 +154,9 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     counted = workspace.stage(
         spark, df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     )
+    distinct_values = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
+    if distinct_values.where(F.col("_d") > F.lit(sort_limit)).isEmpty():
+        return _windowed_median(counted, groups, value, name, count, mean)
     stats = workspace.stage(spark, counted.groupBy(*groups).agg(
         F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min(value).alias("_lo"),
         F.max(value).alias("_hi"), (F.sum(v * F.col("_c")) / F.sum("_c")).alias("_mean"),
