@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,13 +38,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/flatlens/{name}/{uuid.uuid4().hex}"
 
 
-def stage(spark: SparkSession, df):
-    """Write ``df`` to the shared checkpoint directory once and read it from there.
+def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint directory and read it from there.
 
     Used where a job reads an intermediate result more than once: the
     result is computed a single time, its lineage is cut, and a lost
     executor's share is re-read from the shared folder rather than
-    recomputed from the sources.
+    recomputed from the sources.  Later steps read only the columns they use.
     """
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    folder = job_folder(spark, "staged")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
