@@ -194,9 +194,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     least = named.join(classes.withColumnRenamed("least_id", "doc_id"), ["set_high", "set_low", "doc_id"], "left_semi")
     keys = least.select(F.explode("bands").alias("key"), "doc_id")
     units = workspace.stage(spark, comparison_units(keys, "doc_id"))
-    sets = tables.texts(docs).join(units, "doc_id").select("unit", "doc_id", "text").mapInArrow(
+    # Merged, not broadcast: the units grow with the corpus.
+    sets = tables.texts(docs).join(units.hint("merge"), "doc_id").select("unit", "doc_id", "text").mapInArrow(
         _with_sets, "unit long, doc_id long, shingles binary, sketch binary")
-    links = sets.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "src long, dst long")
+    links = workspace.stage(
+        spark, sets.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "src long, dst long"))
     groups = connected_components(spark, links).select(F.col("node").alias("least_id"), "component")
     grouped = classes.join(groups, "least_id", "left").select(
         "set_high", "set_low", F.coalesce("component", "least_id").alias("component"))

@@ -23,3 +23,10 @@ def doc_key():
     id is NULL.
     """
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id (NULL included) is not among those of ``rejected``."""
+    ids = rejected.select(F.struct("doc_id").alias("rejected_id")).distinct()
+    # Merged, not broadcast: what is rejected grows with the corpus.
+    return docs.join(ids.hint("merge"), F.struct(docs["doc_id"]) == ids["rejected_id"], "left_anti")
