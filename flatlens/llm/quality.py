@@ -107,7 +107,8 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFra
     ranges = trusted.groupBy("lang").agg(ends.alias("own"))
     overall = trusted.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
     limits = F.coalesce("own", F.array(*map(F.lit, overall)))
-    return scores.join(ranges, "lang", "left").select(
+    # One row per language, so safe to broadcast; a language may hold most documents.
+    return scores.join(F.broadcast(ranges), "lang", "left").select(
         "doc_id", "lang", "perplexity",
         F.coalesce(F.col("perplexity").between(limits[0] * (1 - MARGIN), limits[1] * (1 + MARGIN)), F.lit(False)).alias("accepted"))
 

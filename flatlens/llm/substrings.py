@@ -121,7 +121,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, with_row: boo
     repeated = found.groupBy("run").count().where("count > 1").select("run")
     copies = workspace.stage(spark, found.join(repeated.hint("merge"), "run"))
     place = F.struct("doc_id", "text_hash", "first")
-    origins = copies.groupBy("run").agg(F.min(place).alias("origin"))
+    # Staged, so that the join below reads two plain tables and Spark can split a run with many copies.
+    origins = workspace.stage(spark, copies.groupBy("run").agg(F.min(place).alias("origin")))
     covered = copies.join(origins, "run").where(place != F.col("origin")).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "last")).alias("covered"))
     keys = covered.select(F.struct("doc_id", "text_hash").alias("key"), "covered")
