@@ -173,7 +173,7 @@ _COLUMNS = [("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.i
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scanner = Scanner()
-    for batch in batches:
+    for batch in tables.slices(batches):
         columns = list(zip(*[scanner.scan(t.as_py()) for t in batch.column(1)])) or [()] * len(_COLUMNS)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), *(pa.array(c, kind) for c, (_, kind) in zip(columns, _COLUMNS))],

@@ -88,7 +88,7 @@ _SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands ar
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tables.slices(batches):
         rows = []
         for text in batch.column(1):
             found = shingles(text.as_py())
@@ -103,7 +103,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (unit, doc_id, text) to (unit, doc_id, shingle hashes, odd sketch)."""
-    for batch in batches:
+    for batch in tables.slices(batches):
         sets = [shingles(t.as_py()) for t in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary()),

@@ -112,7 +112,7 @@ def _cut(definition: str, capacity: int, end_id: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = tokens.id_encoder(definition), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
+        for batch in tables.slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id)).astype("<u4")

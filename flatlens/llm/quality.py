@@ -79,7 +79,7 @@ def fit(trusted: DataFrame) -> np.ndarray:
 
 def _score(surprise: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             texts = (t.as_py() for t in batch.column(2))
             values = [float(np.exp(surprise[ngrams(t)].mean(dtype=np.float64))) if t else None for t in texts]
             yield pa.RecordBatch.from_arrays(

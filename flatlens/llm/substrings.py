@@ -70,7 +70,7 @@ def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in tables.slices(batches):
         found = [runs(t.as_py()) for t in batch.column(2)]
         rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]), pa.int64())
         yield pa.RecordBatch.from_arrays(
@@ -82,7 +82,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (doc_id, text, covered runs) to (doc_id, text without them, n_sentences, n_removed)."""
-    for batch in batches:
+    for batch in tables.slices(batches):
         texts, totals, removed = [], [], []
         for text, covered in zip(batch.column("text"), batch.column("covered")):
             if not covered.is_valid:

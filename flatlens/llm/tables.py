@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +33,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = rejected.select(F.struct("doc_id").alias("rejected_id")).distinct()
     # Merged, not broadcast: what is rejected grows with the corpus.
     return docs.join(ids.hint("merge"), F.struct(docs["doc_id"]) == ids["rejected_id"], "left_anti")
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        for start in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(start, rows)

@@ -17,7 +17,7 @@ def _count(model: bytes, whole: frozenset[str] | None, limit: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = tokens.piece_counter(model, whole)
-        for batch in batches:
+        for batch in tables.slices(batches):
             texts = [t.as_py() for t in batch.column(1)]
             n = [counter.count(t) for t in texts]
             yield pa.RecordBatch.from_arrays(

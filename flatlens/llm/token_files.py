@@ -109,7 +109,7 @@ def _write_shard(folder: str, definition: str, end_id: int, length: int):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = tokens.id_encoder(definition), TaskContext.get().partitionId()
-        size = max(encoder.library.get_vocab_size(), end_id + 1)
+        size = max(encoder.n_ids, end_id + 1)
         name = f"{shard:06d}-{uuid.uuid4().hex}.arrow"
         fs, path = _place(folder)
         fs.create_dir(path, recursive=True)
@@ -118,7 +118,7 @@ def _write_shard(folder: str, definition: str, end_id: int, length: int):
                 fs.open_output_stream(f"{path}/documents-{name}") as index_sink, \
                 pa.ipc.new_file(index_sink, _DOCUMENTS) as index:
             sequences = SequenceWriter(sink, pa.uint16() if size <= 1 << 16 else pa.uint32(), length, BATCH_SEQUENCES)
-            for batch in batches:
+            for batch in tables.slices(batches):
                 starts, lengths = [], []
                 for text in batch.column(1):
                     ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id))

@@ -62,11 +62,22 @@ class IdEncoder:
     """Encodes texts with a tokenizer given as the JSON text of its file."""
 
     def __init__(self, definition: str):
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
+        self._definition = definition
         self._fast = _same_in_tiktoken(definition)
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself; loaded only if it is needed."""
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @property
+    def n_ids(self) -> int:
+        """One more than the largest id."""
+        return self._fast.n_vocab if self._fast else self.library.get_vocab_size()
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text as unsigned 32-bit integers; special tokens in it count as such."""
         if self._fast:
