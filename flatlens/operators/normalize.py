@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from flatlens.functions.cleaning import digits_to_int, parse, strict_int, zero_to_null
 from flatlens.functions.geo import build_address, distance_to_point
 from flatlens.schema import HOUSING, LISTING_COLUMNS, LISTING_SCHEMA, HousingPreset
-from flatlens.sources.records import LINE_KEY, parsed_lines
+from flatlens.sources.records import LINE_KEY, holds_one_value, parsed_lines
 
 _META = ["source_file", "line_no", "snapshot_ts"]
 
@@ -51,9 +51,9 @@ def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING, dedupe: boo
     whose later steps are insensitive to them and should hold no per-line state.
     """
     rec = F.from_json(F.col("payload"), _record_schema(preset), {"columnNameOfCorruptRecord": _CORRUPT})
-    step = lines.select(*LINE_KEY, "snapshot_ts", rec.alias("_rec"))
+    step = lines.select(*LINE_KEY, "snapshot_ts", rec.alias("_rec"), holds_one_value(F.col("payload")).alias("_whole"))
     cols = [
-        (F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull()).alias("json_ok"),
+        (F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull() & F.col("_whole")).alias("json_ok"),
         F.col("_rec.id").alias("raw_id"),
         F.col("_rec.last_price").alias("raw_price"),
     ]
@@ -105,8 +105,9 @@ def judge_records(lines: DataFrame, locations: DataFrame, preset: HousingPreset
     field_reasons = F.array_compact(F.array(*_field_reasons(preset)))
     step = step.withColumn("_field_reasons", field_reasons)
     # Every row carries an address (the city prefix is never NULL), so the
-    # join key has no NULLs piling into one partition; an address shared by
-    # very many records is split by adaptive skew-join handling.
+    # join key has no NULLs piling into one partition.  Adaptive execution can
+    # split an address shared by very many records if ``locations`` is a stored
+    # table, but not if it is still to be aggregated.
     joined = step.join(locations.select("address", "lat", "lon"), "address", "left")
     unpriced = F.col("raw_price").eqNullSafe(F.lit(preset.unpriced_text))
     reasons = (

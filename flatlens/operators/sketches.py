@@ -32,14 +32,16 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.1, seed:
                       fractions: dict | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability (``fraction`` by default).
 
-    The same seed over the same input files keeps the same rows.  Rows are
-    returned unchanged; no row is moved between tasks.
+    ``df`` reads stored files.  The draw is a hash of the seed and the row's place
+    in its file, so the same seed over the same files keeps the same rows however
+    they are split into tasks, and repeated rows are drawn each by itself.
     """
     p = F.lit(float(fraction))
     for value, f in (fractions or {}).items():
         match = F.col(stratum).isNull() if value is None else (F.col(stratum) == F.lit(value))
         p = F.when(match, F.lit(float(f))).otherwise(p)
-    return df.where(F.rand(seed) < p)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 53)) / F.lit(float(1 << 53)) < p)
 
 
 def heavy_ids(lines: DataFrame, phi: float = 0.01) -> DataFrame:

@@ -16,8 +16,12 @@ def normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, snapshot_ts, price) per listing and snapshot."""
-    return history.observations(normalized(spark, folder))
+    """(id, snapshot_ts, price) per listing and snapshot.
+
+    Copies of a line don't change the least price, so no shuffle removes them first.
+    """
+    judged = normalize.judge_records(read_table(spark, folder, "listing_records"), locations(spark, folder), dedupe=False)
+    return history.observations(normalize.split_judged(judged)[0])
 
 
 def snapshot_turnover(spark: SparkSession, folder: str) -> DataFrame:

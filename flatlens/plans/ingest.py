@@ -21,8 +21,12 @@ def geocode_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable coordinates per address from the stored geocoder responses."""
-    return geocode.latest_locations(read_table(spark, folder, "geocode_responses"))
+    """Usable coordinates per address from the stored geocoder responses.
+
+    Written once: many jobs join them more than once, and a join with a stored
+    table can split the address of a promoted listing.
+    """
+    return workspace.stage(spark, geocode.latest_locations(read_table(spark, folder, "geocode_responses")))
 
 
 def validate_raw_records(spark: SparkSession, folder: str) -> DataFrame:

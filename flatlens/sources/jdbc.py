@@ -27,9 +27,9 @@ def id_bounds(spark: SparkSession, url: str, table: str, column: str = "id",
     """(min, max) of ``column`` in ``table``, computed by the database; None if it has no keys."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=dict(properties or {})).first()
-    if row is None or row["LO"] is None:
+    if row is None or row[0] is None:  # by position: databases differ in the case of aliases
         return None
-    return int(row["LO"]), int(row["HI"])
+    return int(row[0]), int(row[1])
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int = 8,

@@ -23,6 +23,8 @@ from flatlens.schema import RAW_RECORD_SCHEMA, RECORD_KEYS
 from flatlens.sources import versioned
 
 LINE_KEY = ["source_file", "line_no"]
+QUARANTINE_SCHEMA = ("source_file string, line_no int, snapshot_ts timestamp_ntz, landed_at timestamp_ntz, "
+                     "payload string, reason string")
 RAW_COLUMNS = [f.name for f in RAW_RECORD_SCHEMA.fields]
 
 
@@ -45,6 +47,17 @@ def parse_payload(payload: Column) -> Column:
     return F.when(unique, m).otherwise(F.map_from_entries(last_wins(F.map_entries(m))))
 
 
+def holds_one_value(payload: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it, which JSON parsing alone lets pass."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+
+
+def holds_only_text(payload: Column) -> Column:
+    """Whether all values of a JSON object are strings."""
+    kinds = F.transform(F.map_values(F.from_json(payload, "map<string,variant>")), F.schema_of_variant)
+    return F.coalesce(F.forall(kinds, lambda kind: kind == "STRING"), F.lit(False))
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per landed line: copies of a line (same file and line number) count once."""
     return lines.dropDuplicates(LINE_KEY)
@@ -54,12 +67,15 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with their payload parsed into ``fields`` (all keys), NULL when unparsable.
 
     Lines are parsed before copies are removed, and ``payload`` is kept only
-    for lines that do not parse, so the de-duplicating shuffle carries the
+    for lines that go to quarantine, so the de-duplicating shuffle carries the
     parsed map rather than the text as well.
     """
-    fields = parse_payload(F.col("payload"))
-    step = lines.select(*LINE_KEY, "snapshot_ts", "landed_at", fields.alias("fields"), "payload")
-    step = step.withColumn("payload", F.when(F.col("fields").isNull(), F.col("payload")))
+    payload = F.col("payload")
+    fields = F.when(holds_one_value(payload), parse_payload(payload))
+    step = lines.select(*LINE_KEY, "snapshot_ts", "landed_at", fields.alias("fields"), "payload",
+                        holds_only_text(payload).alias("only_text"))
+    usable = F.col("only_text") & F.try_element_at("fields", F.lit("id")).isNotNull()
+    step = step.withColumn("payload", F.when(usable, None).otherwise(payload))
     return distinct_lines(step)
 
 
@@ -69,6 +85,7 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (
         F.when(fields.isNull(), F.lit("bad_json"))
         .when(F.try_element_at(fields, F.lit("id")).isNull(), F.lit("no_id"))
+        .when(~F.col("only_text"), F.lit("not_text"))
     )
     tagged = parsed.withColumn("reason", reason)
     records = tagged.where(F.col("reason").isNull()).select(
@@ -91,9 +108,16 @@ def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
-    """Append rows whose line key is not yet stored at ``path``."""
+    """Append rows whose line key is not yet stored at ``path``.
+
+    A line keeps its snapshot, so only the partitions of the batch's own dates are read.
+    """
     if versioned.path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*LINE_KEY)
+        dates = [r[0] for r in df.select(partition_col).distinct().collect()]  # one per day landed
+        known = F.col(partition_col).isin([d for d in dates if d is not None])
+        if None in dates:
+            known = known | F.col(partition_col).isNull()
+        stored = spark.read.schema(df.schema).parquet(path).where(known).select(*LINE_KEY)
         df = df.join(stored, LINE_KEY, "left_anti")
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
@@ -117,6 +141,11 @@ def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).select(*RAW_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The lines :func:`land_lines` could not use: where they came from, their text and the reason."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+
+
 def write_json_lines(records: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Write raw records as JSON Lines: one object per record, labels as keys, text unescaped.
 

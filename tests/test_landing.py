@@ -17,7 +17,7 @@ LANDED = datetime(2024, 3, 1, 7)
 def _land(spark, lines, folder):
     table, quarantine = f"{folder}/raw", f"{folder}/quarantine"
     records.land_lines(spark, lines, table, quarantine)
-    return records.read_raw_table(spark, table), spark.read.parquet(quarantine)
+    return records.read_raw_table(spark, table), records.read_quarantine(spark, quarantine)
 
 
 def test_odd_lines_are_parsed_or_quarantined_with_a_reason(spark, tmp_path):
@@ -55,3 +55,24 @@ def test_landing_twice_keeps_every_distinct_line_once(spark, data_dir, subset, t
     assert len(keys) == len(set(keys)) and len(bad) == len(set(bad))
     assert not set(keys) & set(bad)
     assert set(keys) | set(bad) == set(distinct)
+
+
+def test_batches_without_bad_or_without_good_lines_land_one_after_another(spark, tmp_path):
+    # Made-up record lines.
+    batches = [[("a.jsonl", 1, '{"id": "1"}')], [("b.jsonl", 1, '{"id": "2"}')], [("c.jsonl", 1, "{")],
+               [("c.jsonl", 1, "{"), ("a.jsonl", 1, '{"id": "1"}')]]
+    for lines in batches:
+        rows = [(f, n, SNAP, LANDED, p) for f, n, p in lines]
+        raw, quarantined = _land(spark, spark.createDataFrame(rows, LINE_SCHEMA), str(tmp_path))
+    assert sorted(r["id"] for r in raw.collect()) == ["1", "2"]
+    assert [r["payload"] for r in quarantined.collect()] == ["{"]
+
+
+def test_only_single_objects_of_strings_land(spark, tmp_path):
+    # Made-up record lines: numbers, nested values, nulls, and text after the object.
+    bad = {'{"id": 7}': "not_text", '{"id": "9", "a": {"b": "1"}}': "not_text", '{"id": "9", "a": null}': "not_text",
+           '{"id": "9"} junk': "bad_json", '{"id": "9"}{"id": "8"}': "bad_json"}
+    rows = [("a.jsonl", i, SNAP, LANDED, p) for i, p in enumerate([*bad, '{"id": "5"}'])]
+    raw, quarantined = _land(spark, spark.createDataFrame(rows, LINE_SCHEMA), str(tmp_path))
+    assert [r["id"] for r in raw.collect()] == ["5"]
+    assert {r["payload"]: r["reason"] for r in quarantined.collect()} == bad

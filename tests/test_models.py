@@ -161,3 +161,18 @@ def test_approx_distinct_listings_per_day_within_five_percent(spark, data_dir, s
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n, (day, approx[day], n)
+
+
+def test_stratified_sample_does_not_depend_on_file_splits(spark, scratch):
+    from flatlens.operators import sketches
+
+    spark.range(60_000).selectExpr("id", "'a' AS district").coalesce(1).write.option(
+        "parquet.block.size", 64 * 1024).parquet(f"{scratch}/t")
+    kept = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "32k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows = sketches.stratified_sample(spark.read.parquet(f"{scratch}/t"), "district", 0.1, 3)
+        kept.append((rows.rdd.getNumPartitions(), sorted(r.id for r in rows.collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert kept[0][0] < kept[1][0] and kept[0][1] == kept[1][1] and 5_000 < len(kept[0][1]) < 7_000
