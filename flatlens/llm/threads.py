@@ -18,15 +18,16 @@ from flatlens import workspace
 _MARKS = r"^((?:\s*>)*)"
 
 
-def _level(line: Column) -> Column:
-    """Number of quote marks a line starts with."""
-    return F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", ""))
+def _leveled(line: Column) -> Column:
+    """Number of quote marks a line starts with, and the line without them."""
+    return F.struct(
+        F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s", "")).alias("level"),
+        F.regexp_replace(line, _MARKS + " ?", "").alias("text"))
 
 
 def _passage(level: int) -> Column:
-    """The lines of ``lines`` at a quote level, without their marks."""
-    own = F.filter("lines", lambda line: _level(line) == level)
-    return F.array_join(F.transform(own, lambda line: F.regexp_replace(line, _MARKS + " ?", "")), "\n")
+    """The lines of ``lines`` at a quote level."""
+    return F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: line["text"]), "\n")
 
 
 def _hash(passage: Column) -> Column:
@@ -36,11 +37,13 @@ def _hash(passage: Column) -> Column:
 
 
 def parents(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """(message_id, parent_id, text) of distinct messages: what each answers, and its text without quotes."""
-    lines = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("text").alias("text")).select(
-        "message_id", F.split(F.coalesce("text", F.lit("")), r"\r?\n").alias("lines"))
+    """(message_id, parent_id, role, text) of distinct messages: what each answers, and its text without quotes."""
+    distinct = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(
+        F.min("role").alias("role"), F.min("text").alias("text"))
+    lines = distinct.select(
+        "message_id", "role", F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), _leveled).alias("lines"))
     own = workspace.stage(spark, lines.select(
-        "message_id", F.trim(_passage(0)).alias("text"), _hash(_passage(0)).alias("words"),
+        "message_id", "role", F.trim(_passage(0)).alias("text"), _hash(_passage(0)).alias("words"),
         _hash(_passage(1)).alias("quoted"), _hash(_passage(2)).alias("quoted_before")))
     # One original per text, so a common message can't multiply its answers.
     exact = own.where("words IS NOT NULL").groupBy("words", F.coalesce("quoted", F.lit(0)).alias("before")).agg(
@@ -51,7 +54,7 @@ def parents(spark: SparkSession, messages: DataFrame) -> DataFrame:
         "message_id", "quoted", F.coalesce("quoted_before", F.lit(0)).alias("quoted_before"))
     linked = answers.join(exact, ["quoted", "quoted_before"], "left").join(loose, "quoted", "left")
     earlier = [F.when(F.col(c) < F.col("message_id"), F.col(c)) for c in ("exact_id", "loose_id")]
-    return own.select("message_id", "text").join(
+    return own.select("message_id", "role", "text").join(
         linked.select("message_id", F.coalesce(*earlier).alias("parent_id")), "message_id", "left")
 
 
@@ -67,17 +70,17 @@ def conversations(spark: SparkSession, messages: DataFrame) -> DataFrame:
     least of their texts and roles; rows without an id are left out.
     """
     linked = workspace.stage(spark, parents(spark, messages))
-    # Every round doubles the number of answers a pointer skips.
-    jumps = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("first_id"),
-                          F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("turn"))
-    while True:
-        ahead = jumps.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("next_id"),
-                             F.col("turn").alias("more"))
-        longer = workspace.stage(spark, jumps.join(ahead, "first_id").select(
-            "message_id", F.col("next_id").alias("first_id"), (F.col("turn") + F.col("more")).alias("turn"), "more"))
-        jumps = longer.drop("more")
-        if longer.where("more > 0").isEmpty():
-            break
-    roles = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min("role").alias("role"))
-    return linked.join(jumps, "message_id").join(roles, "message_id").select(
+    settled = linked.where("parent_id IS NULL").select(
+        "message_id", F.col("message_id").alias("first_id"), F.lit(0).cast("long").alias("turn"))
+    moving = linked.where("parent_id IS NOT NULL").select(
+        "message_id", F.col("parent_id").alias("first_id"), F.lit(1).cast("long").alias("turn"))
+    # Every round doubles the number of answers a pointer skips; those at a first message rest.
+    while not moving.isEmpty():
+        ahead = settled.withColumn("rests", F.lit(True)).unionByName(moving.withColumn("rests", F.lit(False))).select(
+            F.col("message_id").alias("first_id"), F.col("first_id").alias("next_id"), F.col("turn").alias("more"), "rests")
+        longer = workspace.stage(spark, moving.join(ahead, "first_id").select(
+            "message_id", F.col("next_id").alias("first_id"), (F.col("turn") + F.col("more")).alias("turn"), "rests"))
+        settled = settled.unionByName(longer.where("rests").drop("rests"))
+        moving = longer.where("NOT rests").drop("rests")
+    return linked.join(settled, "message_id").select(
         F.col("first_id").alias("conversation_id"), "turn", "message_id", "parent_id", "role", "text")
