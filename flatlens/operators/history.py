@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.operators.market import exact_median
+from flatlens import workspace
+from flatlens.operators.medians import exact_median
 from flatlens.schema import LISTING_COLUMNS
 
 
@@ -141,6 +142,55 @@ def weekly_district_price_index(normalized: DataFrame) -> DataFrame:
     return out.select("week", "district", "listings", "median_price_per_sqm")
 
 
+def building_price_history(normalized: DataFrame) -> DataFrame:
+    """Per building and snapshot: listings and their exact median price per m².
+
+    A listing repeated in a snapshot counts once, with its least price per m² there.
+    """
+    building = ["street", "house_num", "snapshot_ts"]
+    values = normalized.where("street IS NOT NULL AND house_num IS NOT NULL AND total_area > 0").groupBy(
+        *building, "id").agg(F.min(F.col("last_price") / F.col("total_area")).alias("ppsqm"))
+    return exact_median(values, building, "ppsqm", "median_price_per_sqm", count="listings").select(
+        *building, "listings", "median_price_per_sqm")
+
+
+def district_supply_flow(normalized: DataFrame) -> DataFrame:
+    """Per week and district: listings that appeared, stayed and disappeared since the last week with any listing."""
+    week = F.to_date(F.date_trunc("week", "snapshot_ts")).alias("week")
+    on_sale = workspace.stage(normalized.sparkSession, normalized.select("id", "district", week).distinct())
+    in_order = Window.orderBy("week")
+    # One row per week, however many listings there are: a single task can order them, and they can be broadcast.
+    weeks = on_sale.select("week").distinct().withColumns(
+        {"last_week": F.lag("week").over(in_order), "next_week": F.lead("week").over(in_order)})
+    seen = Window.partitionBy("id", "district").orderBy("week")
+    steps = on_sale.withColumns({"_before": F.lag("week").over(seen), "_after": F.lead("week").over(seen)}).join(
+        F.broadcast(weeks), "week")
+    stayed = F.coalesce(F.col("_before") == F.col("last_week"), F.lit(False))
+    stays = F.coalesce(F.col("_after") == F.col("next_week"), F.lit(False))
+    changes = F.array(
+        F.struct("week", F.when(stayed, "stayed").otherwise("appeared").alias("change")),
+        F.struct(F.col("next_week").alias("week"), F.when(~stays, "disappeared").alias("change")))
+    return steps.select("district", F.explode(changes).alias("c")).where("c.week IS NOT NULL AND c.change IS NOT NULL") \
+        .groupBy("c.week", "district").agg(
+            *[F.count_if(F.col("c.change") == change).alias(change) for change in ("appeared", "stayed", "disappeared")])
+
+
+def listing_versions(normalized: DataFrame) -> DataFrame:
+    """Every version of every listing row, with the time from which and up to which it was current.
+
+    A version lasts over successive snapshots of its listing that all hold the row;
+    snapshots without the listing don't end it.  ``valid_to`` is NULL for current rows.
+    """
+    rows = workspace.stage(normalized.sparkSession, normalized.select(*LISTING_COLUMNS, "snapshot_ts").distinct())
+    of_id = Window.partitionBy("id").orderBy("snapshot_ts")
+    snapshots = rows.select("id", "snapshot_ts").distinct().withColumns(
+        {"_no": F.row_number().over(of_id), "_next": F.lead("snapshot_ts").over(of_id)})
+    # Snapshots that hold a row without a gap differ from the row's own numbering by the same amount.
+    run = F.col("_no") - F.row_number().over(Window.partitionBy(*LISTING_COLUMNS).orderBy("_no"))
+    return rows.join(snapshots, ["id", "snapshot_ts"]).withColumn("_run", run).groupBy(*LISTING_COLUMNS, "_run").agg(
+        F.min("snapshot_ts").alias("valid_from"), F.max_by("_next", "_no").alias("valid_to")).drop("_run")
+
+
 def rebuild_from_history(normalized: DataFrame) -> DataFrame:
     """Distinct listing rows of each id's latest snapshot, with that ``snapshot_ts``."""
     from flatlens.operators.merge import latest_per_key
@@ -191,6 +241,32 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY id, week ORDER BY snapshot_
   district ASC NULLS LAST) AS rn FROM r)
 SELECT week, district, count(DISTINCT id)::BIGINT AS listings, median(last_price / total_area) AS median_price_per_sqm
 FROM ranked WHERE rn = 1 GROUP BY week, district"""
+    out["building_price_history"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+v AS (SELECT street, house_num, snapshot_ts, id, min(last_price / total_area) AS value FROM n
+      WHERE street IS NOT NULL AND house_num IS NOT NULL AND total_area > 0 GROUP BY ALL)
+SELECT street, house_num, snapshot_ts, count(*) AS listings, median(value) AS median_price_per_sqm
+FROM v GROUP BY street, house_num, snapshot_ts"""
+    out["district_supply_flow"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+d AS (SELECT DISTINCT id, district, CAST(date_trunc('week', snapshot_ts) AS DATE) AS week FROM n),
+w AS (SELECT week, lag(week) OVER (ORDER BY week) AS last_week FROM (SELECT DISTINCT week FROM d)),
+u AS (SELECT id, district, week, 1 AS now, 0 AS before FROM d
+      UNION ALL SELECT d.id, d.district, w.week, 0, 1 FROM d JOIN w ON w.last_week = d.week),
+g AS (SELECT id, district, week, max(now) AS now, max(before) AS before FROM u GROUP BY id, district, week)
+SELECT week, district, count(*) FILTER (WHERE before = 0) AS appeared,
+  count(*) FILTER (WHERE now = 1 AND before = 1) AS stayed, count(*) FILTER (WHERE now = 0) AS disappeared
+FROM g GROUP BY week, district"""
+    cols = ", ".join(LISTING_COLUMNS)
+    # A version starts where the listing's snapshot before lacks the row, and ends at the first later one that lacks it.
+    out["listing_versions"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+r AS (SELECT DISTINCT {cols}, snapshot_ts, CAST(row({cols}) AS VARCHAR) AS v FROM n),
+s AS (SELECT DISTINCT id, snapshot_ts FROM r),
+lacks AS (SELECT DISTINCT r.id, r.v, s.snapshot_ts FROM r JOIN s ON r.id = s.id
+          EXCEPT SELECT id, v, snapshot_ts FROM r),
+b AS (SELECT id, snapshot_ts, lag(snapshot_ts) OVER (PARTITION BY id ORDER BY snapshot_ts) AS before_ts FROM s),
+starts AS (SELECT r.* FROM r JOIN b ON r.id = b.id AND r.snapshot_ts = b.snapshot_ts
+           LEFT JOIN r p ON p.id = r.id AND p.v = r.v AND p.snapshot_ts = b.before_ts WHERE p.id IS NULL)
+SELECT {", ".join("t." + c for c in LISTING_COLUMNS)}, t.snapshot_ts AS valid_from, min(l.snapshot_ts) AS valid_to
+FROM starts t LEFT JOIN lacks l ON l.id = t.id AND l.v = t.v AND l.snapshot_ts > t.snapshot_ts GROUP BY ALL"""
     out["rebuild_listings_from_history"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
 m AS (SELECT id, max(snapshot_ts) AS s FROM n GROUP BY id)
 SELECT DISTINCT n.id, last_price, ceiling_height, year_of_construction, number_of_rooms, floor, living_area,
@@ -207,4 +283,7 @@ LISTING_TIME_ON_MARKET_SQL = HISTORY_SQL["listing_time_on_market"]
 PRICE_DROPS_SQL = HISTORY_SQL["price_drops"]
 DAILY_SUPPLY_SQL = HISTORY_SQL["daily_supply"]
 WEEKLY_DISTRICT_PRICE_INDEX_SQL = HISTORY_SQL["weekly_district_price_index"]
-REBUILD_FROM_HISTORY_SQL = HISTORY_SQL["rebuild_listings_from_history"]
+BUILDING_PRICE_HISTORY_SQL = HISTORY_SQL["building_price_history"]
+DISTRICT_SUPPLY_FLOW_SQL = HISTORY_SQL["district_supply_flow"]
+LISTING_VERSIONS_SQL = HISTORY_SQL["listing_versions"]
+REBUILD_FROM_HISTORY_SQL =HISTORY_SQL["rebuild_listings_from_history"]

@@ -3,18 +3,18 @@
 All of these are projections, filters and aggregates that Catalyst plans
 as partial (map-side) and final hash aggregates, so a district holding a
 large share of the rows is combined inside each task before the shuffle.
-Medians are exact (see :func:`exact_median`).
+Medians are exact (see :mod:`flatlens.operators.medians`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens import workspace
 from flatlens.functions.geo import distance_to_point
+from flatlens.operators.medians import exact_median
 from flatlens.schema import HOUSING, LISTING_COLUMNS
 
 # The room choices of the dashboard: four exact counts and "5 or more".
@@ -79,142 +79,6 @@ def price_per_sqm(df: DataFrame) -> DataFrame:
     )
 
 
-# Exact medians: histogram buckets per refinement round, the number of
-# distinct values a target's range may hold before one sorted window ranks
-# them, how many rounds run before the rest is ranked that way regardless,
-# and the most target rows that are broadcast to the value table.
-MEDIAN_BUCKETS = 1024
-MEDIAN_SORT_LIMIT = 100_000
-MEDIAN_ROUNDS = 8
-MEDIAN_BROADCAST_ROWS = 200_000
-
-
-def _join_cond(left: str, right: str, groups: Sequence[str]) -> Column:
-    """Null-safe equality of the group columns of two aliased frames (NULL is a group of its own)."""
-    cond = F.lit(True)
-    for g in groups:
-        cond = cond & F.col(f"{left}.{g}").eqNullSafe(F.col(f"{right}.{g}"))
-    return cond
-
-
-def _with_targets(counted: DataFrame, targets: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Value rows of each target's group that lie in the target's range [_lo, _hi]."""
-    t = targets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_w", "_k", "_lo", "_hi")
-    if targets.count() <= MEDIAN_BROADCAST_ROWS:
-        t = F.broadcast(t)
-    cond = F.lit(True)
-    for i, g in enumerate(groups):
-        cond = cond & counted[g].eqNullSafe(t[f"_g{i}"])
-    joined = counted.join(t, cond, "inner")
-    return joined.where(F.col(value).between(F.col("_lo"), F.col("_hi"))).drop(
-        *[f"_g{i}" for i in range(len(groups))]
-    )
-
-
-def _windowed_median(counted: DataFrame, groups: list[str], value: str, name: str,
-                     count: str | None, mean: str | None) -> DataFrame:
-    """Median from (group, value, _c) rows when every group has few distinct values: one sorted window."""
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy(*groups))})
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    aggs = [
-        ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) + F.min(F.when(F.col("_cum") >= hi, F.col(value)))) / 2)
-        .alias(name)
-    ]
-    if count:
-        aggs.append(F.sum("_c").cast("bigint").alias(count))
-    if mean:
-        aggs.append((F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias(mean))
-    return ranked.groupBy(*groups).agg(*aggs)
-
-
-def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "median",
-                 count: str | None = None, mean: str | None = None,
-                 sort_limit: int = MEDIAN_SORT_LIMIT) -> DataFrame:
-    """Exact median of ``value`` per group (mean of the two middle values for even counts).
-
-    Values are first counted per (group, value) with map-side combine, so
-    repeats cost nothing.  Each group needs the values at two ranks.  A
-    group with at most ``sort_limit`` distinct values ranks them in one
-    sorted window.  For a larger group, each round counts its values in
-    ``MEDIAN_BUCKETS`` equal-width buckets of the range still open (a
-    map-side-combined aggregate keyed by group and bucket), keeps the
-    bucket holding the wanted rank and narrows the range to it, until the
-    range holds few enough distinct values or only one.  No task ever
-    holds a whole large group: a district with a third of all rows is
-    spread over the shuffle by its values, and bucketing is monotone in
-    the value, so the counts locate the rank exactly.  ``count`` and
-    ``mean`` name optional columns with the number of values and their
-    mean.
-    """
-    spark = df.sparkSession
-    groups = list(groups)
-    v = F.col(value)
-    counted = workspace.stage(
-        spark, df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    )
-    distinct_values = counted.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
-    if distinct_values.where(F.col("_d") > F.lit(sort_limit)).isEmpty():
-        return _windowed_median(counted, groups, value, name, count, mean)
-    stats = workspace.stage(spark, counted.groupBy(*groups).agg(
-        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d"), F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"), (F.sum(v * F.col("_c")) / F.sum("_c")).alias("_mean"),
-    ))
-    ranks = F.array(
-        F.struct(F.lit(1).alias("w"), F.floor((F.col("_n") + 1) / 2).alias("k")),
-        F.struct(F.lit(2).alias("w"), (F.floor(F.col("_n") / 2) + 1).alias("k")),
-    )
-    targets = stats.select(*groups, F.explode(ranks).alias("_r"), "_lo", "_hi", "_d").select(
-        *groups, F.col("_r.w").alias("_w"), F.col("_r.k").alias("_k"), "_lo", "_hi", "_d"
-    )
-    settled = (F.col("_d") <= F.lit(sort_limit)) | (F.col("_lo") == F.col("_hi"))
-    finish = [targets.where(settled)]
-    pending = workspace.stage(spark, targets.where(~settled))
-    per_target = Window.partitionBy(*groups, "_w")
-    for _ in range(MEDIAN_ROUNDS):
-        if pending.isEmpty():
-            break
-        rows = _with_targets(counted, pending, groups, value)
-        half_lo = F.col("_lo") / 2
-        width = F.col("_hi") / 2 - half_lo
-        bucket = F.least(F.floor((v / 2 - half_lo) / width * MEDIAN_BUCKETS), F.lit(MEDIAN_BUCKETS - 1))
-        hist = rows.groupBy(*groups, "_w", "_k", bucket.cast("int").alias("_b")).agg(
-            F.sum("_c").alias("_bc"), F.count(F.lit(1)).alias("_bd"),
-            F.min(value).alias("_bl"), F.max(value).alias("_bh"),
-        )
-        upto = F.sum("_bc").over(per_target.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-        hist = hist.withColumn("_cum", upto)
-        below = F.col("_cum") - F.col("_bc")
-        picked = workspace.stage(spark, hist.where((below < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
-            *groups, "_w", (F.col("_k") - below).alias("_k"),
-            F.col("_bl").alias("_lo"), F.col("_bh").alias("_hi"), F.col("_bd").alias("_d"),
-        ))
-        finish.append(picked.where(settled))
-        pending = workspace.stage(spark, picked.where(~settled))
-    # Ranges still wide after the last round are ranked by the sorted window too.
-    finish.append(pending)
-    ready = finish[0]
-    for more in finish[1:]:
-        ready = ready.unionByName(more)
-    rows = _with_targets(counted, workspace.stage(spark, ready), groups, value)
-    cum = F.sum("_c").over(per_target.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    at_rank = rows.withColumn("_cum", cum).groupBy(*groups, "_w").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k"), v)).alias("_v")
-    )
-    med = at_rank.groupBy(*groups).agg(
-        ((F.min(F.when(F.col("_w") == 1, F.col("_v"))) + F.min(F.when(F.col("_w") == 2, F.col("_v")))) / 2)
-        .alias(name)
-    )
-    out = stats.alias("s").join(med.alias("m"), _join_cond("s", "m", groups), "inner")
-    cols = [F.col(f"s.{g}").alias(g) for g in groups] + [F.col(f"m.{name}").alias(name)]
-    if count:
-        cols.append(F.col("s._n").cast("bigint").alias(count))
-    if mean:
-        cols.append(F.col("s._mean").alias(mean))
-    return out.select(*cols)
-
-
 def district_price_per_sqm(listings: DataFrame) -> DataFrame:
     """Per (district, room bucket): listings, mean and exact median price per m²."""
     rows = price_per_sqm(listings).withColumn("rooms", room_bucket(F.col("number_of_rooms"))).where(

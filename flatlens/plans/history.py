@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlens import workspace
 from flatlens.operators import history, normalize
 from flatlens.plans.ingest import locations
+from flatlens.sources import versioned
 from flatlens.sources.tables import read_table
 
 
 def normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized rows of every valid landed line (rejects are not written here)."""
-    return normalize.normalize_listings(read_table(spark, folder, "listing_records"), locations(spark, folder))
+    """Normalized rows of every valid landed line (rejects are not written here).
 
-
-def observations(spark: SparkSession, folder: str) -> DataFrame:
-    """(id, snapshot_ts, price) per listing and snapshot.
-
-    Copies of a line don't change the least price, so no shuffle removes them first.
+    No report here changes with copies of a line, so no shuffle removes them first.
     """
     judged = normalize.judge_records(read_table(spark, folder, "listing_records"), locations(spark, folder), dedupe=False)
-    return history.observations(normalize.split_judged(judged)[0])
+    return normalize.split_judged(judged)[0]
+
+
+def observations(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, snapshot_ts, price) per listing and snapshot."""
+    return history.observations(normalized(spark, folder))
 
 
 def snapshot_turnover(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +58,22 @@ def approx_distinct_listings_per_day(spark: SparkSession, folder: str) -> DataFr
 def weekly_district_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly median price per m² by district."""
     return history.weekly_district_price_index(normalized(spark, folder))
+
+
+def listing_price_history_by_building(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price per m² of every building in every snapshot."""
+    return history.building_price_history(normalized(spark, folder))
+
+
+def district_supply_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that appeared, stayed and disappeared per week and district."""
+    return history.district_supply_flow(normalized(spark, folder))
+
+
+def listing_version_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Every version of every listing with its period of validity, written as the stored ``table``."""
+    table = table or workspace.job_folder(spark, "versions")
+    if versioned.current_version(spark, table) is None:
+        versioned.create(spark, table)
+    versioned.replace(spark, history.listing_versions(normalized(spark, folder)), table)
+    return versioned.read(spark, table)

@@ -1,7 +1,7 @@
-"""Exact medians per group against a plain-Python median, on both of its paths.
+"""Exact medians per group against a plain-Python median.
 
-A small ``sort_limit`` forces the bucket-refinement rounds on groups that
-would otherwise be ranked in one window.
+Small tables fill a single range of values; the second case keeps eight ranges,
+so that groups are spread over several.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import statistics
 
 import pytest
 
-from flatlens.operators.market import exact_median
+from flatlens.operators.medians import exact_median
 
 
 def _rows():
@@ -42,12 +42,19 @@ def _expected(rows):
     return {g: (statistics.median(vs), len(vs), sum(vs) / len(vs)) for g, vs in by.items()}
 
 
-@pytest.mark.parametrize("sort_limit", [3, 100_000])
-def test_exact_median_matches_python(spark, sort_limit):
+@pytest.fixture(params=["true", "false"], ids=["one range", "eight ranges"])
+def ranges(spark, request):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_exact_median_matches_python(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "g STRING, v DOUBLE").repartition(4)
     got = {r["g"]: (r["med"], r["n"], r["avg"])
-           for r in exact_median(df, ["g"], "v", "med", count="n", mean="avg", sort_limit=sort_limit).collect()}
+           for r in exact_median(df, ["g"], "v", "med", count="n", mean="avg").collect()}
     want = _expected(rows)
     assert got.keys() == want.keys()
     for g, (med, n, avg) in want.items():
