@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flatlens import workspace
 from flatlens.functions.times import ntz
 from flatlens.operators import history, merge, normalize
+from flatlens.plans import pages
 from flatlens.plans.ingest import locations
 from flatlens.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from flatlens.sources import versioned
@@ -82,6 +83,25 @@ def refresh_listings(spark: SparkSession, folder: str, snapshot: datetime | None
     return refresh(spark, snapshot_batch(spark, folder, snapshot), table)
 
 
+def refresh_listings_from_crawl(spark: SparkSession, folder: str, table: str | None = None,
+                                crawl_folder: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The whole refresh: stored crawl pages to raw records, to listing rows, merged into the stored table.
+
+    The crawl's records and its lost links stay in ``crawl_folder``, rejected
+    records go to ``quarantine`` with their reasons.
+    """
+    crawl_folder = crawl_folder or workspace.job_folder(spark, "crawl")
+    pages.extract_listings_from_pages(spark, folder, crawl_folder)
+    # A promoted listing is linked from every page: its equal records are one line here.
+    lines = spark.read.text(f"{crawl_folder}/jsonl").distinct().select(
+        F.lit(crawl_folder).alias("source_file"), F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("timestamp_ntz").alias("snapshot_ts"), F.col("value").alias("payload"))
+    judged = workspace.stage(spark, normalize.judge_records(lines, locations(spark, folder), dedupe=False))
+    rows, rejects = normalize.split_judged(judged)
+    rejects.write.mode("overwrite").parquet(quarantine or workspace.job_folder(spark, "rejects"))
+    return refresh(spark, rows, stored_table(spark, folder, table))
+
+
 def listings_absent_from_snapshot(spark: SparkSession, folder: str, snapshot: datetime | None = None) -> DataFrame:
     """Stored rows whose id the snapshot does not show (kept as they are by a refresh)."""
     main = read_table(spark, folder, "flat_listings")
