@@ -117,11 +117,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, with_row: boo
     carried = ["row"] if with_row else []
     found = workspace.stage(spark, keyed.select("doc_id", "text_hash", "text").mapInArrow(
         _runs, "doc_id long, text_hash long, first int, last int, run long"))
-    # Merged, not broadcast, here and below: these tables grow with the corpus.
-    repeated = found.groupBy("run").count().where("count > 1").select("run")
+    # Staged, here and below, so that each join reads two plain tables and Spark can split a run with many copies.
+    repeated = workspace.stage(spark, found.groupBy("run").count().where("count > 1").select("run"))
+    # Merged, not broadcast: these tables grow with the corpus.
     copies = workspace.stage(spark, found.join(repeated.hint("merge"), "run"))
     place = F.struct("doc_id", "text_hash", "first")
-    # Staged, so that the join below reads two plain tables and Spark can split a run with many copies.
     origins = workspace.stage(spark, copies.groupBy("run").agg(F.min(place).alias("origin")))
     covered = copies.join(origins, "run").where(place != F.col("origin")).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "last")).alias("covered"))
