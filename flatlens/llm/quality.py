@@ -1,10 +1,13 @@
 """Rejects texts that a language model of trusted text finds unlikely for their language.
 
-The model is an interpolated modified Kneser-Ney model of characters, three at a
-time, over an alphabet folded to 128 symbols.  Its counts cover all trusted
-documents: tasks count, and Spark adds the counts up by n-gram.  There are at
-most 128³ different n-grams however large the corpus, so the fitted table (8 MB)
-travels with the tasks that score documents, and no text is shuffled for it.
+The model is an interpolated modified Kneser-Ney model of the characters of a word, four
+at a time.  It is trained on all trusted documents: their words are counted, the
+counts of words give those of n-grams, and all of these stay distributed tables.
+
+A document is scored by its words.  A fixed number of the commonest words travels
+with the tasks that read the texts, so no text and no common word is shuffled for its
+score.  The words left over are joined with the n-gram counts, each once however
+often it occurs, and their surprise goes back to the documents that hold them.
 
 A document's perplexity is compared with that of trusted documents in its
 language: above nearly all of them it is noise, below nearly all of them it repeats
@@ -13,99 +16,172 @@ itself.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import workspace
 from flatlens.llm import tables
 
-SYMBOLS = 128
+ORDER = 4
+#: Words whose surprise every task knows; all others are joined.
+COMMON_WORDS = 1 << 17
+#: Different words a task counts before it hands the counts on.
+HELD_WORDS = 200_000
+#: Characters that a text could hold, about as many as Unicode assigns.
+CHARACTERS = 150_000
 #: Shares of trusted documents with a perplexity below the accepted range and up to its end.
 ACCEPTED_RANGE = (0.001, 0.998)
 #: The range is widened by this share, since texts the model hasn't counted surprise it a little more.
 MARGIN = 0.05
 
-
-def ngrams(text: str) -> np.ndarray:
-    """Codes of all runs of three characters; characters beyond ASCII share the codes of control characters."""
-    points = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), np.uint32).astype(np.int64)
-    symbols = np.where(points < SYMBOLS, points, 1 + points % 31)
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+_EDGE = "\n"
+#: Longer words are cut, so that text without blanks has words of bounded length too.
+_WORD = re.compile(r"\S{1,32}")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS ** 3, np.int64)
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    counts: Counter[str] = Counter()
     for batch in batches:
         for text in batch.column(0):
-            if text.as_py():
-                found, n = np.unique(ngrams(text.as_py()), return_counts=True)
-                counts[found] += n
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen])], ["ngram", "n"])
-
-
-def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the last symbol given those before, with three discounts, backed by a shorter context."""
-    n1, n2, n3, n4 = (max(1, np.count_nonzero(counts == k)) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    left = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return (counts - taken) / np.maximum(total, 1) + left * lower
-
+            counts.update(_WORD.findall(text.as_py()))
+            if len(counts) > HELD_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Surprise (negative log probability) of every n-gram's last character, from the counts of all n-grams."""
-    triples = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = np.count_nonzero(triples, axis=0)  # by how many characters a pair is preceded
-    singles = np.count_nonzero(pairs, axis=0)
-    probability = _interpolated(triples, _interpolated(pairs, _interpolated(singles, np.full(SYMBOLS, 1 / SYMBOLS))))
-    return -np.log(probability).astype(np.float32).ravel()
 
+def _ngrams(words: DataFrame) -> DataFrame:
+    """Adds a row per character of ``word``, and one for its end: ``gram``, the character after those before it."""
+    framed = F.concat(F.lit(_EDGE * (ORDER - 1)), "word", F.lit(_EDGE))
+    starts = F.sequence(F.lit(1), F.length("word") + 1)
+    return words.withColumn("gram", F.explode(F.transform(starts, lambda i: F.substring(framed, i, F.lit(ORDER)))))
 
-def fit(trusted: DataFrame) -> np.ndarray:
-    """The model of all texts in ``trusted``."""
-    rows = trusted.select("text").where("text IS NOT NULL").mapInArrow(_count, "ngram long, n long")
-    found = rows.groupBy("ngram").agg(F.sum("n").alias("n")).toPandas()  # at most SYMBOLS ** 3 rows
-    counts = np.zeros(SYMBOLS ** 3, np.int64)
-    counts[found["ngram"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return kneser_ney(counts)
 
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What to take from counts of one, two, and three or more, given how many n-grams have each count."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    found = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return [min(max(d, 0.1), most) for d, most in zip(found, (1, 2, 3))]
+
+
+@dataclass(frozen=True)
+class Level:
+    """The n-grams of one order: discounted counts, and for each history its total and the share taken from it."""
+
+    order: int
+    grams: DataFrame
+    histories: DataFrame
+
+
+def fit(spark: SparkSession, words: DataFrame) -> list[Level]:
+    """The model of counted words (word, n), from single characters up."""
+    counts = _ngrams(words).groupBy("gram").agg(F.sum("n").alias("n"))
+    levels: list[Level] = []
+    for order in range(ORDER, 0, -1):
+        counts = workspace.stage(spark, counts)
+        by_count = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}  # at most four rows
+        one, two, more = discounts(*(by_count.get(n, 0) for n in (1, 2, 3, 4)))
+        taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        histories = workspace.stage(spark, counts.groupBy(F.substring("gram", 1, order - 1).alias("history")).agg(
+            F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left")))
+        levels.append(Level(order, counts.select(F.col("gram").alias("end"), (F.col("n") - taken).alias("held")), histories))
+        # Shorter n-grams count the different characters before them.
+        counts = counts.groupBy(F.substring("gram", 2, order - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    return levels[::-1]
+
+
+def probabilities(grams: DataFrame, model: list[Level]) -> DataFrame:
+    """(gram, p) of distinct n-grams: how likely the last character is after the others."""
+    found = grams.select("gram", F.lit(1 / CHARACTERS).alias("p"))
+    for level in model:
+        # Histories of one character or none are few, and common to many n-grams.
+        histories = F.broadcast(level.histories) if level.order <= 2 else level.histories
+        start = ORDER - level.order + 1
+        found = found.withColumn("end", F.substring("gram", start, level.order)).withColumn(
+            "history", F.substring("gram", start, level.order - 1)).join(level.grams, "end", "left").join(
+            histories, "history", "left").select(
+            "gram", (F.coalesce(F.col("held") / F.col("total"), F.lit(0.0))
+                     + F.coalesce("left", F.lit(1.0)) * F.col("p")).alias("p"))
+    return found
+
+
+def surprises(spark: SparkSession, words: DataFrame, model: list[Level]) -> DataFrame:
+    """(word, surprise) of distinct words: the negative log probability of all their characters."""
+    grams = _ngrams(words.select("word"))
+    likely = workspace.stage(spark, probabilities(workspace.stage(spark, grams.select("gram").distinct()), model))
+    return workspace.stage(
+        spark, grams.join(likely, "gram").groupBy("word").agg(F.sum(-F.log("p")).alias("surprise")))
+
+
+def _score(common: dict[str, float]):
+    """A mapInArrow function from (doc_id, lang, text) to the surprise of common words, and the other words."""
+    kinds = [("row", pa.int64()), ("n_chars", pa.int64()), ("surprise", pa.float64()), ("rare", pa.map_(pa.string(), pa.int64()))]
 
-def _score(surprise: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in tables.slices(batches):
-            texts = (t.as_py() for t in batch.column(2))
-            values = [float(np.exp(surprise[ngrams(t)].mean(dtype=np.float64))) if t else None for t in texts]
+            rows = []
+            for text in batch.column(2):
+                counts = Counter(_WORD.findall(text.as_py() or ""))
+                rare = [(w, n) for w, n in counts.items() if w not in common]
+                known = sum(common[w] * n for w, n in counts.items() if w in common)
+                rows.append((row, sum((len(w) + 1) * n for w, n in counts.items()), known, rare))
+                row += 1
+            columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(values, pa.float64())], ["doc_id", "lang", "perplexity"])
+                [batch.column(0), batch.column(1), *(pa.array(c, kind) for c, (_, kind) in zip(columns, kinds))],
+                ["doc_id", "lang", *(name for name, _ in kinds)])
 
     return score
 
 
+def perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, lang, perplexity) of every row of ``docs`` under the model of all texts in ``trusted``."""
+    words = workspace.stage(spark, trusted.select("text").where("text IS NOT NULL").mapInArrow(
+        _count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    model = fit(spark, words)
+    commonest = workspace.stage(spark, words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS))
+    common = {r.word: r.surprise for r in surprises(spark, commonest, model).collect()}  # at most COMMON_WORDS rows
+    scored = workspace.stage(spark, docs.select("doc_id", "lang", "text").mapInArrow(
+        _score(common), "doc_id long, lang string, row long, n_chars long, surprise double, rare map<string,long>"))
+    rare = scored.select("row", F.explode("rare").alias("word", "n"))
+    found = surprises(spark, workspace.stage(spark, rare.select("word").distinct()), model)
+    # Merged, not broadcast: rare words grow with the corpus.
+    others = rare.join(found.hint("merge"), "word").groupBy("row").agg(F.sum(F.col("surprise") * F.col("n")).alias("others"))
+    total: Column = F.col("surprise") + F.coalesce("others", F.lit(0.0))
+    return scored.drop("rare").join(others.hint("merge"), "row", "left").select(
+        "doc_id", "lang", F.when(F.col("n_chars") > 0, F.exp(total / F.col("n_chars"))).alias("perplexity"))
+
+
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, accepted) for every row of ``docs``.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; documents
-    labelled 1 and 0 are trusted.  A NULL or empty text has no perplexity and isn't
-    accepted.  A language without trusted documents, NULL included, is held to the
+    labelled 1 and 0 are trusted.  A NULL, empty or blank text has no perplexity and
+    isn't accepted.  A language without trusted documents, NULL included, is held to the
     range of all trusted documents; without any, every text is accepted.  Repeated
     rows are scored alike.
     """
     good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     # Merged, not broadcast: labels grow with the corpus.
-    model = fit(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi"))
-    scores = workspace.stage(spark, docs.select("doc_id", "lang", "text").mapInArrow(
-        _score(model), "doc_id long, lang string, perplexity double"))
-    trusted = scores.join(good, "doc_id", "left_semi").where("perplexity IS NOT NULL")
+    trusted = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
+    scores = workspace.stage(spark, perplexities(spark, docs, trusted))
+    measured = scores.join(good.hint("merge"), "doc_id", "left_semi").where("perplexity IS NOT NULL")
     ends = F.percentile_approx("perplexity", list(ACCEPTED_RANGE), 10_000)
-    ranges = trusted.groupBy("lang").agg(ends.alias("own"))
-    overall = trusted.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
+    ranges = measured.groupBy("lang").agg(ends.alias("own"))
+    overall = measured.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
     limits = F.coalesce("own", F.array(*map(F.lit, overall)))
     # One row per language, so safe to broadcast; a language may hold most documents.
     return scores.join(F.broadcast(ranges), "lang", "left").select(

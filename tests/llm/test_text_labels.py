@@ -25,11 +25,30 @@ def test_plain_phrases_match_a_word_by_word_search(spark):
     assert rows[3].labels == "" and rows[3].score == 0 and 0 < rows[2].score <= 1
 
 
-def test_probabilities_of_every_context_sum_to_one():
-    import numpy as np
-
-    counts = np.bincount(quality.ngrams("the cat sat on the mat and the dog sat on the log " * 3), minlength=128 ** 3)
-    assert np.allclose(np.exp(-quality.kneser_ney(counts).astype(float)).reshape(-1, 128).sum(axis=1), 1, atol=1e-4)
+def test_probabilities_after_every_history_sum_to_one(spark):
+    words = ["the", "cat", "sat", "on", "then", "mat", "that", "hat", "a", "é"]
+    model = quality.fit(spark, spark.createDataFrame([(w, 1 + i % 5) for i, w in enumerate(words)], "word string, n long"))
+    letters = sorted(set("".join(words)) | {"\n"})
+    histories = ["\n\n\n", "\n\nt", "\nth", "the", "xyz", "xth"]
+    grams = spark.createDataFrame([(h + c,) for h in histories for c in [*letters, "?"]], "gram string")
+    p = {r.gram: r.p for r in quality.probabilities(grams, model).collect()}
+    for h in histories:
+        unseen = (quality.CHARACTERS - len(letters)) * p[h + "?"]
+        assert abs(sum(p[h + c] for c in letters) + unseen - 1) < 1e-9
+    assert p["\nthe"] > p["\nthc"] > p["\nth?"]
+
+
+def test_rare_words_score_as_common_ones_do(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "the hat", "x" * 100 + " the", "%%% $$$", " \n", "", None, "the hat"]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    trusted = docs.where("doc_id < 2")
+    known = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
+    monkeypatch.setattr(quality, "COMMON_WORDS", 1)
+    monkeypatch.setattr(quality, "HELD_WORDS", 1)
+    joined = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
+    assert known.keys() == joined.keys() == set(range(len(texts)))
+    assert known[4] is known[5] is known[6] is None and known[1] == known[7] < min(known[2], known[3])
+    assert all(joined[i] is None if p is None else abs(joined[i] - p) < 1e-9 * p for i, p in known.items())
 
 
 def test_held_out_labels(spark, data_dir):
