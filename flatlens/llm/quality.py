@@ -1,13 +1,12 @@
 """Rejects texts that a language model of trusted text finds unlikely for their language.
 
 The model is an interpolated modified Kneser-Ney model of the characters of a word, four
-at a time.  It is trained on all trusted documents: their words are counted, the
-counts of words give those of n-grams, and all of these stay distributed tables.
+at a time.  Its counts cover all trusted documents and stay distributed tables.
 
-A document is scored by its words.  A fixed number of the commonest words travels
-with the tasks that read the texts, so no text and no common word is shuffled for its
-score.  The words left over are joined with the n-gram counts, each once however
-often it occurs, and their surprise goes back to the documents that hold them.
+A fixed number of the commonest n-grams travels with the tasks that score texts, so
+neither texts nor common n-grams are shuffled for it.  All other n-grams of a document are
+joined with the counts, each once however often it occurs, and their surprise goes
+back to the documents that hold them.
 
 A document's perplexity is compared with that of trusted documents in its
 language: above nearly all of them it is noise, below nearly all of them it repeats
@@ -16,23 +15,24 @@ itself.
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import workspace
 from flatlens.llm import tables
 
 ORDER = 4
-#: Words whose surprise every task knows; all others are joined.
-COMMON_WORDS = 1 << 17
-#: Different words a task counts before it hands the counts on.
+#: N-grams whose surprise every task knows; all others are joined.
+COMMON_NGRAMS = 1 << 18
+#: Different words that a task keeps in memory.
 HELD_WORDS = 200_000
 #: Characters that a text could hold, about as many as Unicode assigns.
 CHARACTERS = 150_000
@@ -46,28 +46,31 @@ _EDGE = "\n"
 _WORD = re.compile(r"\S{1,32}")
 
 
+def ngrams(word: str) -> list[str]:
+    """For each character of a word, and for its end: the character after those before it."""
+    framed = _EDGE * (ORDER - 1) + word + _EDGE
+    return [framed[i:i + ORDER] for i in range(len(word) + 1)]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted() -> pa.RecordBatch:
+        found: dict[str, int] = defaultdict(int)
+        for word, n in words.items():
+            for gram in ngrams(word):
+                found[gram] += n
         return pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
 
-    counts: Counter[str] = Counter()
+    words: Counter[str] = Counter()
     for batch in batches:
         for text in batch.column(0):
-            counts.update(_WORD.findall(text.as_py()))
-            if len(counts) > HELD_WORDS:
+            words.update(_WORD.findall(text.as_py()))
+            if len(words) > HELD_WORDS:
                 yield counted()
-                counts.clear()
+                words.clear()
     yield counted()
 
 
-def _ngrams(words: DataFrame) -> DataFrame:
-    """Adds a row per character of ``word``, and one for its end: ``gram``, the character after those before it."""
-    framed = F.concat(F.lit(_EDGE * (ORDER - 1)), "word", F.lit(_EDGE))
-    starts = F.sequence(F.lit(1), F.length("word") + 1)
-    return words.withColumn("gram", F.explode(F.transform(starts, lambda i: F.substring(framed, i, F.lit(ORDER)))))
-
-
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     """What to take from counts of one, two, and three or more, given how many n-grams have each count."""
     n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
@@ -85,9 +88,10 @@ class Level:
     histories: DataFrame
 
 
-def fit(spark: SparkSession, words: DataFrame) -> list[Level]:
-    """The model of counted words (word, n), from single characters up."""
-    counts = _ngrams(words).groupBy("gram").agg(F.sum("n").alias("n"))
+def fit(spark: SparkSession, trusted: DataFrame) -> list[Level]:
+    """The model of all texts in ``trusted``, from single characters up."""
+    counts = trusted.select("text").where("text IS NOT NULL").mapInArrow(_count, "gram string, n long").groupBy(
+        "gram").agg(F.sum("n").alias("n"))
     levels: list[Level] = []
     for order in range(ORDER, 0, -1):
         counts = workspace.stage(spark, counts)
@@ -117,27 +121,28 @@ def probabilities(grams: DataFrame, model: list[Level]) -> DataFrame:
     return found
 
 
-def surprises(spark: SparkSession, words: DataFrame, model: list[Level]) -> DataFrame:
-    """(word, surprise) of distinct words: the negative log probability of all their characters."""
-    grams = _ngrams(words.select("word"))
-    likely = workspace.stage(spark, probabilities(workspace.stage(spark, grams.select("gram").distinct()), model))
-    return workspace.stage(
-        spark, grams.join(likely, "gram").groupBy("word").agg(F.sum(-F.log("p")).alias("surprise")))
-
-
 def _score(common: dict[str, float]):
-    """A mapInArrow function from (doc_id, lang, text) to the surprise of common words, and the other words."""
+    """A mapInArrow function from (doc_id, lang, text) to the surprise of common n-grams, and the other n-grams."""
     kinds = [("row", pa.int64()), ("n_chars", pa.int64()), ("surprise", pa.float64()), ("rare", pa.map_(pa.string(), pa.int64()))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
+        row, known = TaskContext.get().partitionId() << 40, {}
         for batch in tables.slices(batches):
             rows = []
             for text in batch.column(2):
-                counts = Counter(_WORD.findall(text.as_py() or ""))
-                rare = [(w, n) for w, n in counts.items() if w not in common]
-                known = sum(common[w] * n for w, n in counts.items() if w in common)
-                rows.append((row, sum((len(w) + 1) * n for w, n in counts.items()), known, rare))
+                n_chars, surprise, rare = 0, 0.0, defaultdict(int)
+                for word, n in Counter(_WORD.findall(text.as_py() or "")).items():
+                    if word not in known:
+                        if len(known) > HELD_WORDS:
+                            known.clear()
+                        grams = ngrams(word)
+                        known[word] = sum(common.get(g, 0.0) for g in grams), [g for g in grams if g not in common]
+                    of_common, others = known[word]
+                    n_chars += n * (len(word) + 1)
+                    surprise += n * of_common
+                    for gram in others:
+                        rare[gram] += n
+                rows.append((row, n_chars, surprise, list(rare.items())))
                 row += 1
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
@@ -149,18 +154,17 @@ def _score(common: dict[str, float]):
 
 def perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity) of every row of ``docs`` under the model of all texts in ``trusted``."""
-    words = workspace.stage(spark, trusted.select("text").where("text IS NOT NULL").mapInArrow(
-        _count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    model = fit(spark, words)
-    commonest = workspace.stage(spark, words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS))
-    common = {r.word: r.surprise for r in surprises(spark, commonest, model).collect()}  # at most COMMON_WORDS rows
+    model = fit(spark, trusted)
+    commonest = workspace.stage(spark, model[-1].grams.orderBy(F.desc("held"), "end").limit(COMMON_NGRAMS))
+    known = probabilities(commonest.select(F.col("end").alias("gram")), model)
+    common = {r.gram: -math.log(r.p) for r in known.collect()}  # at most COMMON_NGRAMS rows
     scored = workspace.stage(spark, docs.select("doc_id", "lang", "text").mapInArrow(
         _score(common), "doc_id long, lang string, row long, n_chars long, surprise double, rare map<string,long>"))
-    rare = scored.select("row", F.explode("rare").alias("word", "n"))
-    found = surprises(spark, workspace.stage(spark, rare.select("word").distinct()), model)
-    # Merged, not broadcast: rare words grow with the corpus.
-    others = rare.join(found.hint("merge"), "word").groupBy("row").agg(F.sum(F.col("surprise") * F.col("n")).alias("others"))
-    total: Column = F.col("surprise") + F.coalesce("others", F.lit(0.0))
+    rare = scored.select("row", F.explode("rare").alias("gram", "n"))
+    found = workspace.stage(spark, probabilities(workspace.stage(spark, rare.select("gram").distinct()), model))
+    # Merged, not broadcast: rare n-grams grow with the corpus.
+    others = rare.join(found.hint("merge"), "gram").groupBy("row").agg(F.sum(-F.log("p") * F.col("n")).alias("others"))
+    total = F.col("surprise") + F.coalesce("others", F.lit(0.0))
     return scored.drop("rare").join(others.hint("merge"), "row", "left").select(
         "doc_id", "lang", F.when(F.col("n_chars") > 0, F.exp(total / F.col("n_chars"))).alias("perplexity"))
 

@@ -27,7 +27,7 @@ def test_plain_phrases_match_a_word_by_word_search(spark):
 
 def test_probabilities_after_every_history_sum_to_one(spark):
     words = ["the", "cat", "sat", "on", "then", "mat", "that", "hat", "a", "é"]
-    model = quality.fit(spark, spark.createDataFrame([(w, 1 + i % 5) for i, w in enumerate(words)], "word string, n long"))
+    model = quality.fit(spark, spark.createDataFrame([(" ".join([w] * (1 + i % 5)),) for i, w in enumerate(words)], "text string"))
     letters = sorted(set("".join(words)) | {"\n"})
     histories = ["\n\n\n", "\n\nt", "\nth", "the", "xyz", "xth"]
     grams = spark.createDataFrame([(h + c,) for h in histories for c in [*letters, "?"]], "gram string")
@@ -38,12 +38,12 @@ def test_probabilities_after_every_history_sum_to_one(spark):
     assert p["\nthe"] > p["\nthc"] > p["\nth?"]
 
 
-def test_rare_words_score_as_common_ones_do(spark, monkeypatch):
+def test_rare_ngrams_score_as_common_ones_do(spark, monkeypatch):
     texts = ["the cat sat on the mat", "the hat", "x" * 100 + " the", "%%% $$$", " \n", "", None, "the hat"]
     docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
     trusted = docs.where("doc_id < 2")
     known = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
-    monkeypatch.setattr(quality, "COMMON_WORDS", 1)
+    monkeypatch.setattr(quality, "COMMON_NGRAMS", 1)
     monkeypatch.setattr(quality, "HELD_WORDS", 1)
     joined = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
     assert known.keys() == joined.keys() == set(range(len(texts)))
