@@ -84,31 +84,31 @@ def odd_sketch(least: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-_SKETCHES = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
+_SKETCHES = "doc_id long, text_hash long, n_shingles long, set_high long, set_low long, bands array<long>"
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tables.slices(batches):
         rows = []
-        for text in batch.column(1):
+        for text in batch.column(2):
             found = shingles(text.as_py())
             high, low = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64).tolist()
             rows.append((len(found), high, low, band_keys(samples(found)) if len(found) else []))
         columns = list(zip(*rows)) or [()] * 4
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *map(pa.array, columns, kinds)],
-            ["doc_id", "n_shingles", "set_high", "set_low", "bands"])
+            [batch.column(0), batch.column(1), *map(pa.array, columns, kinds)],
+            ["doc_id", "text_hash", "n_shingles", "set_high", "set_low", "bands"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (unit, doc_id, text) to (unit, doc_id, shingle hashes, odd sketch)."""
+    """From (unit, member, text) to (unit, member, shingle hashes, odd sketch)."""
     for batch in tables.slices(batches):
         sets = [shingles(t.as_py()) for t in batch.column(2)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary()),
              pa.array([odd_sketch(samples(s)).tobytes() for s in sets], pa.binary())],
-            ["unit", "doc_id", "shingles", "sketch"])
+            ["unit", "member", "shingles", "sketch"])
 
 
 def search(ids: list[int], sets: list[np.ndarray], sketches: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -155,9 +155,10 @@ def by_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unit in by_unit(batches):
+        unit = unit.take(np.unique(unit.column("member").to_numpy(), return_index=True)[1])  # repeated rows count once
         sets = [np.frombuffer(s, np.uint64) for s in unit.column("shingles").to_pylist()]
         sketches = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
-        links = list(search(unit.column("doc_id").to_pylist(), sets, sketches))
+        links = list(search(unit.column("member").to_pylist(), sets, sketches))
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["src", "dst"])
 
@@ -185,23 +186,31 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     similarity of at least 0.75, and grouped by chains of links; ``component_id``
     is the least id of the group, whose document is the one kept.  A text with
     fewer than five words is one shingle.  A NULL, empty or blank text has none and
-    stays alone.  Rows that share an id count as one document.  A row without an id
-    gets no component and is kept.  Other columns are ignored.
+    stays alone.  Repeats of a row count as one document; different texts that share
+    an id are grouped apart.  A row without an id gets no component and is kept.
+    Other columns are ignored.
     """
-    sketches = workspace.stage(spark, tables.texts(docs).mapInArrow(_sketch, _SKETCHES))
-    named = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = workspace.stage(spark, named.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("least_id")))
-    least = named.join(classes.withColumnRenamed("least_id", "doc_id"), ["set_high", "set_low", "doc_id"], "left_semi")
-    keys = least.select(F.explode("bands").alias("key"), "doc_id")
-    units = workspace.stage(spark, comparison_units(keys, "doc_id"))
+    keyed = tables.texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    sketches = workspace.stage(spark, keyed.mapInArrow(_sketch, _SKETCHES))
+    member = F.xxhash64("doc_id", "text_hash").alias("member")
+    # Equal sets have equal bands, so those of any row will do.
+    classes = workspace.stage(spark, sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(
+        "set_high", "set_low").agg(F.min(F.struct("doc_id", "text_hash")).alias("least"), F.first("bands").alias("bands")
+    ).select("set_high", "set_low", "least.*", "bands").withColumn("member", member).withColumnRenamed("doc_id", "least_id"))
+    keys = classes.select(F.explode(F.array_distinct("bands")).alias("key"), "member")
+    units = workspace.stage(spark, comparison_units(keys, "member"))
     # Merged, not broadcast: the units grow with the corpus.
-    sets = tables.texts(docs).join(units.hint("merge"), "doc_id").select("unit", "doc_id", "text").mapInArrow(
-        _with_sets, "unit long, doc_id long, shingles binary, sketch binary")
+    sets = keyed.select(member, "text").join(units.hint("merge"), "member").select("unit", "member", "text").mapInArrow(
+        _with_sets, "unit long, member long, shingles binary, sketch binary")
     links = workspace.stage(
         spark, sets.repartition("unit").sortWithinPartitions("unit").mapInArrow(_links, "src long, dst long"))
-    groups = connected_components(spark, links).select(F.col("node").alias("least_id"), "component")
-    grouped = classes.join(groups, "least_id", "left").select(
-        "set_high", "set_low", F.coalesce("component", "least_id").alias("component"))
+    # Staged, so that the join by group reads two plain tables and Spark can split a large group.
+    linked = workspace.stage(spark, connected_components(spark, links).withColumnRenamed("node", "member").join(
+        classes.select("member", "least_id"), "member"))
+    names = workspace.stage(spark, linked.groupBy("component").agg(F.min("least_id").alias("group_id")))
+    groups = linked.join(names, "component").select("member", "group_id")
+    grouped = classes.join(groups, "member", "left").select(
+        "set_high", "set_low", F.coalesce("group_id", "least_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return sketches.join(grouped, ["set_high", "set_low"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")

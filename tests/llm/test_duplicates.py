@@ -59,6 +59,20 @@ def test_near_duplicates_match_all_pairs(spark):
                 len(sets[r.doc_id]), component[r.doc_id], component[r.doc_id] == r.doc_id)
 
 
+def test_near_copies_are_linked_where_every_row_occurs_twice(spark):
+    once = _frame(spark, _texts(1))
+    expected = {tuple(r) for r in near_duplicates.near_duplicates(spark, once).collect()}
+    twice = near_duplicates.near_duplicates(spark, once.unionByName(once)).collect()
+    assert {tuple(r) for r in twice} == expected and len(twice) == 2 * once.count()
+
+
+def test_texts_that_share_an_id_are_grouped_apart(spark):
+    copied, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(60))
+    docs = spark.createDataFrame([(3, copied), (5, copied + " end"), (5, other)], "doc_id long, text string")
+    found = {(r.doc_id, r.n_shingles): (r.component_id, r.kept) for r in near_duplicates.near_duplicates(spark, docs).collect()}
+    assert found == {(3, 46): (3, True), (5, 47): (3, False), (5, 56): (5, True)}
+
+
 def test_large_buckets_are_compared_in_chunks_without_losing_pairs(spark):
     keys = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 1), (2, 2), (3, 9)], "key long, id long")
     units = {}
