@@ -2,7 +2,8 @@
 
 Ids come from a tokenizers JSON file.  If the file describes a byte-level BPE
 whose merge order is its id order, tiktoken encodes with the same vocabulary at
-about four times the speed; any other file is left to the tokenizers library.
+about four times the speed; any other file is left to the tokenizers library, and so is
+a text that tiktoken can't split, such as one with a million blanks in a row.
 
 Piece counts come from a SentencePiece model.  In a BPE model in which no piece
 has a blank after another character, no merge reaches across the start of a
@@ -81,7 +82,10 @@ class IdEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text as unsigned 32-bit integers; special tokens in it count as such."""
         if self._fast:
-            return self._fast.encode_to_numpy(text, allowed_special="all")
+            try:
+                return self._fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # the splitting pattern ran out of stack
+                pass
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "u4")
 
 

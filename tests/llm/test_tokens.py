@@ -53,6 +53,14 @@ def test_pieces_restore_every_token_and_fill_sequences_without_gaps(spark, docs,
     assert sorted(by_sequence) == list(range(len(by_sequence))) and max(by_sequence.values()) <= 1024
 
 
+def test_long_runs_of_white_space_are_encoded_whole(definition):
+    encoder = tokens.IdEncoder(definition)
+    for run in (" " * 2_000_000, "\n" * 2_000_000):
+        text = "a" + run + "b"
+        ids = encoder.encode(text)
+        assert ids.dtype == np.uint32 and encoder.library.decode(ids.tolist(), skip_special_tokens=False) == text
+
+
 def test_best_fit_matches_placing_pieces_one_by_one():
     rng = np.random.default_rng(3)
     for capacity in (1, 7, 16, 100):
