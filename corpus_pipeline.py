@@ -15,13 +15,13 @@ from flatlens.llm import decontamination, near_duplicates, packing, quality, sub
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text of their language."""
-    verdicts = quality.classify(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    verdicts = quality.classify(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), with_key=True)
     return tables.without(docs, verdicts.where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id."""
-    return tables.without(docs, near_duplicates.near_duplicates(spark, docs).where("NOT kept"))
+    return tables.without(docs, near_duplicates.near_duplicates(spark, docs, with_key=True).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any window of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return tables.without(docs, decontamination.contamination(spark, docs, benchmark).where("contaminated"))
+    return tables.without(docs, decontamination.contamination(spark, docs, benchmark, with_key=True).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

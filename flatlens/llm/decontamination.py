@@ -68,7 +68,7 @@ def _covered(starts_and_sizes: Column) -> Column:
         lambda a: a["n"].cast("long"))
 
 
-def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, with_key: bool = False) -> DataFrame:
     """How much of each document is benchmark text, and whose.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are
@@ -79,6 +79,7 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame) -> Dat
     contaminated.  A NULL or empty text has no words: such documents aren't hit and
     such items hit nothing.  Rows that share an id are judged apart; repeated items
     count once.  An item with a NULL id hits words but isn't among the counted ids.
+    ``with_key`` adds the row's ``tables.doc_key`` as ``key``.
     """
     benchmark = workspace.stage(spark, items.select("item_id", words(F.coalesce("text", F.lit(""))).alias("words"))
                                 .where(F.size("words") > 0))
@@ -111,7 +112,7 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame) -> Dat
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"))
+        F.col("n_hit").isNotNull().alias("contaminated"), *(["key"] if with_key else []))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

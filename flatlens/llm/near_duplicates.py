@@ -179,7 +179,7 @@ def comparison_units(keys: DataFrame, member: str, chunk: int = CHUNK) -> DataFr
         F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("unit"), member)
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, with_key: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
     Documents are linked if their sets of five-word shingles have a Jaccard
@@ -188,7 +188,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     fewer than five words is one shingle.  A NULL, empty or blank text has none and
     stays alone.  Repeats of a row count as one document; different texts that share
     an id are grouped apart.  A row without an id gets no component and is kept.
-    Other columns are ignored.
+    Other columns are ignored.  ``with_key`` adds the row's ``tables.doc_key`` as ``key``.
     """
     keyed = tables.texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = workspace.stage(spark, keyed.mapInArrow(_sketch, _SKETCHES))
@@ -213,7 +213,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "set_high", "set_low", F.coalesce("group_id", "least_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return sketches.join(grouped, ["set_high", "set_low"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
+        *([F.struct("doc_id", "text_hash").alias("key")] if with_key else [])
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 

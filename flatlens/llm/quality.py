@@ -122,7 +122,7 @@ def probabilities(grams: DataFrame, model: list[Level]) -> DataFrame:
 
 
 def _score(common: dict[str, float]):
-    """A mapInArrow function from (doc_id, lang, text) to the surprise of common n-grams, and the other n-grams."""
+    """A mapInArrow function from (key, lang, text) to the surprise of common n-grams, and the other n-grams."""
     kinds = [("row", pa.int64()), ("n_chars", pa.int64()), ("surprise", pa.float64()), ("rare", pa.map_(pa.string(), pa.int64()))]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,36 +147,36 @@ def _score(common: dict[str, float]):
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(c, kind) for c, (_, kind) in zip(columns, kinds))],
-                ["doc_id", "lang", *(name for name, _ in kinds)])
+                ["key", "lang", *(name for name, _ in kinds)])
 
     return score
 
 
 def perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, lang, perplexity) of every row of ``docs`` under the model of all texts in ``trusted``."""
+    """(doc_id, key, lang, perplexity) of every row of ``docs`` under the model of all texts in ``trusted``."""
     model = fit(spark, trusted)
     commonest = workspace.stage(spark, model[-1].grams.orderBy(F.desc("held"), "end").limit(COMMON_NGRAMS))
     known = probabilities(commonest.select(F.col("end").alias("gram")), model)
     common = {r.gram: -math.log(r.p) for r in known.collect()}  # at most COMMON_NGRAMS rows
-    scored = workspace.stage(spark, docs.select("doc_id", "lang", "text").mapInArrow(
-        _score(common), "doc_id long, lang string, row long, n_chars long, surprise double, rare map<string,long>"))
+    scored = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
+        _score(common), "key struct<doc_id:long,text_hash:long>, lang string, row long, n_chars long, surprise double, rare map<string,long>"))
     rare = scored.select("row", F.explode("rare").alias("gram", "n"))
     found = workspace.stage(spark, probabilities(workspace.stage(spark, rare.select("gram").distinct()), model))
     # Merged, not broadcast: rare n-grams grow with the corpus.
     others = rare.join(found.hint("merge"), "gram").groupBy("row").agg(F.sum(-F.log("p") * F.col("n")).alias("others"))
     total = F.col("surprise") + F.coalesce("others", F.lit(0.0))
     return scored.drop("rare").join(others.hint("merge"), "row", "left").select(
-        "doc_id", "lang", F.when(F.col("n_chars") > 0, F.exp(total / F.col("n_chars"))).alias("perplexity"))
+        "key.doc_id", "key", "lang", F.when(F.col("n_chars") > 0, F.exp(total / F.col("n_chars"))).alias("perplexity"))
 
 
-def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:
     """(doc_id, lang, perplexity, accepted) for every row of ``docs``.
 
     ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; documents
     labelled 1 and 0 are trusted.  A NULL, empty or blank text has no perplexity and
     isn't accepted.  A language without trusted documents, NULL included, is held to the
     range of all trusted documents; without any, every text is accepted.  Repeated
-    rows are scored alike.
+    rows are scored alike.  ``with_key`` adds the row's ``tables.doc_key`` as ``key``.
     """
     good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     # Merged, not broadcast: labels grow with the corpus.
@@ -190,7 +190,8 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFra
     # One row per language, so safe to broadcast; a language may hold most documents.
     return scores.join(F.broadcast(ranges), "lang", "left").select(
         "doc_id", "lang", "perplexity",
-        F.coalesce(F.col("perplexity").between(limits[0] * (1 - MARGIN), limits[1] * (1 + MARGIN)), F.lit(False)).alias("accepted"))
+        F.coalesce(F.col("perplexity").between(limits[0] * (1 - MARGIN), limits[1] * (1 + MARGIN)), F.lit(False)).alias("accepted"),
+        *(["key"] if with_key else []))
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,10 +29,10 @@ def doc_key():
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id (NULL included) is not among those of ``rejected``."""
-    ids = rejected.select(F.struct("doc_id").alias("rejected_id")).distinct()
+    """The rows of ``docs`` whose ``doc_key`` is not among the keys (column ``key``) of ``rejected``."""
+    keys = rejected.select(F.col("key").alias("rejected_key")).distinct()
     # Merged, not broadcast: what is rejected grows with the corpus.
-    return docs.join(ids.hint("merge"), F.struct(docs["doc_id"]) == ids["rejected_id"], "left_anti")
+    return docs.join(keys.hint("merge"), doc_key() == keys["rejected_key"], "left_anti")
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,19 @@ def test_replies_join_the_message_they_quote(spark):
                     3: (1, 1, 1, "Fine."), 4: (1, 2, 3, "Good"), 5: (1, 3, 4, "Bye"), 6: (6, 0, None, "Who?"), 7: (7, 0, None, "")}
 
 
+def test_filters_judge_each_row_by_its_own_text(spark, tmp_path):
+    good = [f"Plain words about house number {i} and the street it stands in, told at some length." for i in range(3)]
+    benchmark = "one two three four five six seven eight nine ten"
+    rows = [(None, good[0]), (None, ""), (None, benchmark), (4, good[1]), (4, benchmark), (4, None), (1, good[2]), (5, good[2]), (5, good[0])]
+    docs = spark.createDataFrame([(i, "en", t) for i, t in rows], "doc_id long, lang string, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_low_quality, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_text):
+        docs = stage(spark, docs, str(tmp_path))
+    # Of the near-duplicates only the copy under id 5 goes; rows without an id stay apart.
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(None, good[0]), (4, good[1]), (1, good[2]), (5, good[0])}
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/odd")
     kept = packed.select("doc_id").distinct().count()
