@@ -85,6 +85,24 @@ def test_replies_join_the_message_they_quote(spark):
                     3: (1, 1, 1, "Fine."), 4: (1, 2, 3, "Good"), 5: (1, 3, 4, "Bye"), 6: (6, 0, None, "Who?"), 7: (7, 0, None, "")}
 
 
+def test_replies_may_quote_parts_and_deeper_quotes_tell_equal_messages_apart(spark):
+    # Made-up mails for the test.
+    messages = [
+        (1, "Shall we meet?\nBring the plans.\n\nThe room is booked."),
+        (2, "Where is the key?\n\nI need it today."),
+        (3, "Good.\n> The room is booked."),
+        (4, "I will.\n> Bring the plans.\nSee you."),
+        (5, "Yes.\n> Good.\n>> The room is booked."),
+        (6, "Yes.\n> Where is the key?\n>\n> I need it today."),
+        (7, "Thanks.\n> Yes.\n>> Where is the key?\n>>\n>> I need it today."),
+        (8, "Both then.\n> I need it today.\nand\n> See you."),
+        (9, "Lost the rest.\n>> Where is the key?"),
+    ]
+    found = threads.parents(spark, spark.createDataFrame([(i, "user", t) for i, t in messages], "message_id long, role string, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == {
+        1: None, 2: None, 3: 1, 4: 1, 5: 3, 6: 2, 7: 6, 8: 4, 9: 2}
+
+
 def test_filters_judge_each_row_by_its_own_text(spark, tmp_path):
     good = [f"Plain words about house number {i} and the street it stands in, told at some length." for i in range(3)]
     benchmark = "one two three four five six seven eight nine ten"
