@@ -1,10 +1,11 @@
 """Finds licence notices in texts with ordered signature rules.
 
 A text is reduced to its words, so punctuation, case and line breaks don't
-matter.  Each rule is a regular expression over the words, gated by a keyword: it
-runs only on texts that hold its keyword as a word, which few texts do.  The
+matter.  Each rule is a regular expression over the words, gated by keywords: it
+runs only on texts that hold one of them as a word, which few texts do.  The
 rules combine the names of licences with the ways notices are phrased, and a
-phrasing has a priority.  A detection whose words lie within those of another
+phrasing has a priority.  Further rules know the wording of common licences that
+don't name themselves.  A detection whose words lie within those of another
 with at least its priority is dropped, so "GNU Lesser General Public License" is
 not also reported as a plain mention of a general public licence.
 """
@@ -23,7 +24,8 @@ from flatlens.llm import tables
 #: Phrases whose every place is counted, and their labels.
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-#: (label, keyword, name in notices, SPDX short form), as words in lower case.
+#: (label, keywords of the name, name in notices, SPDX short form), as words in lower case.
+#: Any text with the name holds one of the keywords; short forms are gated by their own first word.
 LICENSES = [
     ("mit", "mit", "mit", "mit"),
     ("mit-0", "mit", "mit no attribution", "mit 0"),
@@ -31,11 +33,11 @@ LICENSES = [
     ("isc", "isc", "isc", "isc"),
     ("apache", "apache", "apache(?: software)?", r"apache \d \d"),
     ("gpl", "general", "(?:gnu )?general public", "gpl"),
-    ("gpl", "gpl", "(?:gnu )?gpl(?:v?[123])?", r"gpl \d \d(?: only| or later)?"),
+    ("gpl", "gpl gpl1 gpl2 gpl3 gplv1 gplv2 gplv3", "(?:gnu )?gpl(?:v?[123])?", r"gpl \d \d(?: only| or later)?"),
     ("lgpl", "general", "(?:gnu )?(?:lesser|library) general public", "lgpl"),
-    ("lgpl", "lgpl", "(?:gnu )?lgpl(?:v?[23])?", r"lgpl \d \d(?: only| or later)?"),
+    ("lgpl", "lgpl lgpl2 lgpl3 lgplv2 lgplv3", "(?:gnu )?lgpl(?:v?[23])?", r"lgpl \d \d(?: only| or later)?"),
     ("agpl", "affero", "(?:gnu )?affero general public", "agpl"),
-    ("agpl", "agpl", "(?:gnu )?agpl(?:v?3)?", r"agpl \d \d(?: only| or later)?"),
+    ("agpl", "agpl agpl3 agplv3", "(?:gnu )?agpl(?:v?3)?", r"agpl \d \d(?: only| or later)?"),
     ("gfdl", "documentation", "(?:gnu )?free documentation", "gfdl"),
     ("bsd", "bsd", r"(?:(?:new|modified|simplified|revised|original|\d clause) )?bsd(?: \d clause)?", r"(?:0bsd|bsd \d clause)"),
     ("mpl", "mozilla", "mozilla public", "mpl"),
@@ -89,6 +91,35 @@ LICENSES = [
     ("cc", "creative", "creative commons(?: [a-z]+){0,4}?", r"cc(?: [a-z]+){1,3} \d \d"),
 ]
 
+#: (label, keyword, wording) of licences whose text doesn't name them.
+WORDINGS = [
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit-0", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"
+                        "(?: [^ ]+){20,60}? furnished to do so the software is provided as is"),
+    ("ncsa", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"
+                       "(?: [^ ]+){0,10}? to deal with the software"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("unicode", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+                      " is hereby granted provided that"),
+    ("bsd", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+                      " is hereby granted the software is"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose"
+                             " without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("apache", "basis", "unless required by applicable law or agreed to in writing software distributed under the license is"
+                        " distributed on an as is basis"),
+    ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "you just do what the fuck you want to"),
+    ("beerware", "beer", "if we meet some day and you think this stuff is worth it you can buy me a beer"),
+    ("json", "evil", "the software shall be used for good not evil"),
+    ("cc0", "deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("artistic", "package", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("w3c", "licensee", "by obtaining using and or copying this work you the licensee agree"),
+]
+WORDING_PRIORITY = 4
+
 _VERSION = r"(?: (?:version |v)?\d+(?: \d+)*)?"
 _GIVEN = "(?:licensed|released|distributed|published|available|provided|offered|covered|shared|used)"
 
@@ -107,21 +138,27 @@ _WORDS_ONLY = bytes(b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b >
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: runs on texts that hold ``keyword``; reports ``label``."""
+    """A signature: runs on texts that hold one of ``keywords``; reports ``label``."""
 
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     priority: int
     pattern: re.Pattern[bytes]
 
 
+def _rule(label: str, keywords: list[str], priority: int, pattern: str) -> Rule:
+    return Rule(label, frozenset(k.encode() for k in keywords), priority, re.compile(rf"(?<![^ ]){pattern}(?![^ ])".encode()))
+
+
 def signature_rules() -> list[Rule]:
-    """Every licence in every phrasing, by descending priority."""
-    return [
-        Rule(label, keyword.encode(), priority,
-             re.compile(rf"(?<![^ ]){phrasing.format(name=f'(?:{name})', spdx=f'(?:{spdx})')}(?![^ ])".encode()))
-        for priority, phrasing in PHRASINGS for label, keyword, name, spdx in LICENSES
-    ]
+    """Every licence in every phrasing, and the wordings."""
+    rules = [_rule(label, [keyword], WORDING_PRIORITY, wording) for label, keyword, wording in WORDINGS]
+    for priority, phrasing in PHRASINGS:
+        for label, keywords, name, spdx in LICENSES:
+            # A short form starts with a word, or with a choice of words.
+            gate = re.findall(r"(?:^|\|)(?:\(\?:)?([a-z0-9]+)", spdx) if "{spdx}" in phrasing else keywords.split()
+            rules.append(_rule(label, gate, priority, phrasing.format(name=f"(?:{name})", spdx=f"(?:{spdx})")))
+    return rules
 
 
 class Scanner:
@@ -130,14 +167,15 @@ class Scanner:
     def __init__(self, rules: list[Rule] | None = None):
         self._by_keyword: dict[bytes, list[Rule]] = {}
         for rule in signature_rules() if rules is None else rules:
-            self._by_keyword.setdefault(rule.keyword, []).append(rule)
+            for keyword in rule.keywords:
+                self._by_keyword.setdefault(keyword, []).append(rule)
         self._keywords = frozenset(self._by_keyword) | {p.split()[0] for p in PHRASES}
 
     def detections(self, words: bytes, keywords: frozenset[bytes]) -> list[tuple[int, int, int, str]]:
         """(start, end, priority, label) of the detections that no other covers, as places in ``words``."""
+        rules = {id(rule): rule for k in keywords for rule in self._by_keyword.get(k, ())}
         found = sorted(
-            ((*m.span(), rule.priority, rule.label)
-             for k in keywords for rule in self._by_keyword.get(k, ()) for m in rule.pattern.finditer(words)),
+            ((*m.span(), rule.priority, rule.label) for rule in rules.values() for m in rule.pattern.finditer(words)),
             key=lambda d: (d[0], -d[1], -d[2], d[3]))
         kept, reach = [], [0] * (TOP_PRIORITY + 1)
         for start, end, priority, label in found:

@@ -25,6 +25,43 @@ def test_plain_phrases_match_a_word_by_word_search(spark):
     assert rows[3].labels == "" and rows[3].score == 0 and 0 < rows[2].score <= 1
 
 
+def _examples(pattern: str) -> set[str]:
+    """Two texts that a rule's pattern matches: with all its optional parts and with none."""
+    found = set()
+    for full in (True, False):
+        text = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").replace("[^ ]+", "x").replace("[a-z]+", "x")
+        text = re.sub(r"\[(\w)\w*\]", r"\1", re.sub(r"\\d\+?", "3", text))
+        while group := re.search(r"\(\?:([^()]*)\)(\?|\*|\{(\d+),\d+\}\??)?", text):
+            choices = [re.sub(r"(\w)\?", r"\1" if full else "", c) for c in group[1].split("|")]
+            times = int(group[3]) if group[3] else 1 if full or not group[2] else 0
+            text = text[:group.start()] + choices[-1 if full else 0] * times + text[group.end():]
+        found.add(re.sub(r"\[(\w)\w*\]", r"\1", text))
+    return found
+
+
+def test_every_rule_finds_its_notice():
+    scanner = licenses.Scanner()
+    for rule in licenses.signature_rules():
+        for notice in _examples(rule.pattern.pattern.decode()):
+            assert rule.pattern.search(notice.encode()), (rule, notice)
+            words = frozenset(notice.encode().split())
+            assert rule.keywords & words, (rule, notice)
+            assert scanner.scan(notice)[5], notice
+
+
+def test_short_forms_and_wordings_are_found():
+    scanner = licenses.Scanner()
+    short = {"EPL-2.0": "epl", "BSL-1.0": "boost", "BUSL-1.1": "busl", "SSPL-1.0": "sspl", "CPL-1.0": "cpl", "IPL-1.0": "ipl",
+             "OSL-3.0": "osl", "AFL-3.0": "afl", "GFDL-1.3-or-later": "gfdl", "LPPL-1.3c": "latex", "MS-PL": "ms-pl",
+             "MS-RL": "ms-rl", "NCSA": "ncsa", "ODbL-1.0": "odbl", "PSF-2.0": "psf", "0BSD": "bsd", "MIT": "mit"}
+    assert {s: scanner.scan(f"SPDX-License-Identifier: {s}")[5] for s in short} == short
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files"
+    assert scanner.scan(mit)[5] == "mit"
+    assert scanner.scan(mit + ' (the "Software"), to deal with the Software without restriction')[5] == "ncsa"
+    assert scanner.scan("Redistribution and use in source and binary forms, with or without modification")[5] == "bsd"
+    assert scanner.scan("Released under GPLv3.")[5] == "gpl"
+
+
 def test_probabilities_after_every_history_sum_to_one(spark):
     words = ["the", "cat", "sat", "on", "then", "mat", "that", "hat", "a", "é"]
     model = quality.fit(spark, spark.createDataFrame([(" ".join([w] * (1 + i % 5)),) for i, w in enumerate(words)], "text string"))
