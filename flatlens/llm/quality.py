@@ -10,7 +10,8 @@ back to the documents that hold them.
 
 A document's perplexity is compared with that of trusted documents in its
 language: above nearly all of them it is noise, below nearly all of them it repeats
-itself.
+itself.  A few documents don't show how much the texts of a language differ, so the fewer
+there are, the more the spread of all trusted documents counts.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ CHARACTERS = 150_000
 ACCEPTED_RANGE = (0.001, 0.998)
 #: The range is widened by this share, since texts the model hasn't counted surprise it a little more.
 MARGIN = 0.05
+#: With so many trusted documents, a language's own range counts as much as the common spread.
+HALF_OWN = 20
 
 _EDGE = "\n"
 #: Longer words are cut, so that text without blanks has words of bounded length too.
@@ -175,7 +178,8 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key:
     ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; documents
     labelled 1 and 0 are trusted.  A NULL, empty or blank text has no perplexity and
     isn't accepted.  A language without trusted documents, NULL included, is held to the
-    range of all trusted documents; without any, every text is accepted.  Repeated
+    range of all trusted documents, and one with few to a range between that and its own;
+    without any, every text is accepted.  Repeated
     rows are scored alike.  ``with_key`` adds the row's ``tables.doc_key`` as ``key``.
     """
     good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
@@ -184,9 +188,18 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key:
     scores = workspace.stage(spark, perplexities(spark, docs, trusted))
     measured = scores.join(good.hint("merge"), "doc_id", "left_semi").where("perplexity IS NOT NULL")
     ends = F.percentile_approx("perplexity", list(ACCEPTED_RANGE), 10_000)
-    ranges = measured.groupBy("lang").agg(ends.alias("own"))
-    overall = measured.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
-    limits = F.coalesce("own", F.array(*map(F.lit, overall)))
+    low, high = measured.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
+    own, typical = F.col("own"), F.col("typical")
+    # The common range, moved to the language.  The median is that of all its documents, since the model knows a few
+    # trusted ones by heart and finds others less likely; as it may lie anywhere in the language's range, the range
+    # reaches its full width either way.
+    common = F.least(F.lit(low), typical * (low / high)), F.greatest(F.lit(high), typical * (high / low if low else 1.0))
+    medians = scores.groupBy("lang").agg(F.percentile_approx("perplexity", 0.5, 10_000).alias("typical"))
+    weight = F.col("n") / (F.col("n") + HALF_OWN)
+    ranges = measured.groupBy("lang").agg(ends.alias("own"), F.count(F.lit(1)).alias("n")).join(medians, "lang").select(
+        "lang", F.least(own.getItem(0), own.getItem(0) * weight + common[0] * (1 - weight)).alias("least"),
+        F.greatest(own.getItem(1), own.getItem(1) * weight + common[1] * (1 - weight)).alias("most"))
+    limits = F.coalesce("least", F.lit(low)), F.coalesce("most", F.lit(high))
     # One row per language, so safe to broadcast; a language may hold most documents.
     return scores.join(F.broadcast(ranges), "lang", "left").select(
         "doc_id", "lang", "perplexity",

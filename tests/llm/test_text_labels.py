@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import corpus_pipeline
@@ -99,6 +100,21 @@ def test_held_out_labels(spark, data_dir):
     assert kept[1] / share[1] > 0.99 and kept.get(0, 0) / share[0] < 0.3
 
 
+def test_one_label_does_not_narrow_a_language_to_one_text(spark):
+    rng = random.Random(6)
+
+    def text(letters):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(12)]
+        return " ".join(rng.choices(words, k=60))
+
+    # Made-up words; the second language has other letters, and one label only.
+    rows = [(i, "aa", text("abcdefgh")) for i in range(60)] + [(100 + i, "bb", text("mnopq")) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in [*range(60), 100]], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: (r.perplexity, r.accepted) for r in quality.classify(spark, docs, labels).where("lang = 'bb'").collect()}
+    assert found[100][1] and sum(ok for _, ok in found.values()) >= 18, found
+
+
 def test_no_labels_accept_every_text(spark):
     docs = spark.createDataFrame([(1, "a text", None), (2, None, "en"), (None, "b", "en")], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
