@@ -27,19 +27,11 @@ from pyspark.sql import types as T
 from flatlens.functions.cleaning import digits_to_int, parse, strict_int, zero_to_null
 from flatlens.functions.geo import build_address, distance_to_point
 from flatlens.schema import HOUSING, LISTING_COLUMNS, LISTING_SCHEMA, HousingPreset
-from flatlens.sources.records import LINE_KEY, holds_one_value, parsed_lines
+from flatlens.sources.records import LINE_KEY, parsed_lines, with_object
 
 _META = ["source_file", "line_no", "snapshot_ts"]
 
 
-_CORRUPT = "_corrupt_record"
-
-
-def _record_schema(preset: HousingPreset) -> T.StructType:
-    keys = ["id", "last_price"] + [r.label for r in preset.fields]
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())])
-
-
 def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING, dedupe: bool = True) -> DataFrame:
     """Distinct landed lines with the raw text of every mapped key (``raw_<column>``).
 
@@ -50,13 +42,10 @@ def record_fields(lines: DataFrame, preset: HousingPreset = HOUSING, dedupe: boo
     not a JSON object.  ``dedupe=False`` keeps copies, for streaming plans
     whose later steps are insensitive to them and should hold no per-line state.
     """
-    rec = F.from_json(F.col("payload"), _record_schema(preset), {"columnNameOfCorruptRecord": _CORRUPT})
-    step = lines.select(*LINE_KEY, "snapshot_ts", rec.alias("_rec"), holds_one_value(F.col("payload")).alias("_whole"))
-    cols = [
-        (F.col("_rec").isNotNull() & F.col(f"_rec.{_CORRUPT}").isNull() & F.col("_whole")).alias("json_ok"),
-        F.col("_rec.id").alias("raw_id"),
-        F.col("_rec.last_price").alias("raw_price"),
-    ]
+    keys = ["id", "last_price", *preset.mapped_labels]
+    step = with_object(lines.select(*LINE_KEY, "snapshot_ts", "payload"), "_rec", keys)
+    cols = [F.col("_rec").isNotNull().alias("json_ok"), F.col("_rec.id").alias("raw_id"),
+            F.col("_rec.last_price").alias("raw_price")]
     cols += [F.col("_rec").getField(r.label).alias(f"raw_{r.column}") for r in preset.fields]
     out = step.select(*LINE_KEY, "snapshot_ts", *cols)
     return out.dropDuplicates(LINE_KEY) if dedupe else out

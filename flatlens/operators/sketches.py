@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flatlens.operators.market import price_per_sqm
+from flatlens.sources.records import with_object
 
 
 def approx_price_per_sqm_quantiles(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -50,10 +50,7 @@ def heavy_ids(lines: DataFrame, phi: float = 0.01) -> DataFrame:
     Rows are counted per id with map-side combine, so an id repeated on every
     page is summed inside each task before anything is shuffled.
     """
-    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("_corrupt_record", T.StringType())])
-    rec = F.from_json("payload", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    ids = lines.select(rec.alias("r")).where(F.col("r").isNotNull() & F.col("r._corrupt_record").isNull())
-    ids = ids.select(F.col("r.id").alias("id")).where(F.col("id").isNotNull())
+    ids = with_object(lines.select("payload"), "record", ["id"]).select("record.id").where("id IS NOT NULL")
     counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(phi * total)).select("id", F.col("count").cast("bigint"))

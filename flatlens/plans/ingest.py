@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens import workspace
 from flatlens.operators import geocode, normalize
@@ -73,3 +74,17 @@ def land_raw_records(spark: SparkSession, folder: str, table: str | None = None,
     quarantine = quarantine or f"{base}/quarantine"
     records.land_lines(spark, read_table(spark, folder, "listing_records"), table, quarantine)
     return records.read_raw_table(spark, table)
+
+
+def import_snapshot_arrays(spark: SparkSession, files: str, table: str | None = None,
+                           quarantine: str | None = None) -> DataFrame:
+    """Land snapshots stored as one JSON array per file, and return them with each record's place in its array.
+
+    ``files`` is a folder as :func:`flatlens.sources.records.read_array_files` takes it.
+    Records go to the raw-record ``table``, bad files and elements to ``quarantine``.
+    """
+    base = workspace.job_folder(spark, "arrays")
+    table = table or f"{base}/raw_records"
+    records.land_array_files(spark, files, table, quarantine or f"{base}/quarantine")
+    return records.read_raw_table(spark, table).select(
+        "source_file", "snapshot_ts", (F.col("line_no") - 1).alias("pos"), "id", "last_price", "fingerprint", "attrs")

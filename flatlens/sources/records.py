@@ -15,11 +15,17 @@ replaying a streaming micro-batch, adds nothing.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlens.schema import RAW_RECORD_SCHEMA, RECORD_KEYS
+from flatlens import workspace
+from flatlens.schema import RAW_RECORD_SCHEMA, RECORD_KEYS, RECORD_LINE_SCHEMA
 from flatlens.sources import versioned
 
 LINE_KEY = ["source_file", "line_no"]
@@ -36,25 +42,42 @@ def last_wins(entries: Column) -> Column:
     )
 
 
-def parse_payload(payload: Column) -> Column:
-    """JSON object text → MAP<STRING,STRING>, or NULL when it is not a JSON object.
+def with_object(lines: DataFrame, name: str, fields: list[str] | None = None) -> DataFrame:
+    """Add column ``name``: the payload's JSON object, or NULL unless the payload is one object and nothing more.
+
+    The object is a map of variants, or a struct of the texts of ``fields`` if given.  JSON
+    parsing alone lets text after the object pass.  So the payload is read as the first element of
+    an array that must end with a second one, which holds a hash of the payload: no
+    payload can close the array early and still end with its own hash.
+    """
+    mark = F.xxhash64("payload").cast("string")
+    text = F.concat(F.lit('['), F.col("payload"), F.lit(',{"end":"'), mark, F.lit('"}]'))
+    if fields is None:
+        kind: T.DataType = T.MapType(T.StringType(), T.VariantType())
+    else:
+        kind = T.StructType([T.StructField(f, T.StringType()) for f in [*fields, "end"]])
+    read = lines.withColumn("_read", F.from_json(text, T.ArrayType(kind), {"allowSingleQuotes": "false"}))
+    end = F.get("_read", F.lit(1))["end"]
+    end = F.try_variant_get(end, "$", "string") if fields is None else end
+    whole = (F.size("_read") == 2) & (end == mark)
+    return read.withColumn(name, F.when(whole, F.get("_read", F.lit(0)))).drop("_read")
+
+
+def texts_of(members: Column) -> Column:
+    """A map of variants as MAP<STRING,STRING>; a key written twice takes its last value.
 
     Resolving repeated keys costs a pass over the entries, so it is done
     only for the rare object that has any.
     """
-    m = F.from_json(payload, "map<string,string>")
-    unique = F.size(F.array_distinct(F.map_keys(m))) == F.size(m)
-    return F.when(unique, m).otherwise(F.map_from_entries(last_wins(F.map_entries(m))))
-
+    texts = F.transform(F.map_entries(members), lambda e: F.struct(
+        e["key"].alias("key"), F.variant_get(e["value"], "$", "string").alias("value")))
+    unique = F.size(F.array_distinct(F.map_keys(members))) == F.size(members)
+    return F.map_from_entries(F.when(unique, texts).otherwise(last_wins(texts)))
 
-def holds_one_value(payload: Column) -> Column:
-    """Whether the text is one JSON value with nothing after it, which JSON parsing alone lets pass."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
 
-
-def holds_only_text(payload: Column) -> Column:
-    """Whether all values of a JSON object are strings."""
-    kinds = F.transform(F.map_values(F.from_json(payload, "map<string,variant>")), F.schema_of_variant)
+def only_strings(members: Column) -> Column:
+    """Whether all values of a map of variants are strings."""
+    kinds = F.transform(F.map_values(members), F.schema_of_variant)
     return F.coalesce(F.forall(kinds, lambda kind: kind == "STRING"), F.lit(False))
 
 
@@ -70,12 +93,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     for lines that go to quarantine, so the de-duplicating shuffle carries the
     parsed map rather than the text as well.
     """
-    payload = F.col("payload")
-    fields = F.when(holds_one_value(payload), parse_payload(payload))
-    step = lines.select(*LINE_KEY, "snapshot_ts", "landed_at", fields.alias("fields"), "payload",
-                        holds_only_text(payload).alias("only_text"))
+    step = with_object(lines.select(*LINE_KEY, "snapshot_ts", "landed_at", "payload"), "_members")
+    step = step.select(*LINE_KEY, "snapshot_ts", "landed_at", texts_of(F.col("_members")).alias("fields"), "payload",
+                       only_strings(F.col("_members")).alias("only_text"))
     usable = F.col("only_text") & F.try_element_at("fields", F.lit("id")).isNotNull()
-    step = step.withColumn("payload", F.when(usable, None).otherwise(payload))
+    step = step.withColumn("payload", F.when(usable, None).otherwise(F.col("payload")))
     return distinct_lines(step)
 
 
@@ -128,8 +150,6 @@ def land_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantin
     Both tables are partitioned by snapshot date (``dt``).  Lines already
     landed are skipped, so the call is safe to repeat.
     """
-    from flatlens import workspace
-
     records, quarantine = split_parsed(workspace.stage(spark, parsed_lines(lines)))
     _append_new(spark, records.withColumn("dt", F.to_date("snapshot_ts")), table_path, "dt")
     _append_new(spark, quarantine.withColumn("dt", F.to_date("snapshot_ts")), quarantine_path, "dt")
@@ -149,12 +169,14 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 def write_json_lines(records: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Write raw records as JSON Lines: one object per record, labels as keys, text unescaped.
 
+    A label named like one of the record's own keys gives way to that key.
     ``partition_cols`` become folders (``name=value``) and stay out of the objects.
     """
     keys = [c for c in RECORD_KEYS if c in records.columns]
+    labels = F.coalesce(F.col("attrs"), F.create_map().cast("map<string,string>"))
     obj = F.map_concat(
         F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.col(k) for k in keys])),
-        F.coalesce(F.col("attrs"), F.create_map().cast("map<string,string>")),
+        F.map_filter(labels, lambda label, _: ~label.isin(*keys)),
     )
     parts = list(partition_cols or [])
     out = records.select(*parts, F.to_json(obj).alias("value"))
@@ -164,11 +186,79 @@ def write_json_lines(records: DataFrame, path: str, partition_cols: list[str] |
     writer.text(path)
 
 
-def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold one JSON array of flat string objects into raw records."""
-    text = spark.read.text(path, wholetext=True)
-    objs = text.select(F.explode(F.from_json("value", "array<map<string,string>>")).alias("fields"))
-    return objs.select(
-        *[F.try_element_at("fields", F.lit(k)).alias(k) for k in RECORD_KEYS],
-        F.map_filter("fields", lambda k, v: ~k.isin(*RECORD_KEYS)).alias("attrs"),
-    )
+ARRAY_FILE_SCHEMA = "value string, source_file string, snapshot_ts timestamp_ntz"
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_constant=_refuse)  # NaN and the infinities, which Python would take
+_BETWEEN = re.compile(r"[ \t\n\r]*")
+
+
+def _element_spans(text: str) -> list[tuple[int, int]] | None:
+    """Where the elements of a JSON array start and end in ``text``, or None if it isn't one array."""
+
+    def skip(at: int) -> int:
+        return _BETWEEN.match(text, at).end()
+
+    at, spans = skip(0), []
+    if text[at:at + 1] != "[":
+        return None
+    at = skip(at + 1)
+    closed = text[at:at + 1] == "]"
+    while not closed:
+        try:
+            _, end = _DECODER.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            return None
+        spans.append((at, end))
+        at = skip(end)
+        closed = text[at:at + 1] == "]"
+        if not closed and text[at:at + 1] != ",":
+            return None
+        at = at if closed else skip(at + 1)
+    return spans if skip(at + 1) == len(text) else None
+
+
+def _cut_arrays(batches: Iterator[pa.RecordBatch], elements: int = 1000) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text = batch.column("value")[i].as_py() or ""
+            spans = _element_spans(text)
+            # A file that is no array is one line, number 0, without text.
+            lines = [(n + 1, span) for n, span in enumerate(spans)] if spans is not None else [(0, None)]
+            for start in range(0, len(lines), elements):
+                some = lines[start:start + elements]
+                file = [pa.repeat(batch.column(c)[i], len(some)) for c in ("source_file", "snapshot_ts", "landed_at")]
+                yield pa.RecordBatch.from_arrays(
+                    [file[0], pa.array([n for n, _ in some], pa.int32()), *file[1:],
+                     pa.array([span and text[slice(*span)] for _, span in some], pa.string())],
+                    RECORD_LINE_SCHEMA.names)
+
+
+def read_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot files of one JSON array each, as record lines: an element's exact text is a line's payload.
+
+    Files lie in folders ``source_file=<name>/snapshot_ts=<time>`` under ``path``.  Lines
+    count from 1.  A file that is no JSON array gives a single line with number 0 and no
+    payload; one without a single byte is passed over.  A task reads whole files, each of
+    which must fit in its memory and in 2 GB.
+    """
+    files = spark.read.schema(ARRAY_FILE_SCHEMA).text(path, wholetext=True)
+    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at")
+    return files.select("value", "source_file", "snapshot_ts", landed).mapInArrow(_cut_arrays, RECORD_LINE_SCHEMA)
+
+
+def land_array_files(spark: SparkSession, path: str, table_path: str, quarantine_path: str) -> None:
+    """Append the elements of JSON array files to the raw-record table, as :func:`land_lines` does with lines.
+
+    An element's place in its array, from 1, is its line number.  Elements that are no
+    object of strings with an id go to quarantine, and so do whole files that are
+    no JSON array (reason ``no_array``).
+    """
+    lines = workspace.stage(spark, read_array_files(spark, path))
+    land_lines(spark, lines.where("line_no > 0"), table_path, quarantine_path)
+    bad = lines.where("line_no = 0").withColumns({"reason": F.lit("no_array"), "dt": F.to_date("snapshot_ts")})
+    _append_new(spark, bad, quarantine_path, "dt")

@@ -4,15 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-PROJECT_TABLES = (
-    "crawl_seeds",
-    "crawled_pages",
-    "listing_records",
-    "geocode_responses",
-    "flat_listings",
-)
-
-
 def table_path(folder: str, name: str) -> str:
     """Where table ``name`` of a folder of tables is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,13 +12,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def register_views(spark: SparkSession, folder: str, names=PROJECT_TABLES) -> dict[str, DataFrame]:
-    """Register the named tables as temporary views and return them."""
-    frames = {}
-    for name in names:
-        df = read_table(spark, folder, name)
-        df.createOrReplaceTempView(name)
-        frames[name] = df
-    return frames

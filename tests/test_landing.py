@@ -7,6 +7,8 @@ from datetime import datetime
 import duckdb
 import pytest
 
+from flatlens.operators import normalize, sketches
+from flatlens.plans import ingest
 from flatlens.sources import records
 
 LINE_SCHEMA = "source_file STRING, line_no INT, snapshot_ts TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, payload STRING"
@@ -71,8 +73,48 @@ def test_batches_without_bad_or_without_good_lines_land_one_after_another(spark,
 def test_only_single_objects_of_strings_land(spark, tmp_path):
     # Made-up record lines: numbers, nested values, nulls, and text after the object.
     bad = {'{"id": 7}': "not_text", '{"id": "9", "a": {"b": "1"}}': "not_text", '{"id": "9", "a": null}': "not_text",
-           '{"id": "9"} junk': "bad_json", '{"id": "9"}{"id": "8"}': "bad_json"}
+           '{"id": "9"} junk': "bad_json", '{"id": "9"}{"id": "8"}': "bad_json", '{"id":"1"}]': "bad_json",
+           '{"id":"2"}] junk': "bad_json", '{"id":"5"}],[1': "bad_json", '{"id":"6"},{"end":"1"}],[': "bad_json",
+           "{'id': '7'}": "bad_json", "null": "bad_json", "": "bad_json"}
     rows = [("a.jsonl", i, SNAP, LANDED, p) for i, p in enumerate([*bad, '{"id": "5"}'])]
     raw, quarantined = _land(spark, spark.createDataFrame(rows, LINE_SCHEMA), str(tmp_path))
     assert [r["id"] for r in raw.collect()] == ["5"]
     assert {r["payload"]: r["reason"] for r in quarantined.collect()} == bad
+
+
+def test_cleaning_rejects_what_landing_quarantines(spark):
+    # Made-up record lines with text after the object, as the last line of an array file has it.
+    lines = ['{"id":"1"}]', '{"id":"2"}] junk', '{"id":"5"}],[1']
+    df = spark.createDataFrame([("a.jsonl", i, SNAP, LANDED, p) for i, p in enumerate(lines)], LINE_SCHEMA)
+    places = spark.createDataFrame([], "address string, lat double, lon double")
+    verdicts = normalize.validate_raw_records(df, places).collect()
+    assert [(r["id"], r["status"], r["reasons"]) for r in verdicts] == [(None, "rejected", ["bad_json"])] * 3
+    assert sketches.heavy_ids(df).collect() == []
+
+
+def _write_array_files(folder, files):
+    for name, text in files.items():
+        place = folder / f"source_file={name}" / "snapshot_ts=2024-03-01 06%3A00%3A00"
+        place.mkdir(parents=True)
+        (place / "snapshot.json").write_text(text, encoding="utf-8")
+
+
+def test_array_files_land_element_by_element(spark, tmp_path):
+    # Made-up snapshot files: a good one with odd elements between good ones, an empty array, and no arrays.
+    good = ['{"id": "1",\n "Ремонт": "a, ] \\" }, {"}', '7', '{"id": "2", "last_price": "None", "x": "\\u0041 "}',
+            '{"id": 3}', '{"a": "b"}', '"{\\"id\\": \\"4\\"}"', '[{"id": "5"}]', '{"id": "1", "id": "6"}', '{"id": "2"}']
+    files = {"good": " [" + " ,\n".join(good) + "]\n", "empty": "[ ]", "object": '{"id": "8"}', "cut": '[{"id": "9"}, {"id"',
+             "lines": '{"id": "8"}\n{"id": "9"}', "more": '[{"id": "8"}] [', "comma": '[{"id": "8"},]', "blank": " ",
+             "constant": '[{"id": "8"}, NaN]', "deep": "[" * 100_000}
+    _write_array_files(tmp_path / "files", files)
+    for _ in range(2):  # landing again adds nothing
+        got = ingest.import_snapshot_arrays(spark, str(tmp_path / "files"), str(tmp_path / "raw"), str(tmp_path / "bad"))
+    rows = sorted((r["source_file"], r["pos"], r["id"], r["last_price"], dict(r["attrs"])) for r in got.collect())
+    assert rows == [("good", 0, "1", None, {"Ремонт": 'a, ] " }, {'}), ("good", 2, "2", "None", {"x": "A "}),
+                    ("good", 7, "6", None, {}), ("good", 8, "2", None, {})]
+    assert {r["snapshot_ts"] for r in got.collect()} == {SNAP}
+    bad = sorted((r["source_file"], r["line_no"], r["payload"], r["reason"])
+                 for r in records.read_quarantine(spark, str(tmp_path / "bad")).collect())
+    places = {1: "bad_json", 3: "not_text", 4: "no_id", 5: "bad_json", 6: "bad_json"}
+    assert bad == sorted([("good", i + 1, good[i], reason) for i, reason in places.items()] + [
+        (name, 0, None, "no_array") for name in files if name not in ("good", "empty")])

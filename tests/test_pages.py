@@ -10,6 +10,7 @@ pager cycle and a seed without a page.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -289,3 +290,20 @@ def test_promoted_listing_detection(spark, crawl):
     got = {r["id"]: (r["pages"], round(r["share_of_pages"], 6))
            for r in pages.promoted_listing_detection(spark, crawl, share=0.3).collect()}
     assert got == {i: (1, round(1 / 3, 6)) for i in ("101", "103", "106", "107")}
+
+
+def test_labels_named_like_record_keys_give_way_to_them(spark, tmp_path):
+    # A made-up page whose labels clash with the record's own keys.
+    labels = "".join(item(label, "x") for label in ("id", "last_price", "fingerprint", "Этаж"))
+    html = (f'<span class="{PRICE}">5 000</span><ul class="w-full -my-1">{labels}</ul>'
+            f'<ul class="w-full mb-0.5 -my-1">{item("id", "y")}</ul>')
+    seed = index("clash")
+    listing = teaser(detail(7)) + pager("1", [])
+    fetched = datetime(2024, 1, 1)
+    spark.createDataFrame([(1, seed, "s", True, fetched)], SEED_SCHEMA).write.parquet(f"{tmp_path}/crawl_seeds.parquet")
+    spark.createDataFrame([(1, seed, fetched, 200, listing), (2, detail(7), fetched, 200, html)],
+                          PAGE_SCHEMA).write.parquet(f"{tmp_path}/crawled_pages.parquet")
+    got = pages.extract_listings_from_pages(spark, str(tmp_path), f"{tmp_path}/crawl").collect()
+    assert [(r.id, r.last_price, r.attrs["id"]) for r in got] == [("7", "5 000", "y")]
+    lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/crawl/jsonl").collect()]
+    assert lines == [{"id": "7", "last_price": "5 000", "fingerprint": "7-5 000", "Этаж": "x"}]
