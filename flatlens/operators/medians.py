@@ -54,3 +54,21 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, name: str = "
     if mean:
         columns.append((F.first("_total") / F.first("_n")).alias(mean))
     return ranked.groupBy(*groups).agg(*columns)
+
+
+def ranked_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``rank``, each row's number within its group from 1, in ascending ``order``.
+
+    Rows are dealt into ranges by group and order, so a large group is sorted by many
+    tasks; the counts of the ranges, a few rows for each group, give where each one starts.
+    No group column may be NULL, and ``order`` must tell the rows of a group apart.
+    """
+    groups = list(groups)
+    keys = [*groups, *order]
+    placed = workspace.stage(df.sparkSession, df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
+        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    starts = placed.groupBy(*groups, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_in"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.withColumn("_before", F.coalesce(F.sum("_in").over(earlier), F.lit(0))).drop("_in")
+    return placed.join(starts, [*groups, "_range"]).withColumn(
+        "rank", F.col("_before") + F.col("_place") - F.col("_first") + 1).drop("_range", "_place", "_first", "_before")

@@ -102,6 +102,11 @@ def impute_missing_district(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.impute_missing_district(spark, _listings(spark, folder))
 
 
+def value_by_comparables(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """What each stored flat is worth, judging by the asking prices of the nearest flats with as many rooms."""
+    return nearest.value_by_comparables(spark, _listings(spark, folder), k)
+
+
 def building_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, price level and position per building."""
     return market.building_summary(_listings(spark, folder))

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import math
 import random
+import statistics
 
 from pyspark.sql import types as T
 
 from flatlens.operators import components, nearest
+from tests.oracle import assert_same_rows
 
 LISTING_PART = T.StructType(
     [
@@ -116,3 +118,60 @@ def test_impute_missing_district_matches_brute_force(spark):
     for k in want:
         assert got[k][0] == want[k][0], k
         assert math.isclose(got[k][1], want[k][1], rel_tol=1e-9, abs_tol=1e-9)
+
+
+FLAT = T.StructType([LISTING_PART[c] for c in ("id", "number_of_rooms", "total_area", "lat", "lon")]
+                    + [T.StructField("last_price", T.IntegerType())])
+
+
+def _valued(rows, k):
+    flats = [r for r in set(rows) if None not in r[:5] and r[2] > 0]
+    found = []
+    for f in flats:
+        near = sorted((round(_haversine(f[3], f[4], r[3], r[4]), 3), r[5] / r[2]) for r in flats
+                      if r[1] == f[1] and r[0] != f[0] and r[5] is not None)
+        values = [v for km, v in near if km <= near[min(k, len(near)) - 1][0]]
+        found.append((f[0], f[5], f[2], len(values), statistics.median(values) * f[2] if values else None))
+    return found
+
+
+def test_values_by_comparables_match_brute_force(spark):
+    rng = random.Random(4)
+
+    def flat(i, rooms, lat, lon):
+        return (i, rooms, rng.choice([30.0, 40.0, 50.5]), lat, lon, rng.choice([None, *range(40_000, 90_000, 1_000)]))
+
+    # Made-up flats: a crowded building, places a metre apart, a scattered city, and a few on other continents.
+    rows = [flat(i, 1 + i % 2, 53.9, 27.5) for i in range(150)]
+    rows += [flat(200 + i, 1, 53.91, 27.5 + i * 1e-5) for i in range(40)]
+    rows += [flat(300 + i, 1 + i % 2, 53.9 + rng.gauss(0, 0.05), 27.56 + rng.gauss(0, 0.08)) for i in range(150)]
+    rows += [flat(500 + i, 1, rng.uniform(-89, 89), rng.uniform(-180, 180)) for i in range(6)]
+    rows += [flat(600 + i, 3, 53.9, 27.5 + i) for i in range(4)] + [flat(700, 4, 1.0, 2.0)]
+    # One id with many different rows, repeated rows, and rows that take no part.
+    rows += [flat(7, 1, 53.9, 27.5 + i % 2 * 0.001) for i in range(30)] + rows[:5]
+    rows += [(800, None, 30.0, 53.9, 27.5, 1), (801, 1, 0.0, 53.9, 27.5, 1), (None, 1, 30.0, 53.9, 27.5, 1), (802, 1, 30.0, None, 27.5, 1)]
+    for k in (1, 10):
+        got = nearest.value_by_comparables(spark, spark.createDataFrame(rows, FLAT), k)
+        assert_same_rows(got.collect(), _valued(rows, k), f"k = {k}")
+
+
+def test_far_targets_meet_few_places(spark):
+    # Made-up places: a dense town of 3,000, seen from close by and from the other side of the earth.
+    rng = random.Random(6)
+    town = [(0, 53.9 + rng.gauss(0, 0.01), 27.5 + rng.gauss(0, 0.01), 1) for _ in range(3000)]
+    away = [(0, 53.95, 27.6, 5), (0, -53.0, -150.0, 5), (0, 27.5, 53.9, 5), (0, 90.0, 0.0, 5)]
+    near = nearest.nearest_places(spark, spark.createDataFrame(away, "kind int, lat double, lon double, needed int"),
+                                  spark.createDataFrame(town, "kind int, lat double, lon double, weight int")).collect()
+    for _, lat, lon, needed in away:
+        met = sorted(r.distance_km for r in near if r.lat == lat)
+        assert needed <= len(met) < 300
+        best = sorted(_haversine(lat, lon, p[1], p[2]) for p in town)[:needed]
+        assert all(math.isclose(a, b, abs_tol=1e-6) for a, b in zip(met, best))
+
+
+def test_nothing_to_compare_with(spark):
+    empty = spark.createDataFrame([], FLAT)
+    assert nearest.value_by_comparables(spark, empty).collect() == []
+    alone = spark.createDataFrame([(1, 2, 50.0, 53.9, 27.5, 70_000)], FLAT)
+    assert [tuple(r) for r in nearest.value_by_comparables(spark, alone).collect()] == [(1, 70_000, 50.0, 0, None)]
+    assert nearest.impute_missing_district(spark, spark.createDataFrame([], LISTING_PART)).collect() == []
