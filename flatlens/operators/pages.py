@@ -1,9 +1,9 @@
 """Extraction from stored crawl pages: links, pagers, chains, prices and records.
 
-The page store keeps every fetch.  Jobs first reduce it to the latest
-successful fetch per url (a map-side-combined aggregate), then read each
-page exactly once in a ``mapInPandas`` stage that emits the selected parts
-as arrays of structs.  Everything after that stage — filtering links,
+The page store keeps every fetch.  Jobs first pick the latest successful
+fetch per url from the narrow columns, then take the HTML of those alone, and
+read each page exactly once in a ``mapInPandas`` stage that emits the selected
+parts as arrays of structs.  Everything after that stage — filtering links,
 numbering them, following pagers, assembling records — is native Spark
 expressions and joins.
 
@@ -15,14 +15,17 @@ in the pager links ends the walk instead of looping.
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatlens import workspace
 from flatlens.functions.cleaning import WS, strict_int
 from flatlens.operators import html_dom
+from flatlens.operators.membership import likely_among
 from flatlens.schema import HOUSING, HousingPreset
 
 try:
@@ -74,19 +77,34 @@ PAGE_PARTS_SCHEMA = T.StructType(
 PRICE_RUN = rf"[0-9]+(?:{WS}+[0-9]+)*"
 
 
-def latest_page_fetches(fetches: DataFrame) -> DataFrame:
+def latest_page_fetches(fetches: DataFrame, bytes_per_part: int | None = None) -> DataFrame:
     """One row per url with a successful fetch: its latest one (fetched_at, then page_id).
 
-    ``fetches`` counts every fetch row of the url, whatever its status.
+    ``fetches`` reads stored files and counts every fetch row of the url, whatever its
+    status.  Outdated HTML is dropped where it is read.  With ``bytes_per_part``, the
+    rows are dealt out by url into parts of about so many stored bytes.
     """
-    ok = F.col("http_status") == 200
-    agg = fetches.groupBy("url").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.max(F.when(ok, F.struct("fetched_at", "page_id", "html"))).alias("_latest"),
-    )
-    return agg.where(F.col("_latest").isNotNull()).select(
-        "url", "_latest.page_id", "_latest.fetched_at", "_latest.html", F.col("fetches").cast("bigint")
-    )
+    spark = fetches.sparkSession
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    latest = F.max(F.when(F.col("http_status") == 200, F.struct("fetched_at", "page_id", row.alias("row"))))
+    current = workspace.stage(
+        spark, fetches.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"), latest.alias("latest")).where(
+            "latest IS NOT NULL").select("url", "latest.*", F.col("fetches").cast("bigint")))
+    pages = fetches.where("http_status = 200").select("url", "html", row.alias("html_row"))
+    pages = likely_among(pages, F.col("html_row"), current, F.col("row"))
+    if bytes_per_part:
+        pages = pages.repartition(_parts_by_size(fetches, current, bytes_per_part), "url")
+    return pages.join(current, "url").where(F.col("html_row") == F.col("row")).select(
+        "url", "page_id", "fetched_at", "html", "fetches")
+
+
+def _parts_by_size(fetches: DataFrame, current: DataFrame, bytes_per_part: int, least_pages: int = 100) -> int:
+    """How many parts to make of the current pages; small ones too, as long as cores are idle."""
+    files = fetches.select("_metadata.file_path", "_metadata.file_size").distinct()
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    pages, rows = current.agg(F.count(F.lit(1)), F.sum("fetches")).first()
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(size * pages / max(rows or 0, 1) / bytes_per_part), min(cores, pages // least_pages))
 
 
 def read_pages(pages: DataFrame, preset: HousingPreset = HOUSING) -> DataFrame:
@@ -192,8 +210,6 @@ def walk_chains(spark: SparkSession, seeds: DataFrame, edges: DataFrame, pages:
     checkpoint directory, which cuts the lineage and lets a lost executor's
     work be recovered from there.
     """
-    from flatlens import workspace
-
     workspace.checkpoint_root(spark)
     have = pages.select("url").distinct()
     step = edges.where(F.col("next_url").isNotNull())
