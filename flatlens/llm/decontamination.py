@@ -49,12 +49,15 @@ def _fingerprints(rows: DataFrame, short: list[int]) -> DataFrame:
 def _windows(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """Adds every window of the given sizes: its place, its size, and two independent hashes of its words."""
     def of_size(n: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda i: F.struct(
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))),
+                          lambda i: i <= F.size("words") - n + 1)
+        return F.transform(starts, lambda i: F.struct(
             i.alias("at"), F.lit(n).alias("size"), F.xxhash64(F.slice("words", i, n)).alias("h1"),
             F.hash(F.slice("words", i, n)).alias("h2")))
 
-    both = F.array(*map(of_size, sizes))
-    return rows.withColumn("w", F.explode(F.flatten(both))).where(F.size("words") >= F.col("w.size")).select(
+    # The words themselves must not be needed after the explode: each window would carry them all.
+    window = F.explode(F.flatten(F.array(*map(of_size, sizes)))).alias("w")
+    return rows.select(*[c for c in rows.columns if c != "words"], window).select(
         *[c for c in rows.columns if c != "words"], "w.*")
 
 

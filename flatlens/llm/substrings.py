@@ -4,13 +4,15 @@ Every run of several consecutive sentences with at least 25 words is hashed: the
 shortest such run from each sentence on, and the shortest up to each sentence.  A
 run seen more than once stays where it comes first, by doc_id and place; the
 sentences it covers elsewhere are removed.  Shorter repeats, such as a common
-closing line, stay.  Sentences over 25 words count as several, so that a passage
-in one long sentence is found as well.
+closing line, stay.  Longer sentences are cut up where the words say so, not by their
+number from the start.  A passage is then cut alike wherever it stands, also in the middle of a
+sentence or in text without any sentence ends; up to a few words at its ends may stay.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,19 +28,34 @@ RUN_WORDS = 25
 RUN_SENTENCES = 2
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-_STRETCH = re.compile(r"\s*(?:\S+\s+){%d}" % RUN_WORDS)
+_WORD = re.compile(r"\s*\S+\s*")
+LONG_SENTENCE = 12  # words
+NEAR = 3
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 
 
+def _cut(words: list[str]) -> Iterator[str]:
+    """A long sentence cut after each word whose hash is the least among the three words on either side."""
+    hashes = [zlib.crc32(w.strip().encode().lower()) for w in words]
+    start = 0
+    for i in range(NEAR, len(words) - NEAR):
+        # Equal words in a row are cut as well, every few words.
+        if hashes[i] == min(hashes[i - NEAR:i + NEAR + 1]) and i - start >= NEAR:
+            yield "".join(words[start:i + 1])
+            start = i + 1
+    yield "".join(words[start:])
+
+
 def sentences(text: str) -> list[str]:
-    """The text cut after sentence ends and line feeds, and long sentences every 25 words; joined, they are the text."""
+    """The text cut after sentence ends and line feeds, and long sentences by their words; joined, they are the text."""
     found = []
     for sentence in _SENTENCE.findall(text):
-        while (stretch := _STRETCH.match(sentence)) and stretch.end() < len(sentence):
-            found.append(stretch.group())
-            sentence = sentence[stretch.end():]
-        found.append(sentence)
+        words = _WORD.findall(sentence) if len(sentence) > 2 * LONG_SENTENCE else ()
+        if len(words) > LONG_SENTENCE:
+            found.extend(_cut(words))
+        else:
+            found.append(sentence)
     return found
 
 

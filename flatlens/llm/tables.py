@@ -29,10 +29,11 @@ def doc_key():
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_key`` is not among the keys (column ``key``) of ``rejected``."""
-    keys = rejected.select(F.col("key").alias("rejected_key")).distinct()
-    # Merged, not broadcast: what is rejected grows with the corpus.
-    return docs.join(keys.hint("merge"), doc_key() == keys["rejected_key"], "left_anti")
+    """The rows of ``docs`` whose ``doc_key`` is not among the keys (column ``key``) of ``rejected``; repeats count once."""
+    keys = rejected.select(F.col("key").alias("_key")).distinct()
+    # Merged, not broadcast: what is rejected grows with the corpus.  The join leaves repeats side by side.
+    kept = docs.withColumn("_key", doc_key()).join(keys.hint("merge"), "_key", "left_anti")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 
@@ -92,6 +93,36 @@ def test_repeated_passages_stay_only_where_they_come_first(spark):
     assert found[7].text == "Licence A."
 
 
+def test_passages_are_found_wherever_they_stand(spark):
+    # Made-up texts without sentence ends, or with few: each passage of 51 to 90 words stands in two of them.
+    rng = random.Random(5)
+    for stops in (0, 0.08):
+        def some(least, most):
+            return " ".join(f"w{rng.randrange(5000)}" + "." * (rng.random() < stops) for _ in range(rng.randint(least, most)))
+
+        passages = [some(51, 90) for _ in range(150)]
+        texts = [f"{some(5, 60)} {p} {some(5, 60)}" for p in passages * 2]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r for r in substrings.remove_repeated_passages(spark, docs).collect()}
+        assert all(found[i].text == texts[i] for i in range(150))
+        cut = [len(texts[150 + i].split()) - len(found[150 + i].text.split()) for i in range(150)]
+        lengths = [len(p.split()) for p in passages]
+        assert sum(c > 0 for c in cut) >= 0.95 * 150 and all(c <= n for c, n in zip(cut, lengths))
+        assert sum(cut) > 0.7 * sum(lengths)
+    assert "".join(substrings.sentences("a " * 100_000)) == "a " * 100_000
+
+
+def test_benchmark_text_is_found_in_a_very_long_document(spark):
+    # A made-up text of a million words; in proportion to its length, this takes seconds.
+    item = " ".join(f"b{i}" for i in range(40))
+    text = " ".join(f"w{i % 9973}" for i in range(1_000_000))
+    docs = spark.createDataFrame([(1, f"{text} {item} {text[:1000]}"), (2, "short")], "doc_id long, text string")
+    start = time.monotonic()
+    rows = decontamination.contamination(spark, docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_hit, r.contaminated) for r in rows) == [(1, 40, True), (2, 0, False)]
+    assert time.monotonic() - start < 120
+
+
 def test_benchmark_windows_match_brute_force(spark):
     texts = _texts(2)
     items = [(1, texts[20]), (2, "w3 w4"), (2, "w3 w4"), (3, None), (4, "..."), (None, texts[30]), (10, texts[25][:300])]
