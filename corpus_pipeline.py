@@ -25,8 +25,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one has."""
-    cut = substrings.remove_repeated_passages(spark, docs, with_row=True)
+    """All documents, without passages that an earlier one has; those of which nothing is left go."""
+    cut = substrings.remove_repeated_passages(spark, docs, with_row=True).where(
+        F.col("text").rlike(r"\S") | (F.col("n_removed") == 0))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cut.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
