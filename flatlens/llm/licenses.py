@@ -91,6 +91,9 @@ LICENSES = [
     ("cc", "creative", "creative commons(?: [a-z]+){0,4}?", r"cc(?: [a-z]+){1,3} \d \d"),
 ]
 
+#: First keywords of the names that mean a licence even without that word; "python" or "general public" don't.
+ABBREVIATIONS = frozenset("mit isc gpl lgpl agpl bsd mpl cddl eupl ofl unlicense wtfpl cecill cc0 cc creative".split())
+
 #: (label, keyword, wording) of licences whose text doesn't name them.
 WORDINGS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -109,6 +112,7 @@ WORDINGS = [
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("apache", "basis", "unless required by applicable law or agreed to in writing software distributed under the license is"
                         " distributed on an as is basis"),
+    ("apache", "apache", "under (?:the )?apache 2 0"),
     ("zlib", "liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("wtfpl", "fuck", "you just do what the fuck you want to"),
@@ -123,11 +127,11 @@ WORDING_PRIORITY = 4
 _VERSION = r"(?: (?:version |v)?\d+(?: \d+)*)?"
 _GIVEN = "(?:licensed|released|distributed|published|available|provided|offered|covered|shared|used)"
 
-#: (priority, phrasing): {name} is a licence's name, {spdx} its short form.
+#: (priority, phrasing): {name} is a licence's name, {spdx} its short form, {word} "licence" where the name needs it.
 PHRASINGS = [
     (5, "spdx licen[sc]e identifier {spdx}"),
     (5, r"(?:opensource|spdx|gnu|apache|creativecommons) org licenses(?: [a-z]+)? {spdx}"),
-    (4, _GIVEN + " under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}(?: licen[sc]e)?" + _VERSION),
+    (4, _GIVEN + " under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}{word}" + _VERSION),
     (3, "{name} licen[sc]e" + _VERSION),
     (2, "licen[sc]e (?:is )?(?:the )?{name}" + _VERSION),
 ]
@@ -157,7 +161,8 @@ def signature_rules() -> list[Rule]:
         for label, keywords, name, spdx in LICENSES:
             # A short form starts with a word, or with a choice of words.
             gate = re.findall(r"(?:^|\|)(?:\(\?:)?([a-z0-9]+)", spdx) if "{spdx}" in phrasing else keywords.split()
-            rules.append(_rule(label, gate, priority, phrasing.format(name=f"(?:{name})", spdx=f"(?:{spdx})")))
+            word = "(?: licen[sc]e)?" if keywords.split()[0] in ABBREVIATIONS else " licen[sc]e"
+            rules.append(_rule(label, gate, priority, phrasing.format(name=f"(?:{name})", spdx=f"(?:{spdx})", word=word)))
     return rules
 
 

@@ -173,3 +173,15 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     packed = corpus_pipeline.run(spark, f"{data_dir}/odd")
     kept = packed.select("doc_id").distinct().count()
     assert 0 < kept < spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
+
+
+def test_licence_names_used_as_plain_words_give_no_label(spark):
+    # Made-up sentences that use licence names for other things, and a few real notices.
+    plain = ["Can be used under Python 3.8 or later.", "Available under Vim and Emacs.", "Released under general public pressure.",
+             "Published under the Eclipse public relations team.", "Offered under Ruby 3 and Perl 5.", "Used under JSON 2.",
+             "It is covered under the artistic direction of the house.", "Provided under elastic conditions."]
+    notices = {"Released under the Apache 2.0 terms.": "apache", "Licensed under the Python licence.": "psf",
+               "Used under GPLv3.": "gpl", "Available under the MIT.": "mit"}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*plain, *notices])], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(found))] == [""] * len(plain) + list(notices.values())
