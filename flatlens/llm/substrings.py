@@ -28,32 +28,33 @@ RUN_WORDS = 25
 RUN_SENTENCES = 2
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-_WORD = re.compile(r"\s*\S+\s*")
+_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+[ \t-\r]*")
 LONG_SENTENCE = 12  # words
 NEAR = 3
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
 
 
-def _cut(words: list[str]) -> Iterator[str]:
-    """A long sentence cut after each word whose hash is the least among the three words on either side."""
-    hashes = [zlib.crc32(w.strip().encode().lower()) for w in words]
-    start = 0
-    for i in range(NEAR, len(words) - NEAR):
+def _cut(sentence: str) -> Iterator[str]:
+    """The sentence, if it is long, cut after each word whose hash is the least among the three words on either side."""
+    hashes = list(map(zlib.crc32, sentence.encode().lower().split()))
+    words, start = None, 0
+    for i in range(NEAR, len(hashes) - NEAR if len(hashes) > LONG_SENTENCE else 0):
+        h = hashes[i]
         # Equal words in a row are cut as well, every few words.
-        if hashes[i] == min(hashes[i - NEAR:i + NEAR + 1]) and i - start >= NEAR:
+        if hashes[i - 1] >= h <= hashes[i + 1] and h == min(hashes[i - NEAR:i + NEAR + 1]) and i - start >= NEAR:
+            words = words or _WORD.findall(sentence)
             yield "".join(words[start:i + 1])
             start = i + 1
-    yield "".join(words[start:])
+    yield "".join(words[start:]) if words else sentence
 
 
 def sentences(text: str) -> list[str]:
     """The text cut after sentence ends and line feeds, and long sentences by their words; joined, they are the text."""
     found = []
     for sentence in _SENTENCE.findall(text):
-        words = _WORD.findall(sentence) if len(sentence) > 2 * LONG_SENTENCE else ()
-        if len(words) > LONG_SENTENCE:
-            found.extend(_cut(words))
+        if len(sentence) > 2 * LONG_SENTENCE:
+            found.extend(_cut(sentence))
         else:
             found.append(sentence)
     return found
@@ -76,14 +77,13 @@ def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     each = np.arange(n)
     last = np.maximum(np.searchsorted(so_far, so_far[:-1] + RUN_WORDS) - 1, each + RUN_SENTENCES - 1)
     first = np.minimum(np.searchsorted(so_far, so_far[1:] - RUN_WORDS, "right") - 1, each - RUN_SENTENCES + 1)
-    pairs = np.unique(np.concatenate([
-        np.stack([each, last], 1)[last < n],
-        np.stack([first, each], 1)[(first >= 0) & (so_far[1:] >= RUN_WORDS)]]), axis=0)
+    forward, backward = last < n, (first >= 0) & (so_far[1:] >= RUN_WORDS)
+    starts, ends = np.divmod(np.unique(np.concatenate([(each * n + last)[forward], (first * n + each)[backward]])), n)
     # Differences of a polynomial's partial sums, moved to power 0, hash each run by its sentences alone.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, n)[:n], dtype=np.uint64)])
-    moved = (sums[pairs[:, 1] + 1] - sums[pairs[:, 0]]) * _powers(_UNBASE, n)[pairs[:, 0]]
+    moved = (sums[ends + 1] - sums[starts]) * _powers(_UNBASE, n)[starts]
     moved ^= moved >> np.uint64(32)
-    return pairs[:, 0], pairs[:, 1], moved.view(np.int64)
+    return starts, ends, moved.view(np.int64)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
