@@ -142,7 +142,7 @@ def verdicts(judged: DataFrame) -> DataFrame:
 
 def normalize_with_rejects(lines: DataFrame, locations: DataFrame,
                            preset: HousingPreset = HOUSING) -> tuple[DataFrame, DataFrame]:
-    """(listing rows with line metadata, rejected lines with reasons and text).
+    """(listing rows with line metadata, rejected lines with their place, id text and reasons).
 
     Unpriced records are dropped silently and appear in neither output.
     """
