@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flatlens.functions.cleaning import digits_to_int, parse, strict_int, zero_to_null
 from flatlens.functions.geo import build_address, distance_to_point

@@ -149,7 +149,8 @@ def test_values_by_comparables_match_brute_force(spark):
     rows += [flat(600 + i, 3, 53.9, 27.5 + i) for i in range(4)] + [flat(700, 4, 1.0, 2.0)]
     # One id with many different rows, repeated rows, and rows that take no part.
     rows += [flat(7, 1, 53.9, 27.5 + i % 2 * 0.001) for i in range(30)] + rows[:5]
-    rows += [(800, None, 30.0, 53.9, 27.5, 1), (801, 1, 0.0, 53.9, 27.5, 1), (None, 1, 30.0, 53.9, 27.5, 1), (802, 1, 30.0, None, 27.5, 1)]
+    rows += [(800, None, 30.0, 53.9, 27.5, 1), (801, 1, 0.0, 53.9, 27.5, 1), (None, 1, 30.0, 53.9, 27.5, 1),
+             (802, 1, 30.0, None, 27.5, 1)]
     for k in (1, 10):
         got = nearest.value_by_comparables(spark, spark.createDataFrame(rows, FLAT), k)
         assert_same_rows(got.collect(), _valued(rows, k), f"k = {k}")
