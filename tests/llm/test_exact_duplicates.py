@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlens.llm import exact_duplicates as D
+from flatlens.llm import tables
 from tests.oracle import assert_same_rows, duck_rows
 
 LOWER = str.maketrans(D.UPPER, D.LOWER)
@@ -51,3 +52,13 @@ def test_stored_documents_match_reference_sql(spark, data_dir, subset):
     folder = f"{data_dir}/{subset}"
     got = D.exact_duplicate_documents(spark, folder)
     assert_same_rows(got.collect(), duck_rows(D.EXACT_DUPLICATES_SQL, folder, ("documents",)))
+
+
+def test_removed_documents_go_by_id_and_text_and_repeats_count_once(spark):
+    # Made-up documents: repeated rows, ids with two texts, and rows without an id.
+    rows = [(1, "a", 5), (1, "a", 5), (1, "b", 5), (2, "c", 6), (None, "d", 7), (None, "d", 7), (None, None, 8), (3, "e", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    rejected = docs.where("text = 'b' OR doc_id = 3").select(tables.doc_key().alias("key"))
+    kept = tables.without(docs, rejected)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.collect(), [(1, "a", 5), (2, "c", 6), (None, "d", 7), (None, None, 8)])
