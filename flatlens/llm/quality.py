@@ -1,77 +1,91 @@
-"""Rejects texts that a language model of trusted text finds unlikely for their language.
+"""Rejects texts that a language model of trusted text finds unlikely for their language, and toxic ones.
 
-The model is an interpolated modified Kneser-Ney model of the characters of a word, four
-at a time.  Its counts cover all trusted documents and stay distributed tables.
+The model is an interpolated modified Kneser-Ney model of pairs of words.  Its counts
+cover all trusted documents and stay distributed tables, and every text is scored by
+joining its words and pairs with them.  As in a back-off table, each word and each pair has
+one weight, and the weights add up to the likelihood of the text, so a single join does.
+A pair that trusted text holds only once tells nothing of other texts, and counts as unseen.
 
-A fixed number of the commonest n-grams travels with the tasks that score texts, so
-neither texts nor common n-grams are shuffled for it.  All other n-grams of a document are
-joined with the counts, each once however often it occurs, and their surprise goes
-back to the documents that hold them.
+A bitmap of fixed size (16 MB) shows tasks which words and pairs the tables may hold.  It spares
+the shuffle of most that they don't; the join decides, however full the bitmap is.
 
 A document's perplexity is compared with that of trusted documents in its
 language: above nearly all of them it is noise, below nearly all of them it repeats
 itself.  A few documents don't show how much the texts of a language differ, so the fewer
 there are, the more the spread of all trusted documents counts.
+
+A second model, of the words of documents labelled toxic, tells toxic texts.  Words much likelier
+in it than in trusted text are evidence, which adds up over a text: a few insults make a
+long text toxic too.  No more of it is accepted than nearly all trusted documents have, and
+no larger share of words that stand next to themselves, which the first model can't see.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens import workspace
 from flatlens.llm import tables
+from flatlens.operators.membership import likely_among
 
-ORDER = 4
-#: N-grams whose surprise every task knows; all others are joined.
-COMMON_NGRAMS = 1 << 18
-#: Different words that a task keeps in memory.
-HELD_WORDS = 200_000
-#: Characters that a text could hold, about as many as Unicode assigns.
-CHARACTERS = 150_000
+#: Words that a text could hold.
+VOCABULARY = 1_000_000
+#: A pair of words counts as seen from so many occurrences in trusted text on.
+SEEN_PAIR = 2
 #: Shares of trusted documents with a perplexity below the accepted range and up to its end.
 ACCEPTED_RANGE = (0.001, 0.998)
 #: The range is widened by this share, since texts the model hasn't counted surprise it a little more.
 MARGIN = 0.05
 #: With so many trusted documents, a language's own range counts as much as the common spread.
 HALF_OWN = 20
+#: A word is evidence if toxic text holds it so many times (as a logarithm) more often than trusted text...
+TOXIC_RATIO = 2.0
+#: ... where words rarer than this in trusted text count as if they had this probability.
+RARE_WORD = 1e-5
+
+BITS = 1 << 27
+#: Runs of marks are words, and so is each character of scripts written without blanks.
+_SINGLE = r"([^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
+
 
-_EDGE = "\n"
-#: Longer words are cut, so that text without blanks has words of bounded length too.
-_WORD = re.compile(r"\S{1,32}")
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts, and the hashes of all words; each text has an empty word before and after it."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, _SINGLE, r" \1 "))
+    empty, blank = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    framed = pc.if_else(pc.equal(spaced, empty), blank, pc.binary_join_element_wise(empty, spaced, empty, blank))
+    words = pc.utf8_split_whitespace(framed)
+    distinct = words.flatten().dictionary_encode()
+    hashes = pd.util.hash_array(distinct.dictionary.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    return words.offsets.to_numpy().astype(np.int64), hashes[distinct.indices.to_numpy()]
 
 
-def ngrams(word: str) -> list[str]:
-    """For each character of a word, and for its end: the character after those before it."""
-    framed = _EDGE * (ORDER - 1) + word + _EDGE
-    return [framed[i:i + ORDER] for i in range(len(word) + 1)]
+def _pair(before, word):
+    """The hash of a pair of words, from theirs."""
+    return (before << 1) ^ word
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted() -> pa.RecordBatch:
-        found: dict[str, int] = defaultdict(int)
-        for word, n in words.items():
-            for gram in ngrams(word):
-                found[gram] += n
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["gram", "n"])
-
-    words: Counter[str] = Counter()
-    for batch in batches:
-        for text in batch.column(0):
-            words.update(_WORD.findall(text.as_py()))
-            if len(words) > HELD_WORDS:
-                yield counted()
-                words.clear()
-    yield counted()
+    """From (toxic, text) to the pairs of words of each kind of text."""
+    for batch in tables.slices(batches):
+        for toxic in (False, True):
+            starts, words = word_hashes(batch.filter(pc.equal(batch.column(0), toxic)).column(1))
+            inner = np.ones(len(words), bool)
+            inner[starts[:-1]] = False
+            ends = np.flatnonzero(inner)
+            _, first, n = np.unique(_pair(words[ends - 1], words[ends]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), toxic)), pa.array(words[ends[first] - 1]), pa.array(words[ends[first]]), pa.array(n)],
+                ["toxic", "before", "word", "n"])
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -82,113 +96,127 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.1), most) for d, most in zip(found, (1, 2, 3))]
 
 
-@dataclass(frozen=True)
-class Level:
-    """The n-grams of one order: discounted counts, and for each history its total and the share taken from it."""
-
-    order: int
-    grams: DataFrame
-    histories: DataFrame
-
-
-def fit(spark: SparkSession, trusted: DataFrame) -> list[Level]:
-    """The model of all texts in ``trusted``, from single characters up."""
-    counts = trusted.select("text").where("text IS NOT NULL").mapInArrow(_count, "gram string, n long").groupBy(
-        "gram").agg(F.sum("n").alias("n"))
-    levels: list[Level] = []
-    for order in range(ORDER, 0, -1):
-        counts = workspace.stage(spark, counts)
-        by_count = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}  # at most four rows
-        one, two, more = discounts(*(by_count.get(n, 0) for n in (1, 2, 3, 4)))
-        taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        histories = workspace.stage(spark, counts.groupBy(F.substring("gram", 1, order - 1).alias("history")).agg(
-            F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left")))
-        levels.append(Level(order, counts.select(F.col("gram").alias("end"), (F.col("n") - taken).alias("held")), histories))
-        # Shorter n-grams count the different characters before them.
-        counts = counts.groupBy(F.substring("gram", 2, order - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    return levels[::-1]
-
-
-def probabilities(grams: DataFrame, model: list[Level]) -> DataFrame:
-    """(gram, p) of distinct n-grams: how likely the last character is after the others."""
-    found = grams.select("gram", F.lit(1 / CHARACTERS).alias("p"))
-    for level in model:
-        # Histories of one character or none are few, and common to many n-grams.
-        histories = F.broadcast(level.histories) if level.order <= 2 else level.histories
-        start = ORDER - level.order + 1
-        found = found.withColumn("end", F.substring("gram", start, level.order)).withColumn(
-            "history", F.substring("gram", start, level.order - 1)).join(level.grams, "end", "left").join(
-            histories, "history", "left").select(
-            "gram", (F.coalesce(F.col("held") / F.col("total"), F.lit(0.0))
-                     + F.coalesce("left", F.lit(1.0)) * F.col("p")).alias("p"))
-    return found
-
-
-def _score(common: dict[str, float]):
-    """A mapInArrow function from (key, lang, text) to the surprise of common n-grams, and the other n-grams."""
-    kinds = [("row", pa.int64()), ("n_chars", pa.int64()), ("surprise", pa.float64()), ("rare", pa.map_(pa.string(), pa.int64()))]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, known = TaskContext.get().partitionId() << 40, {}
+def _taken(counts: DataFrame) -> Column:
+    """The discount of each count ``n``."""
+    found = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+    one, two, more = discounts(*found)
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def _words(spark: SparkSession, pairs: DataFrame) -> tuple[DataFrame, float]:
+    """(word, n, p): before how many different words each one stands, its probability, and that of an unseen word."""
+    words = workspace.stage(spark, pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    taken = _taken(words)
+    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+    unseen = left / total / VOCABULARY if total else 1 / VOCABULARY
+    return words.select("word", "n", ((F.col("n") - taken) / F.lit(total or 1) + unseen).alias("p")), unseen
+
+
+def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
+    """(gram, weight, evidence) of all words and pairs, and the logarithm of an unseen word's probability.
+
+    ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
+    words, plus the weights of its words and pairs.
+    """
+    counts = workspace.stage(spark, labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
+        _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n")))
+    trusted, toxic = counts.where("NOT toxic"), counts.where("toxic")
+    words, unseen = _words(spark, trusted)
+    toxic_words, _ = _words(spark, toxic)
+    taken = _taken(trusted)
+    histories = trusted.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    # Every word has one after it, if only the empty one at the end, so each is a history too.
+    known = workspace.stage(spark, words.join(histories, F.col("word") == F.col("before")).select("word", "p", "total", "left"))
+    likelier = F.log(F.col("q") / F.greatest(F.coalesce("p", F.lit(unseen)), F.lit(RARE_WORD))) - TOXIC_RATIO
+    of_words = known.join(toxic_words.where("n > 1").select("word", F.col("p").alias("q")), "word", "full").select(
+        F.col("word").alias("gram"), F.coalesce(F.log(F.col("p") / unseen * F.col("left")), F.lit(0.0)).alias("weight"),
+        F.greatest(F.coalesce(likelier, F.lit(0.0)), F.lit(0.0)).alias("evidence"))
+    seen = trusted.where(F.col("n") >= SEEN_PAIR).select("before", "word", "n", (F.col("n") - taken).alias("held"))
+    of_pairs = seen.join(known.select("word", "p"), "word").join(
+        known.select(F.col("word").alias("before"), "total", "left"), "before").select(
+        F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("gram"),
+        F.log1p(F.col("held") / F.col("total") / (F.col("left") * F.col("p"))).alias("weight"), F.lit(0.0).alias("evidence"))
+    return workspace.stage(spark, of_words.unionByName(of_pairs)), math.log(unseen)
+
+
+def _bitmap(spark: SparkSession, weights: DataFrame) -> Broadcast:
+    """A bit for each remainder of a word's or pair's hash; of fixed size, whatever the model holds."""
+    bit = F.pmod("gram", F.lit(BITS)) + 1  # Spark numbers the bits from 1
+    parts = weights.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((BITS >> 15, 4096), np.uint8)
+    for row in parts.toLocalIterator():  # at most BITS / 32768 parts of 4 KB
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return spark.sparkContext.broadcast(bits.ravel())
+
+
+def _look_up(bitmap: Broadcast):
+    """A mapInArrow function from (key, lang, text) to the words and pairs of a text that the model may hold."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, row = bitmap.value, TaskContext.get().partitionId() << 40
         for batch in tables.slices(batches):
-            rows = []
-            for text in batch.column(2):
-                n_chars, surprise, rare = 0, 0.0, defaultdict(int)
-                for word, n in Counter(_WORD.findall(text.as_py() or "")).items():
-                    if word not in known:
-                        if len(known) > HELD_WORDS:
-                            known.clear()
-                        grams = ngrams(word)
-                        known[word] = sum(common.get(g, 0.0) for g in grams), [g for g in grams if g not in common]
-                    of_common, others = known[word]
-                    n_chars += n * (len(word) + 1)
-                    surprise += n * of_common
-                    for gram in others:
-                        rare[gram] += n
-                rows.append((row, n_chars, surprise, list(rare.items())))
-                row += 1
-            columns = list(zip(*rows)) or [()] * len(kinds)
+            starts, words = word_hashes(batch.column(2))
+            grams, counts, doubled = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            for start, end in zip(starts[:-1], starts[1:]):
+                own = words[start:end]
+                doubled.append(np.mean(own[1:] == own[:-1]))
+                own = np.concatenate([own[1:], _pair(own[:-1], own[1:])])
+                at = own % BITS
+                own, n = np.unique(own[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1], return_counts=True)
+                grams.append(own)
+                counts.append(n)
+            ends = pa.array(np.cumsum([len(g) for g in grams]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(c, kind) for c, (_, kind) in zip(columns, kinds))],
-                ["key", "lang", *(name for name, _ in kinds)])
+                [batch.column(0), batch.column(1), pa.array(np.arange(row, row + batch.num_rows)), pa.array(np.diff(starts) - 1),
+                 pa.array(doubled, pa.float64()),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(counts)))],
+                ["key", "lang", "row", "n_words", "doubled", "grams", "counts"])
+            row += batch.num_rows
 
-    return score
+    return look_up
 
 
-def perplexities(spark: SparkSession, docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(doc_id, key, lang, perplexity) of every row of ``docs`` under the model of all texts in ``trusted``."""
-    model = fit(spark, trusted)
-    commonest = workspace.stage(spark, model[-1].grams.orderBy(F.desc("held"), "end").limit(COMMON_NGRAMS))
-    known = probabilities(commonest.select(F.col("end").alias("gram")), model)
-    common = {r.gram: -math.log(r.p) for r in known.collect()}  # at most COMMON_NGRAMS rows
+def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(doc_id, key, lang, perplexity, toxicity, doubled) of every row of ``docs`` under the models of ``labelled`` texts."""
+    weights, unseen = fit(spark, labelled)
     scored = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
-        _score(common), "key struct<doc_id:long,text_hash:long>, lang string, row long, n_chars long, surprise double, rare map<string,long>"))
-    rare = scored.select("row", F.explode("rare").alias("gram", "n"))
-    found = workspace.stage(spark, probabilities(workspace.stage(spark, rare.select("gram").distinct()), model))
-    # Merged, not broadcast: rare n-grams grow with the corpus.
-    others = rare.join(found.hint("merge"), "gram").groupBy("row").agg(F.sum(-F.log("p") * F.col("n")).alias("others"))
-    total = F.col("surprise") + F.coalesce("others", F.lit(0.0))
-    return scored.drop("rare").join(others.hint("merge"), "row", "left").select(
-        "key.doc_id", "key", "lang", F.when(F.col("n_chars") > 0, F.exp(total / F.col("n_chars"))).alias("perplexity"))
+        _look_up(_bitmap(spark, weights)), "key struct<doc_id:long,text_hash:long>, lang string, row long, n_words long, "
+        "doubled double, grams array<long>, counts array<long>"))
+    found = scored.select("row", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
+        "row", F.col("g.grams").alias("gram"), F.col("g.counts").alias("n"))
+    # Merged, not broadcast: the model grows with the corpus.
+    sums = found.join(weights.hint("merge"), "gram").groupBy("row").agg(
+        F.sum(F.col("weight") * F.col("n")).alias("weight"), F.sum(F.col("evidence") * F.col("n")).alias("evidence"))
+    likelihood = F.coalesce("weight", F.lit(0.0)) / F.col("n_words") + unseen
+    return scored.select("key", "lang", "row", "n_words", "doubled").join(sums.hint("merge"), "row", "left").select(
+        "key.doc_id", "key", "lang", F.when(F.col("n_words") > 1, F.exp(-likelihood)).alias("perplexity"),
+        F.coalesce("evidence", F.lit(0.0)).alias("toxicity"), "doubled")
 
 
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:
-    """(doc_id, lang, perplexity, accepted) for every row of ``docs``.
+    """(doc_id, lang, perplexity, toxicity, accepted) for every row of ``docs``.
 
-    ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; documents
-    labelled 1 and 0 are trusted.  A NULL, empty or blank text has no perplexity and
+    ``docs`` has doc_id, text and lang, ``labels`` doc_id, quality and toxic; other columns are
+    ignored.  Documents labelled 1 and 0 are trusted, unless another label calls them toxic.  A NULL, empty or blank text has no perplexity and
     isn't accepted.  A language without trusted documents, NULL included, is held to the
     range of all trusted documents, and one with few to a range between that and its own;
     without any, every text is accepted.  Repeated
     rows are scored alike.  ``with_key`` adds the row's ``tables.doc_key`` as ``key``.
     """
-    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    # Merged, not broadcast: labels grow with the corpus.
-    trusted = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
-    scores = workspace.stage(spark, perplexities(spark, docs, trusted))
+    kinds = workspace.stage(spark, labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"),
+        F.coalesce(F.bool_or(F.expr("quality = 1 AND toxic = 0")), F.lit(False)).alias("good")).where("toxic OR good"))
+    good = kinds.where("NOT toxic").select("doc_id")
+    # Few texts without a label are shuffled.  Merged, not broadcast: labels grow with the corpus.
+    labelled = likely_among(docs.select("doc_id", "text"), F.col("doc_id"), kinds, F.col("doc_id")).join(
+        kinds.hint("merge"), "doc_id")
+    scores = workspace.stage(spark, perplexities(spark, docs, labelled))
     measured = scores.join(good.hint("merge"), "doc_id", "left_semi").where("perplexity IS NOT NULL")
     ends = F.percentile_approx("perplexity", list(ACCEPTED_RANGE), 10_000)
-    low, high = measured.agg(ends.alias("overall")).first().overall or [0.0, float("inf")]
+    overall, *most = measured.agg(ends, *[F.percentile_approx(c, ACCEPTED_RANGE[1], 10_000) for c in ("toxicity", "doubled")]).first()
+    low, high = overall or [0.0, float("inf")]
+    harmless, fluent = (float("inf") if m is None else m * (1 + MARGIN) for m in most)
     own, typical = F.col("own"), F.col("typical")
     # The common range, moved to the language.  The median is that of all its documents, since the model knows a few
     # trusted ones by heart and finds others less likely; as it may lie anywhere in the language's range, the range
@@ -202,8 +230,9 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key:
     limits = F.coalesce("least", F.lit(low)), F.coalesce("most", F.lit(high))
     # One row per language, so safe to broadcast; a language may hold most documents.
     return scores.join(F.broadcast(ranges), "lang", "left").select(
-        "doc_id", "lang", "perplexity",
-        F.coalesce(F.col("perplexity").between(limits[0] * (1 - MARGIN), limits[1] * (1 + MARGIN)), F.lit(False)).alias("accepted"),
+        "doc_id", "lang", "perplexity", "toxicity",
+        F.coalesce(F.col("perplexity").between(limits[0] * (1 - MARGIN), limits[1] * (1 + MARGIN))
+                   & (F.col("toxicity") <= harmless) & (F.col("doubled") <= fluent), F.lit(False)).alias("accepted"),
         *(["key"] if with_key else []))
 
 

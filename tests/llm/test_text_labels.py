@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flatlens.llm import licenses, quality, threads
@@ -63,41 +68,52 @@ def test_short_forms_and_wordings_are_found():
     assert scanner.scan("Released under GPLv3.")[5] == "gpl"
 
 
-def test_probabilities_after_every_history_sum_to_one(spark):
-    words = ["the", "cat", "sat", "on", "then", "mat", "that", "hat", "a", "é"]
-    model = quality.fit(spark, spark.createDataFrame([(" ".join([w] * (1 + i % 5)),) for i, w in enumerate(words)], "text string"))
-    letters = sorted(set("".join(words)) | {"\n"})
-    histories = ["\n\n\n", "\n\nt", "\nth", "the", "xyz", "xth"]
-    grams = spark.createDataFrame([(h + c,) for h in histories for c in [*letters, "?"]], "gram string")
-    p = {r.gram: r.p for r in quality.probabilities(grams, model).collect()}
-    for h in histories:
-        unseen = (quality.CHARACTERS - len(letters)) * p[h + "?"]
-        assert abs(sum(p[h + c] for c in letters) + unseen - 1) < 1e-9
-    assert p["\nthe"] > p["\nthc"] > p["\nth?"]
-
-
-def test_rare_ngrams_score_as_common_ones_do(spark, monkeypatch):
-    texts = ["the cat sat on the mat", "the hat", "x" * 100 + " the", "%%% $$$", " \n", "", None, "the hat"]
-    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
-    trusted = docs.where("doc_id < 2")
-    known = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
-    monkeypatch.setattr(quality, "COMMON_NGRAMS", 1)
-    monkeypatch.setattr(quality, "HELD_WORDS", 1)
-    joined = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, trusted).collect()}
-    assert known.keys() == joined.keys() == set(range(len(texts)))
-    assert known[4] is known[5] is known[6] is None and known[1] == known[7] < min(known[2], known[3])
-    assert all(joined[i] is None if p is None else abs(joined[i] - p) < 1e-9 * p for i, p in known.items())
+def _perplexity(texts: list[str], text: str) -> float | None:
+    """Modified Kneser-Ney by the book, word by word; pairs that ``texts`` hold once are unseen."""
+    def framed(s):
+        words = re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u3040-\u30ff\u4e00-\u9fff]+|(?:[^\w\s]|_)+", s)
+        return ["", *words, ""]
+
+    def discount(counts):
+        return lambda n, d=quality.discounts(*(sum(c == k for c in counts) for k in (1, 2, 3, 4))): d[min(n, 3) - 1]
+
+    pairs = Counter(p for s in texts for p in pairwise(framed(s)))
+    before = Counter(w for _, w in pairs)
+    of_pair, of_word = discount(pairs.values()), discount(before.values())
+    total = 1.0
+    for v, w in pairwise(framed(text)):
+        p = sum(map(of_word, before.values())) / before.total() / quality.VOCABULARY
+        p += (before[w] - of_word(before[w])) / before.total() if w in before else 0
+        after = [n for (u, _), n in pairs.items() if u == v]
+        if after:
+            p *= sum(map(of_pair, after)) / sum(after)
+            p += (pairs[v, w] - of_pair(pairs[v, w])) / sum(after) if pairs[v, w] > 1 else 0
+        total *= p ** (-1 / (len(framed(text)) - 1))
+    return total if len(framed(text)) > 2 else None
+
+
+def test_perplexities_match_a_model_by_the_book(spark, monkeypatch):
+    # Made-up texts, with a script written without blanks.
+    trusted = ["the cat sat on the mat.", "the cat sat, the dog sat", "a dog on the mat", "the mat", "\u732b\u304c\u5ea7\u308b", "the cat"]
+    others = ["the cat", "on the dog...", "x y z", "\u732b\u304c", "%%% $$$", " \n", "", None, "\n  the   cat ", "the cat sat on " * 30]
+    docs = spark.createDataFrame(list(enumerate(trusted + others)), "doc_id long, text string").selectExpr("*", "'en' AS lang", "1 AS n")
+    labelled = docs.where(f"doc_id < {len(trusted)}").selectExpr("false AS toxic", "text")
+    for bits in (quality.BITS, 1 << 15):  # A full bitmap lets more through and changes nothing.
+        monkeypatch.setattr(quality, "BITS", bits)
+        found = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, labelled).collect()}
+        assert len(found) == docs.count()
+        for i, text in enumerate(trusted + others):
+            expected = _perplexity(trusted, text or "")
+            assert found[i] == (expected and pytest.approx(expected, rel=1e-6)), text
 
 
 def test_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     verdicts = quality.classify(spark, docs, labels.where("doc_id % 2 = 0"))
-    share = {r.quality: r.share for r in verdicts.join(labels.where("doc_id % 2 = 1 AND toxic = 0"), "doc_id").groupBy(
-        "quality").agg({"accepted": "count"}).withColumnRenamed("count(accepted)", "share").collect()}
-    kept = {r.quality: r["count"] for r in verdicts.where("accepted").join(
-        labels.where("doc_id % 2 = 1 AND toxic = 0"), "doc_id").groupBy("quality").count().collect()}
-    assert kept[1] / share[1] > 0.99 and kept.get(0, 0) / share[0] < 0.3
+    kept = {(r.quality, r.toxic): r.share for r in verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy(
+        "quality", "toxic").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.15 and kept[0, 1] < 0.05, kept
 
 
 def test_one_label_does_not_narrow_a_language_to_one_text(spark):
