@@ -4,6 +4,7 @@ The model is an interpolated modified Kneser-Ney model of pairs of words.  Its c
 cover all trusted documents and stay distributed tables, and every text is scored by
 joining its words and pairs with them.  As in a back-off table, each word and each pair has
 one weight, and the weights add up to the likelihood of the text, so a single join does.
+Texts are joined in blocks of up to a thousand, so that common words travel once for each block.
 A pair that trusted text holds only once tells nothing of other texts, and counts as unseen.
 
 A bitmap of fixed size (16 MB) shows tasks which words and pairs the tables may hold.  It spares
@@ -96,20 +97,13 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.1), most) for d, most in zip(found, (1, 2, 3))]
 
 
-def _taken(counts: DataFrame) -> Column:
-    """The discount of each count ``n``."""
-    found = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
-    one, two, more = discounts(*found)
-    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-
-
-def _words(spark: SparkSession, pairs: DataFrame) -> tuple[DataFrame, float]:
-    """(word, n, p): before how many different words each one stands, its probability, and that of an unseen word."""
-    words = workspace.stage(spark, pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    taken = _taken(words)
+def _words(words: DataFrame) -> tuple[DataFrame, float]:
+    """Adds the probability ``p`` to words that stand after ``n`` different ones, and tells that of an unseen word."""
+    one, two, more = discounts(*words.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+    taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
     total, left = words.agg(F.sum("n"), F.sum(taken)).first()
     unseen = left / total / VOCABULARY if total else 1 / VOCABULARY
-    return words.select("word", "n", ((F.col("n") - taken) / F.lit(total or 1) + unseen).alias("p")), unseen
+    return words.withColumn("p", (F.col("n") - taken) / F.lit(total or 1) + unseen), unseen
 
 
 def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
@@ -118,24 +112,34 @@ def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
     ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
     words, plus the weights of its words and pairs.
     """
-    counts = workspace.stage(spark, labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
-        _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n")))
-    trusted, toxic = counts.where("NOT toxic"), counts.where("toxic")
-    words, unseen = _words(spark, trusted)
-    toxic_words, _ = _words(spark, toxic)
-    taken = _taken(trusted)
-    histories = trusted.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    pairs = labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
+        _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
+    # Most pairs occur once.  They only count for their words, so only sums and the other pairs are stored, from one shuffle.
+    one, no = F.lit(1), F.lit(0)
+    of_word = pairs.select("toxic", F.explode(F.array(
+        F.struct(F.col("word").alias("word"), one.alias("n"), no.alias("followed")),
+        F.struct(F.col("before").alias("word"), no.alias("n"), F.col("n").alias("followed")))).alias("w")).select("toxic", "w.*")
+    words = of_word.groupBy("toxic", "word").agg(
+        F.sum("n").alias("n"), F.sum("followed").alias("total"),
+        *[F.count_if(F.col("followed") == k).alias(f"n{k}") for k in (1, 2, 3, 4)], F.count_if(F.col("followed") > 2).alias("more"))
+    seen = pairs.where((F.col("n") >= SEEN_PAIR) & ~F.col("toxic"))
+    stored = workspace.stage(spark, words.unionByName(seen, allowMissingColumns=True))
+    words, seen = stored.where("before IS NULL"), stored.where("before IS NOT NULL").select("before", "word", "n")
+    known, unseen = _words(words.where("NOT toxic"))
+    toxic_words, _ = _words(words.where("toxic"))
+    ones, twos, others = discounts(*[n or 0 for n in known.agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first()])
     # Every word has one after it, if only the empty one at the end, so each is a history too.
-    known = workspace.stage(spark, words.join(histories, F.col("word") == F.col("before")).select("word", "p", "total", "left"))
+    left = (F.col("n1") * ones + F.col("n2") * twos + F.col("more") * others) / F.col("total")
+    known = known.select("word", "p", "total", left.alias("left"))
     likelier = F.log(F.col("q") / F.greatest(F.coalesce("p", F.lit(unseen)), F.lit(RARE_WORD))) - TOXIC_RATIO
     of_words = known.join(toxic_words.where("n > 1").select("word", F.col("p").alias("q")), "word", "full").select(
         F.col("word").alias("gram"), F.coalesce(F.log(F.col("p") / unseen * F.col("left")), F.lit(0.0)).alias("weight"),
         F.greatest(F.coalesce(likelier, F.lit(0.0)), F.lit(0.0)).alias("evidence"))
-    seen = trusted.where(F.col("n") >= SEEN_PAIR).select("before", "word", "n", (F.col("n") - taken).alias("held"))
+    held = F.col("n") - F.when(F.col("n") == 1, ones).when(F.col("n") == 2, twos).otherwise(others)
     of_pairs = seen.join(known.select("word", "p"), "word").join(
         known.select(F.col("word").alias("before"), "total", "left"), "before").select(
         F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("gram"),
-        F.log1p(F.col("held") / F.col("total") / (F.col("left") * F.col("p"))).alias("weight"), F.lit(0.0).alias("evidence"))
+        F.log1p(held / F.col("total") / (F.col("left") * F.col("p"))).alias("weight"), F.lit(0.0).alias("evidence"))
     return workspace.stage(spark, of_words.unionByName(of_pairs)), math.log(unseen)
 
 
@@ -150,48 +154,78 @@ def _bitmap(spark: SparkSession, weights: DataFrame) -> Broadcast:
     return spark.sparkContext.broadcast(bits.ravel())
 
 
+def _one_row(**columns: pa.Array | int) -> pa.RecordBatch:
+    """A row that holds each array as a list."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([c]) if isinstance(c, int) else pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c)
+         for c in columns.values()], list(columns))
+
+
+_BLOCK = ("block long, keys array<struct<doc_id:long,text_hash:long>>, langs array<string>, n_words array<long>, doubled array<double>, "
+          "grams array<long>, sizes array<int>, places array<int>, counts array<int>")
+
+
 def _look_up(bitmap: Broadcast):
-    """A mapInArrow function from (key, lang, text) to the words and pairs of a text that the model may hold."""
+    """A mapInArrow function from (key, lang, text) to blocks of texts, with the words and pairs that the model may hold.
+
+    Each text has ``sizes`` of the ``places`` in the block's ``grams``, and how often each one occurs in it.
+    """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, row = bitmap.value, TaskContext.get().partitionId() << 40
+        bits, block = bitmap.value, TaskContext.get().partitionId() << 40
         for batch in tables.slices(batches):
             starts, words = word_hashes(batch.column(2))
-            grams, counts, doubled = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            found, counts, doubled = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
             for start, end in zip(starts[:-1], starts[1:]):
                 own = words[start:end]
                 doubled.append(np.mean(own[1:] == own[:-1]))
                 own = np.concatenate([own[1:], _pair(own[:-1], own[1:])])
                 at = own % BITS
                 own, n = np.unique(own[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1], return_counts=True)
-                grams.append(own)
+                found.append(own)
                 counts.append(n)
-            ends = pa.array(np.cumsum([len(g) for g in grams]), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.arange(row, row + batch.num_rows)), pa.array(np.diff(starts) - 1),
-                 pa.array(doubled, pa.float64()),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams))),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(counts)))],
-                ["key", "lang", "row", "n_words", "doubled", "grams", "counts"])
-            row += batch.num_rows
+            grams, places = np.unique(np.concatenate(found), return_inverse=True)
+            yield _one_row(
+                block=block, keys=batch.column(0), langs=batch.column(1), n_words=pa.array(np.diff(starts) - 1),
+                doubled=pa.array(doubled, pa.float64()), grams=pa.array(grams), sizes=pa.array([len(f) for f in found[1:]], pa.int32()),
+                places=pa.array(places, pa.int32()), counts=pa.array(np.concatenate(counts), pa.int32()))
+            block += 1
 
     return look_up
 
 
+def _add_up(unseen: float):
+    """A mapInArrow function from blocks, and the places and weights of what the model holds of them, to scored texts."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                block = {name: column[i].values for name, column in zip(batch.schema.names, batch.columns)}
+                n_words, places, counts, sizes = (block[c].to_numpy() for c in ("n_words", "places", "counts", "sizes"))
+                text, sums = np.repeat(np.arange(len(sizes)), sizes), []
+                for name in ("weight", "evidence"):
+                    values = np.zeros(len(block["grams"]))
+                    if block["place"] is not None:
+                        values[block["place"].to_numpy()] = block[name].to_numpy()
+                    sums.append(np.bincount(text, values[places] * counts, len(sizes)))
+                perplexity = np.exp(-(sums[0] / np.maximum(n_words, 1) + unseen))
+                yield pa.RecordBatch.from_arrays(
+                    [block["keys"], block["langs"], pa.array(perplexity, mask=n_words < 2), pa.array(sums[1], pa.float64()), block["doubled"]],
+                    ["key", "lang", "perplexity", "toxicity", "doubled"])
+
+    return add_up
+
+
 def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, key, lang, perplexity, toxicity, doubled) of every row of ``docs`` under the models of ``labelled`` texts."""
     weights, unseen = fit(spark, labelled)
-    scored = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
-        _look_up(_bitmap(spark, weights)), "key struct<doc_id:long,text_hash:long>, lang string, row long, n_words long, "
-        "doubled double, grams array<long>, counts array<long>"))
-    found = scored.select("row", F.explode(F.arrays_zip("grams", "counts")).alias("g")).select(
-        "row", F.col("g.grams").alias("gram"), F.col("g.counts").alias("n"))
+    blocks = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
+        _look_up(_bitmap(spark, weights)), _BLOCK))
     # Merged, not broadcast: the model grows with the corpus.
-    sums = found.join(weights.hint("merge"), "gram").groupBy("row").agg(
-        F.sum(F.col("weight") * F.col("n")).alias("weight"), F.sum(F.col("evidence") * F.col("n")).alias("evidence"))
-    likelihood = F.coalesce("weight", F.lit(0.0)) / F.col("n_words") + unseen
-    return scored.select("key", "lang", "row", "n_words", "doubled").join(sums.hint("merge"), "row", "left").select(
-        "key.doc_id", "key", "lang", F.when(F.col("n_words") > 1, F.exp(-likelihood)).alias("perplexity"),
-        F.coalesce("evidence", F.lit(0.0)).alias("toxicity"), "doubled")
+    found = blocks.select("block", F.posexplode("grams").alias("place", "gram")).join(weights.hint("merge"), "gram").groupBy(
+        "block").agg(F.collect_list(F.struct("place", "weight", "evidence")).alias("found"))  # no more than a block's words and pairs
+    lists = [c for c in blocks.columns if c != "block"]
+    return blocks.join(found.hint("merge"), "block", "left").select(*lists, "found.place", "found.weight", "found.evidence").mapInArrow(
+        _add_up(unseen), "key struct<doc_id:long,text_hash:long>, lang string, perplexity double, toxicity double, doubled double").select(
+        "key.doc_id", "key", "lang", "perplexity", "toxicity", "doubled")
 
 
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:
