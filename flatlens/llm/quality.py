@@ -5,7 +5,7 @@ cover all trusted documents and stay distributed tables, and every text is score
 joining its words and pairs with them.  As in a back-off table, each word and each pair has
 one weight, and the weights add up to the likelihood of the text, so a single join does.
 Texts are joined in blocks of up to a thousand, so that common words travel once for each block.
-A pair that trusted text holds only once tells nothing of other texts, and counts as unseen.
+A word or pair that trusted text holds only once tells nothing of other texts, and counts as unseen.
 
 A bitmap of fixed size (16 MB) shows tasks which words and pairs the tables may hold.  It spares
 the shuffle of most that they don't; the join decides, however full the bitmap is.
@@ -40,8 +40,6 @@ from flatlens.operators.membership import likely_among
 
 #: Words that a text could hold.
 VOCABULARY = 1_000_000
-#: A pair of words counts as seen from so many occurrences in trusted text on.
-SEEN_PAIR = 2
 #: Shares of trusted documents with a perplexity below the accepted range and up to its end.
 ACCEPTED_RANGE = (0.001, 0.998)
 #: The range is widened by this share, since texts the model hasn't counted surprise it a little more.
@@ -75,18 +73,67 @@ def _pair(before, word):
     return (before << 1) ^ word
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (toxic, text) to the pairs of words of each kind of text."""
+def _each_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """From (toxic, text) to the pairs of words of each kind of text: first words and second words."""
     for batch in tables.slices(batches):
         for toxic in (False, True):
             starts, words = word_hashes(batch.filter(pc.equal(batch.column(0), toxic)).column(1))
-            inner = np.ones(len(words), bool)
-            inner[starts[:-1]] = False
-            ends = np.flatnonzero(inner)
-            _, first, n = np.unique(_pair(words[ends - 1], words[ends]), return_index=True, return_counts=True)
+            later = np.ones(len(words), bool)
+            later[starts[:-1]] = False
+            ends = np.flatnonzero(later)
+            yield toxic, words[ends - 1], words[ends]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for toxic, _, words in _each_kind(batches):
+        words, n = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), toxic)), pa.array(words), pa.array(n)], ["toxic", "word", "n"])
+
+
+def _count_pairs(bitmap: Broadcast):
+    """A mapInArrow function that counts pairs of words, given which words occur more than once.
+
+    A pair with a word that occurs once occurs once itself.  It isn't listed, but counted for its other
+    word: ``n`` such words before it, ``once`` after it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, before, word in _each_kind(batches):
+            known = [_marked(bitmap.value, words ^ toxic) for words in (before, word)]
+            both = known[0] & known[1]
+            _, first, n = np.unique(_pair(before[both], word[both]), return_index=True, return_counts=True)
+            after, n_after = np.unique(word[known[1] & ~known[0]], return_counts=True)
+            ahead, n_ahead = np.unique(before[known[0] & ~known[1]], return_counts=True)
+            once = np.concatenate([np.zeros(len(n) + len(after), np.int64), n_ahead])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), toxic)), pa.array(words[ends[first] - 1]), pa.array(words[ends[first]]), pa.array(n)],
-                ["toxic", "before", "word", "n"])
+                [pa.array(np.full(len(once), toxic)),
+                 pa.concat_arrays([pa.array(before[both][first]), pa.nulls(len(after) + len(ahead), pa.int64())]),
+                 pa.array(np.concatenate([word[both][first], after, ahead])),
+                 pa.array(np.concatenate([n, n_after, np.zeros(len(ahead), np.int64)])), pa.array(once)],
+                ["toxic", "before", "word", "n", "once"])
+
+    return count
+
+
+def _bitmap(spark: SparkSession, rows: DataFrame, key: Column, wanted: Column, counted: list[Column]) -> tuple:
+    """A bit for each remainder of the ``wanted`` rows' keys, and how many rows meet each other condition.
+
+    It is of fixed size, however many rows there are.
+    """
+    bit = F.pmod(key, F.lit(BITS)) + 1  # Spark numbers the bits from 1
+    parts = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.when(wanted, F.bitmap_bit_position(bit))).alias("bits"),
+        *[F.count_if(c).alias(f"counted{i}") for i, c in enumerate(counted)])
+    bits, counts = np.zeros((BITS >> 15, 4096), np.uint8), [0] * len(counted)
+    for part, found, *more in parts.toLocalIterator():  # at most BITS / 32768 parts of 4 KB
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+        counts = [a + b for a, b in zip(counts, more)]
+    return spark.sparkContext.broadcast(bits.ravel()), *counts
+
+
+def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys a bitmap may hold."""
+    at = keys % (8 * len(bits))
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -97,11 +144,16 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return [min(max(d, 0.1), most) for d, most in zip(found, (1, 2, 3))]
 
 
-def _words(words: DataFrame) -> tuple[DataFrame, float]:
-    """Adds the probability ``p`` to words that stand after ``n`` different ones, and tells that of an unseen word."""
-    one, two, more = discounts(*words.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+def _words(words: DataFrame, once: int) -> tuple[DataFrame, float]:
+    """Adds the probability ``p`` to words that stand after ``n`` different ones, and tells that of an unseen word.
+
+    ``once`` more words occur a single time.
+    """
+    n1, *others = words.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+    one, two, more = discounts(n1 + once, *others)
     taken = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    total, left = words.agg(F.sum("n"), F.sum(taken)).first()
+    total, left = (x or 0 for x in words.agg(F.sum("n"), F.sum(taken)).first())
+    total, left = total + once, left + once * one
     unseen = left / total / VOCABULARY if total else 1 / VOCABULARY
     return words.withColumn("p", (F.col("n") - taken) / F.lit(total or 1) + unseen), unseen
 
@@ -112,22 +164,32 @@ def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
     ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
     words, plus the weights of its words and pairs.
     """
-    pairs = labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
-        _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
+    labelled = labelled.select("toxic", "text").where("text IS NOT NULL")
+    counts = labelled.mapInArrow(_count_words, "toxic boolean, word long, n long").groupBy("toxic", "word").agg(F.sum("n").alias("n"))
+    repeated, once, once_toxic = _bitmap(spark, counts, F.col("word").bitwiseXOR(F.col("toxic").cast("long")), F.col("n") > 1, [
+        (F.col("n") == 1) & ~F.col("toxic"), (F.col("n") == 1) & F.col("toxic")])
+    pairs = labelled.mapInArrow(_count_pairs(repeated), "toxic boolean, before long, word long, n long, once long").groupBy(
+        "toxic", "before", "word").agg(F.sum("n").alias("n"), F.sum("once").alias("once"))
     # Most pairs occur once.  They only count for their words, so only sums and the other pairs are stored, from one shuffle.
-    one, no = F.lit(1), F.lit(0)
-    of_word = pairs.select("toxic", F.explode(F.array(
-        F.struct(F.col("word").alias("word"), one.alias("n"), no.alias("followed")),
-        F.struct(F.col("before").alias("word"), no.alias("n"), F.col("n").alias("followed")))).alias("w")).select("toxic", "w.*")
+    listed, none = pairs.where("before IS NOT NULL"), F.lit(0).cast("long")
+    of_word = listed.select("toxic", F.explode(F.array(
+        F.struct(F.col("word").alias("word"), F.lit(1).cast("long").alias("n"), none.alias("followed")),
+        F.struct(F.col("before").alias("word"), none.alias("n"), F.col("n").alias("followed")))).alias("w")).select(
+        "toxic", "w.*", none.alias("once")).unionByName(
+        pairs.where("before IS NULL").select("toxic", "word", "n", none.alias("followed"), "once"))
     words = of_word.groupBy("toxic", "word").agg(
-        F.sum("n").alias("n"), F.sum("followed").alias("total"),
-        *[F.count_if(F.col("followed") == k).alias(f"n{k}") for k in (1, 2, 3, 4)], F.count_if(F.col("followed") > 2).alias("more"))
-    seen = pairs.where((F.col("n") >= SEEN_PAIR) & ~F.col("toxic"))
+        F.sum("n").alias("n"), F.sum(F.col("followed") + F.col("once")).alias("total"),
+        (F.count_if(F.col("followed") == 1) + F.sum("once")).alias("n1"),
+        *[F.count_if(F.col("followed") == k).alias(f"n{k}") for k in (2, 3, 4)], F.count_if(F.col("followed") > 2).alias("more"))
+    seen = listed.where("n > 1 AND NOT toxic").drop("once")
+    # Where the bitmap is full, words that occur once are listed too; they leave here.
     stored = workspace.stage(spark, words.unionByName(seen, allowMissingColumns=True))
     words, seen = stored.where("before IS NULL"), stored.where("before IS NOT NULL").select("before", "word", "n")
-    known, unseen = _words(words.where("NOT toxic"))
-    toxic_words, _ = _words(words.where("toxic"))
-    ones, twos, others = discounts(*[n or 0 for n in known.agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first()])
+    words = words.where("total > 1")
+    known, unseen = _words(words.where("NOT toxic"), once)
+    toxic_words, _ = _words(words.where("toxic"), once_toxic)
+    n1, *more = (n or 0 for n in known.agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first())
+    ones, twos, others = discounts(n1 + once, *more)
     # Every word has one after it, if only the empty one at the end, so each is a history too.
     left = (F.col("n1") * ones + F.col("n2") * twos + F.col("more") * others) / F.col("total")
     known = known.select("word", "p", "total", left.alias("left"))
@@ -143,17 +205,6 @@ def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
     return workspace.stage(spark, of_words.unionByName(of_pairs)), math.log(unseen)
 
 
-def _bitmap(spark: SparkSession, weights: DataFrame) -> Broadcast:
-    """A bit for each remainder of a word's or pair's hash; of fixed size, whatever the model holds."""
-    bit = F.pmod("gram", F.lit(BITS)) + 1  # Spark numbers the bits from 1
-    parts = weights.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bits = np.zeros((BITS >> 15, 4096), np.uint8)
-    for row in parts.toLocalIterator():  # at most BITS / 32768 parts of 4 KB
-        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return spark.sparkContext.broadcast(bits.ravel())
-
-
 def _one_row(**columns: pa.Array | int) -> pa.RecordBatch:
     """A row that holds each array as a list."""
     return pa.RecordBatch.from_arrays(
@@ -179,8 +230,7 @@ def _look_up(bitmap: Broadcast):
                 own = words[start:end]
                 doubled.append(np.mean(own[1:] == own[:-1]))
                 own = np.concatenate([own[1:], _pair(own[:-1], own[1:])])
-                at = own % BITS
-                own, n = np.unique(own[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1], return_counts=True)
+                own, n = np.unique(own[_marked(bits, own)], return_counts=True)
                 found.append(own)
                 counts.append(n)
             grams, places = np.unique(np.concatenate(found), return_inverse=True)
@@ -217,8 +267,9 @@ def _add_up(unseen: float):
 def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, key, lang, perplexity, toxicity, doubled) of every row of ``docs`` under the models of ``labelled`` texts."""
     weights, unseen = fit(spark, labelled)
+    bitmap, = _bitmap(spark, weights, F.col("gram"), F.lit(True), [])
     blocks = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
-        _look_up(_bitmap(spark, weights)), _BLOCK))
+        _look_up(bitmap), _BLOCK))
     # Merged, not broadcast: the model grows with the corpus.
     found = blocks.select("block", F.posexplode("grams").alias("place", "gram")).join(weights.hint("merge"), "gram").groupBy(
         "block").agg(F.collect_list(F.struct("place", "weight", "evidence")).alias("found"))  # no more than a block's words and pairs
@@ -242,9 +293,8 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key:
         F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"),
         F.coalesce(F.bool_or(F.expr("quality = 1 AND toxic = 0")), F.lit(False)).alias("good")).where("toxic OR good"))
     good = kinds.where("NOT toxic").select("doc_id")
-    # Few texts without a label are shuffled.  Merged, not broadcast: labels grow with the corpus.
-    labelled = likely_among(docs.select("doc_id", "text"), F.col("doc_id"), kinds, F.col("doc_id")).join(
-        kinds.hint("merge"), "doc_id")
+    # Spark shuffles the texts only if the labels are too large to broadcast, and then few without a label.
+    labelled = likely_among(docs.select("doc_id", "text"), F.col("doc_id"), kinds, F.col("doc_id")).join(kinds, "doc_id")
     scores = workspace.stage(spark, perplexities(spark, docs, labelled))
     measured = scores.join(good.hint("merge"), "doc_id", "left_semi").where("perplexity IS NOT NULL")
     ends = F.percentile_approx("perplexity", list(ACCEPTED_RANGE), 10_000)

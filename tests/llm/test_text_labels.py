@@ -69,7 +69,7 @@ def test_short_forms_and_wordings_are_found():
 
 
 def _perplexity(texts: list[str], text: str) -> float | None:
-    """Modified Kneser-Ney by the book, word by word; pairs that ``texts`` hold once are unseen."""
+    """Modified Kneser-Ney by the book, word by word; words and pairs that ``texts`` hold once are unseen."""
     def framed(s):
         words = re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\W_\u3040-\u30ff\u4e00-\u9fff]+|(?:[^\w\s]|_)+", s)
         return ["", *words, ""]
@@ -79,13 +79,14 @@ def _perplexity(texts: list[str], text: str) -> float | None:
 
     pairs = Counter(p for s in texts for p in pairwise(framed(s)))
     before = Counter(w for _, w in pairs)
+    occurs = Counter(w for s in texts for w in framed(s)[1:])
     of_pair, of_word = discount(pairs.values()), discount(before.values())
     total = 1.0
     for v, w in pairwise(framed(text)):
         p = sum(map(of_word, before.values())) / before.total() / quality.VOCABULARY
-        p += (before[w] - of_word(before[w])) / before.total() if w in before else 0
+        p += (before[w] - of_word(before[w])) / before.total() if occurs[w] > 1 else 0
         after = [n for (u, _), n in pairs.items() if u == v]
-        if after:
+        if occurs[v] > 1:
             p *= sum(map(of_pair, after)) / sum(after)
             p += (pairs[v, w] - of_pair(pairs[v, w])) / sum(after) if pairs[v, w] > 1 else 0
         total *= p ** (-1 / (len(framed(text)) - 1))
