@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens import workspace
+from flatlens.operators.market import room_bucket
 from flatlens.operators.medians import exact_median
 from flatlens.schema import LISTING_COLUMNS
 
@@ -175,6 +176,56 @@ def district_supply_flow(normalized: DataFrame) -> DataFrame:
             *[F.count_if(F.col("c.change") == change).alias(change) for change in ("appeared", "stayed", "disappeared")])
 
 
+def matched_price_index(obs: DataFrame) -> DataFrame:
+    """Per week: how much the prices of listings that were on sale in the last week too have changed since, and an index.
+
+    A listing counts with its latest price of the week, and not at all with a price of 0.  The
+    last week is the latest earlier one with prices; ``change`` is the geometric mean of the listings'
+    ratios, NULL without such listings.  The index starts at 100.
+    """
+    week = F.to_date(F.date_trunc("week", "snapshot_ts"))
+    prices = workspace.stage(obs.sparkSession, obs.where("price <> 0").groupBy("id", week.alias("week")).agg(
+        F.max_by("price", "snapshot_ts").alias("price")))
+    in_order = Window.orderBy("week")
+    # One row per week, however many listings there are: a single task can order them, and they can be broadcast.
+    weeks = prices.select("week").distinct().withColumn("last_week", F.lag("week").over(in_order))
+    of_id = Window.partitionBy("id").orderBy("week")
+    steps = prices.withColumns({"_week": F.lag("week").over(of_id), "_price": F.lag("price").over(of_id)}).join(
+        F.broadcast(weeks), "week")
+    ratio = F.when(F.col("_week") == F.col("last_week"), F.log(F.col("price") / F.col("_price")))
+    changes = steps.groupBy("week").agg(F.count(ratio).alias("matched"), F.avg(ratio).alias("_change"))
+    return changes.select(
+        "week", "matched", F.exp("_change").alias("change"),
+        (100 * F.exp(F.sum(F.coalesce("_change", F.lit(0.0))).over(in_order))).alias("price_index"))
+
+
+def delisting_curve(normalized: DataFrame) -> DataFrame:
+    """Per number of rooms and days on the market: listings that lasted as long, left then, and the share still on sale.
+
+    Listings on sale at the end count for as long as they have been seen.  Those of the first
+    snapshot are left out, since they may have been on sale before it.
+    """
+    sightings = workspace.stage(normalized.sparkSession, normalized.groupBy("id", "snapshot_ts").agg(
+        F.min("number_of_rooms").alias("rooms")))
+    spans = sightings.groupBy("id").agg(
+        F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"),
+        F.max_by("rooms", "snapshot_ts").alias("rooms"))
+    # A single row.
+    ends = sightings.agg(F.min("snapshot_ts").alias("start"), F.max("snapshot_ts").alias("end"))
+    lasted = spans.join(F.broadcast(ends), F.col("first_seen") > F.col("start")).select(
+        room_bucket(F.col("rooms")).alias("rooms"), F.expr("timestampdiff(HOUR, first_seen, last_seen) DIV 24").alias("days"),
+        (F.col("last_seen") < F.col("end")).alias("left")).where("rooms IS NOT NULL")
+    # One row per number of rooms and day, however many listings there are.
+    by_days = lasted.groupBy("rooms", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("left").alias("delisted"))
+    longer = Window.partitionBy("rooms").orderBy(F.desc("days"))
+    until = Window.partitionBy("rooms").orderBy("days")
+    stay = 1 - F.col("delisted") / F.col("at_risk")
+    return by_days.withColumn("at_risk", F.sum("n").over(longer)).where("delisted > 0").select(
+        "rooms", "days", "at_risk", "delisted",
+        # Only the last row of a number of rooms can reach 0, which has no logarithm.
+        F.when(stay == 0, 0.0).otherwise(F.exp(F.sum(F.when(stay > 0, F.log(stay))).over(until))).alias("share_on_sale"))
+
+
 def listing_versions(normalized: DataFrame) -> DataFrame:
     """Every version of every listing row, with the time from which and up to which it was current.
 
@@ -255,6 +306,24 @@ g AS (SELECT id, district, week, max(now) AS now, max(before) AS before FROM u G
 SELECT week, district, count(*) FILTER (WHERE before = 0) AS appeared,
   count(*) FILTER (WHERE now = 1 AND before = 1) AS stayed, count(*) FILTER (WHERE now = 0) AS disappeared
 FROM g GROUP BY week, district"""
+    out["matched_price_index"] = obs + """,
+w AS (SELECT id, CAST(date_trunc('week', snapshot_ts) AS DATE) AS week, arg_max(price, snapshot_ts) AS price
+      FROM obs WHERE price <> 0 GROUP BY ALL),
+c AS (SELECT DISTINCT week FROM w),
+l AS (SELECT week, (SELECT max(week) FROM c d WHERE d.week < c.week) AS last_week FROM c),
+m AS (SELECT l.week, count(b.id) AS matched, exp(avg(ln(a.price / b.price))) AS change
+      FROM l JOIN w a ON a.week = l.week LEFT JOIN w b ON b.week = l.last_week AND b.id = a.id GROUP BY l.week)
+SELECT week, matched, change, 100 * (SELECT coalesce(product(e.change), 1) FROM m e WHERE e.week <= m.week) AS price_index FROM m"""
+    out["delisting_curve"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
+t AS (SELECT id, min(snapshot_ts) AS a, max(snapshot_ts) AS b FROM n GROUP BY id),
+r AS (SELECT t.id, a, b, min(number_of_rooms) AS k FROM t JOIN n ON n.id = t.id AND n.snapshot_ts = t.b GROUP BY ALL),
+s AS (SELECT CASE WHEN k >= 5 THEN '5+' ELSE CAST(k AS VARCHAR) END AS rooms,
+        CAST(epoch(b) - epoch(a) AS BIGINT) // 86400 AS days, b < (SELECT max(b) FROM t) AS gone
+      FROM r WHERE k >= 1 AND a > (SELECT min(a) FROM t)),
+g AS (SELECT rooms, days, count(*) AS delisted FROM s WHERE gone GROUP BY ALL),
+h AS (SELECT *, (SELECT count(*) FROM s WHERE s.rooms = g.rooms AND s.days >= g.days) AS at_risk FROM g)
+SELECT rooms, days, at_risk, delisted,
+  (SELECT product(1 - i.delisted / i.at_risk) FROM h i WHERE i.rooms = h.rooms AND i.days <= h.days) AS share_on_sale FROM h"""
     cols = ", ".join(LISTING_COLUMNS)
     # A version starts where the listing's snapshot before lacks the row, and ends at the first later one that lacks it.
     out["listing_versions"] = f"""WITH n AS ({NORMALIZE_LISTINGS_SQL}),
@@ -285,5 +354,7 @@ DAILY_SUPPLY_SQL = HISTORY_SQL["daily_supply"]
 WEEKLY_DISTRICT_PRICE_INDEX_SQL = HISTORY_SQL["weekly_district_price_index"]
 BUILDING_PRICE_HISTORY_SQL = HISTORY_SQL["building_price_history"]
 DISTRICT_SUPPLY_FLOW_SQL = HISTORY_SQL["district_supply_flow"]
+MATCHED_PRICE_INDEX_SQL = HISTORY_SQL["matched_price_index"]
+DELISTING_CURVE_SQL = HISTORY_SQL["delisting_curve"]
 LISTING_VERSIONS_SQL = HISTORY_SQL["listing_versions"]
 REBUILD_FROM_HISTORY_SQL =HISTORY_SQL["rebuild_listings_from_history"]

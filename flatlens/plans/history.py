@@ -70,6 +70,16 @@ def district_supply_flow(spark: SparkSession, folder: str) -> DataFrame:
     return history.district_supply_flow(normalized(spark, folder))
 
 
+def matched_listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly price index from listings on sale in successive weeks, which a changing mix of flats doesn't move."""
+    return history.matched_price_index(observations(spark, folder))
+
+
+def time_to_delisting_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of flats still on sale after so many days, by number of rooms."""
+    return history.delisting_curve(normalized(spark, folder))
+
+
 def listing_version_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Every version of every listing with its period of validity, written as the stored ``table``."""
     table = table or workspace.job_folder(spark, "versions")
