@@ -162,13 +162,14 @@ def _one_row(**columns: pa.Array | int) -> pa.RecordBatch:
 
 
 _BLOCK = ("block long, keys array<struct<doc_id:long,text_hash:long>>, langs array<string>, n_words array<long>, doubled array<double>, "
-          "grams array<long>, sizes array<int>, places array<int>, counts array<int>")
+          "grams array<long>, sizes array<int>, steps array<int>, counts array<int>")
 
 
 def _look_up(bitmap: Broadcast):
     """A mapInArrow function from (key, lang, text) to blocks of texts, with the words and pairs that the model may hold.
 
-    Each text has ``sizes`` of the ``places`` in the block's ``grams``, and how often each one occurs in it.
+    Each text has ``sizes`` of the places in the block's ``grams``, and how often each one occurs in it.
+    Places are told by the ``steps`` from one to the next, which are small and so take little room.
     """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, block = bitmap.value, TaskContext.get().partitionId() << 40
@@ -187,7 +188,7 @@ def _look_up(bitmap: Broadcast):
             yield _one_row(
                 block=block, keys=batch.column(0), langs=batch.column(1), n_words=pa.array(np.diff(starts) - 1),
                 doubled=pa.array(doubled, pa.float64()), grams=pa.array(grams), sizes=pa.array([len(f) for f in found[1:]], pa.int32()),
-                places=pa.array(places, pa.int32()), counts=pa.array(np.concatenate(counts), pa.int32()))
+                steps=pa.array(np.diff(places, prepend=0), pa.int32()), counts=pa.array(np.concatenate(counts), pa.int32()))
             block += 1
 
     return look_up
@@ -199,10 +200,10 @@ def _add_up(unseen: float):
         for batch in batches:
             for i in range(batch.num_rows):
                 block = {name: column[i].values for name, column in zip(batch.schema.names, batch.columns)}
-                n_words, places, counts, sizes = (block[c].to_numpy() for c in ("n_words", "places", "counts", "sizes"))
-                text, sums = np.repeat(np.arange(len(sizes)), sizes), []
+                n_words, steps, counts, sizes = (block[c].to_numpy() for c in ("n_words", "steps", "counts", "sizes"))
+                text, places, sums = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(steps, dtype=np.int64), []
                 for name in ("weight", "evidence"):
-                    values = np.zeros(len(block["grams"]))
+                    values = np.zeros(places.max(initial=0) + 1)
                     if block["place"] is not None:
                         values[block["place"].to_numpy()] = block[name].to_numpy()
                     sums.append(np.bincount(text, values[places] * counts, len(sizes)))
@@ -222,7 +223,7 @@ def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> D
     # Merged, not broadcast: the model grows with the corpus.
     found = blocks.select("block", F.posexplode("grams").alias("place", "gram")).join(weights.hint("merge"), "gram").groupBy(
         "block").agg(F.collect_list(F.struct("place", "weight", "evidence")).alias("found"))  # no more than a block's words and pairs
-    lists = [c for c in blocks.columns if c != "block"]
+    lists = [c for c in blocks.columns if c not in ("block", "grams")]
     return blocks.join(found.hint("merge"), "block", "left").select(*lists, "found.place", "found.weight", "found.evidence").mapInArrow(
         _add_up(unseen), "key struct<doc_id:long,text_hash:long>, lang string, perplexity double, toxicity double, doubled double").select(
         "key.doc_id", "key", "lang", "perplexity", "toxicity", "doubled")
