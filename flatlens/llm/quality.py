@@ -58,16 +58,25 @@ BITS = 1 << 27
 _SINGLE = r"([^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 
 
+def _hash(words: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(words, categorize=False).view(np.int64)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each text starts, and the hashes of all words; each text has an empty word before and after it."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, _SINGLE, r" \1 "))
-    empty, blank = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-    framed = pc.if_else(pc.equal(spaced, empty), blank, pc.binary_join_element_wise(empty, spaced, empty, blank))
-    words = pc.utf8_split_whitespace(framed)
+    # The empty words are added afterwards: Arrow may take the last mark and a blank after it for one word.
+    words = pc.utf8_split_whitespace(spaced)
     distinct = words.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(distinct.dictionary.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
-    return words.offsets.to_numpy().astype(np.int64), hashes[distinct.indices.to_numpy()]
+    hashes = _hash(distinct.dictionary.to_numpy(zero_copy_only=False))[distinct.indices.to_numpy()]
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    sizes = np.diff(offsets)
+    blank = pc.equal(spaced, "").to_numpy(zero_copy_only=False).astype(np.int64)  # split into one empty word already
+    starts = np.concatenate([[0], np.cumsum(sizes + 2 - blank)])
+    framed = np.full(starts[-1], _hash(np.array([""], object))[0])
+    framed[np.arange(len(hashes)) + np.repeat(starts[:-1] + 1 - offsets[:-1], sizes)] = hashes
+    return starts, framed
 
 
 def _pair(before, word):

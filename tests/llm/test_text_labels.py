@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,16 @@ def test_perplexities_match_a_model_by_the_book(spark, monkeypatch):
             assert found[i] == (expected and pytest.approx(expected, rel=1e-6)), text
 
 
+def test_every_text_ends_with_an_empty_word():
+    # Made-up texts; with a blank at either end, many fill a whole number of 64-byte blocks.
+    texts = [mark * n + "." for n in range(60, 64 * 40, 64) for mark in ("a", "a ", "b c ")] + ["", " \n", "a", None]
+    for text in texts * 20:
+        starts, words = quality.word_hashes(pa.array([text], pa.string()))
+        expected = re.findall(r"\w+|\.", text or "")
+        assert len(words) == starts[-1] == len(expected) + 2, text
+        assert words[0] == words[-1] and words[0] not in words[1:-1], text
+
+
 def test_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
