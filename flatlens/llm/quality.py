@@ -3,12 +3,13 @@
 The model is an interpolated modified Kneser-Ney model of pairs of words.  Its counts
 cover all trusted documents and stay distributed tables, and every text is scored by
 joining its words and pairs with them.  As in a back-off table, each word and each pair has
-one weight, and the weights add up to the likelihood of the text, so a single join does.
-Texts are joined in blocks of up to a thousand, so that common words travel once for each block.
+one weight, and the weights add up to the likelihood of the text.  Every task gets the weights
+of the commonest words and pairs, up to a fixed number (48 MB), and adds them up while it reads a
+text.  Only the others leave it, for a single join with the rest of the model.
 A pair that trusted text holds only once tells nothing of other texts, and counts as unseen.
 
-A bitmap of fixed size (16 MB) shows tasks which words and pairs the tables may hold.  It spares
-the shuffle of most that they don't; the join decides, however full the bitmap is.
+A bitmap of fixed size (16 MB) shows tasks which words and pairs that rest may hold.  It spares
+the shuffle of most that it doesn't; the join decides, however full the bitmap is.
 
 A document's perplexity is compared with that of trusted documents in its
 language: above nearly all of them it is noise, below nearly all of them it repeats
@@ -53,6 +54,8 @@ TOXIC_RATIO = 2.0
 #: ... where words rarer than this in trusted text count as if they had this probability.
 RARE_WORD = 1e-5
 
+#: So many of the commonest words and pairs, at most, travel with the tasks.
+COMMON = 1 << 21
 BITS = 1 << 27
 #: Runs of marks are words, and so is each character of scripts written without blanks.
 _SINGLE = r"([^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
@@ -116,10 +119,10 @@ def _words(words: DataFrame) -> tuple[DataFrame, float]:
 
 
 def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
-    """(gram, weight, evidence) of all words and pairs, and the logarithm of an unseen word's probability.
+    """(gram, weight, evidence, uses) of all words and pairs, and the logarithm of an unseen word's probability.
 
     ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
-    words, plus the weights of its words and pairs.
+    words, plus the weights of its words and pairs.  ``uses`` tells how often the labelled texts hold one.
     """
     pairs = labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
         _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
@@ -141,18 +144,33 @@ def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
     left = (F.col("n1") * ones + F.col("n2") * twos + F.col("more") * others) / F.col("total")
     known = known.select("word", "p", "total", left.alias("left"))
     likelier = F.log(F.col("q") / F.greatest(F.coalesce("p", F.lit(unseen)), F.lit(RARE_WORD))) - TOXIC_RATIO
-    of_words = known.join(toxic_words.where("n > 1").select("word", F.col("p").alias("q")), "word", "full").select(
+    of_words = known.join(toxic_words.where("n > 1").select("word", F.col("p").alias("q"), F.col("total").alias("toxic_total")), "word", "full").select(
         F.col("word").alias("gram"), F.coalesce(F.log(F.col("p") / unseen * F.col("left")), F.lit(0.0)).alias("weight"),
-        F.greatest(F.coalesce(likelier, F.lit(0.0)), F.lit(0.0)).alias("evidence"))
+        F.greatest(F.coalesce(likelier, F.lit(0.0)), F.lit(0.0)).alias("evidence"),
+        (F.coalesce("total", F.lit(0)) + F.coalesce("toxic_total", F.lit(0))).alias("uses"))
     held = F.col("n") - F.when(F.col("n") == 1, ones).when(F.col("n") == 2, twos).otherwise(others)
     of_pairs = seen.join(known.select("word", "p"), "word").join(
         known.select(F.col("word").alias("before"), "total", "left"), "before").select(
         F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("gram"),
-        F.log1p(held / F.col("total") / (F.col("left") * F.col("p"))).alias("weight"), F.lit(0.0).alias("evidence"))
+        F.log1p(held / F.col("total") / (F.col("left") * F.col("p"))).alias("weight"), F.lit(0.0).alias("evidence"),
+        F.col("n").alias("uses"))
     return workspace.stage(spark, of_words.unionByName(of_pairs)), math.log(unseen)
 
 
-def _bitmap(spark: SparkSession, weights: DataFrame) -> Broadcast:
+def _split(weights: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The weights of the commonest words and pairs, at most ``COMMON``, in the order of their hashes, and all others."""
+    rank = F.floor(F.log2("uses") * 8)  # a few hundred ranks, however large the corpus is
+    least, held = 1 << 20, 0
+    for row in weights.groupBy(rank.alias("rank")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("rank")).collect():
+        held += row.n
+        if held > COMMON:
+            break
+        least = row.rank
+    columns = "gram", "weight", "evidence"
+    return weights.where(rank >= least).select(*columns).toArrow().sort_by("gram"), weights.where(rank < least).select(*columns)
+
+
+def _bitmap(weights: DataFrame) -> np.ndarray:
     """A bit for each remainder of a word's or pair's hash; of fixed size, whatever the model holds."""
     bit = F.pmod("gram", F.lit(BITS)) + 1  # Spark numbers the bits from 1
     parts = weights.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
@@ -160,82 +178,69 @@ def _bitmap(spark: SparkSession, weights: DataFrame) -> Broadcast:
     bits = np.zeros((BITS >> 15, 4096), np.uint8)
     for row in parts.toLocalIterator():  # at most BITS / 32768 parts of 4 KB
         bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return spark.sparkContext.broadcast(bits.ravel())
-
+    return bits.ravel()
 
-def _one_row(**columns: pa.Array | int) -> pa.RecordBatch:
-    """A row that holds each array as a list."""
-    return pa.RecordBatch.from_arrays(
-        [pa.array([c]) if isinstance(c, int) else pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c)
-         for c in columns.values()], list(columns))
 
+_KEY = "struct<doc_id:long,text_hash:long>"
+_SCORED = f"row long, key {_KEY}, lang string, n_words long, doubled double, weight double, evidence double, others array<long>"
 
-_BLOCK = ("block long, keys array<struct<doc_id:long,text_hash:long>>, langs array<string>, n_words array<long>, doubled array<double>, "
-          "grams array<long>, sizes array<int>, steps array<int>, counts array<int>")
 
+def _score(model: Broadcast):
+    """A mapInArrow function from (key, lang, text) to texts with the sums of their common words' and pairs' weights.
 
-def _look_up(bitmap: Broadcast):
-    """A mapInArrow function from (key, lang, text) to blocks of texts, with the words and pairs that the model may hold.
-
-    Each text has ``sizes`` of the places in the block's ``grams``, and how often each one occurs in it.
-    Places are told by the ``steps`` from one to the next, which are small and so take little room.
+    ``others`` are the words and pairs that the rest of the model may hold, as often as the text has them.
     """
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, block = bitmap.value, TaskContext.get().partitionId() << 40
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, weights, evidence, bits = model.value
+        row = TaskContext.get().partitionId() << 40
         for batch in tables.slices(batches):
+            n = batch.num_rows
             starts, words = word_hashes(batch.column(2))
-            found, counts, doubled = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
-            for start, end in zip(starts[:-1], starts[1:]):
-                own = words[start:end]
-                doubled.append(np.mean(own[1:] == own[:-1]))
-                own = np.concatenate([own[1:], _pair(own[:-1], own[1:])])
-                at = own % BITS
-                own, n = np.unique(own[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1], return_counts=True)
-                found.append(own)
-                counts.append(n)
-            grams, places = np.unique(np.concatenate(found), return_inverse=True)
-            yield _one_row(
-                block=block, keys=batch.column(0), langs=batch.column(1), n_words=pa.array(np.diff(starts) - 1),
-                doubled=pa.array(doubled, pa.float64()), grams=pa.array(grams), sizes=pa.array([len(f) for f in found[1:]], pa.int32()),
-                steps=pa.array(np.diff(places, prepend=0), pa.int32()), counts=pa.array(np.concatenate(counts), pa.int32()))
-            block += 1
-
-    return look_up
-
-
-def _add_up(unseen: float):
-    """A mapInArrow function from blocks, and the places and weights of what the model holds of them, to scored texts."""
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                block = {name: column[i].values for name, column in zip(batch.schema.names, batch.columns)}
-                n_words, steps, counts, sizes = (block[c].to_numpy() for c in ("n_words", "steps", "counts", "sizes"))
-                text, places, sums = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(steps, dtype=np.int64), []
-                for name in ("weight", "evidence"):
-                    values = np.zeros(places.max(initial=0) + 1)
-                    if block["place"] is not None:
-                        values[block["place"].to_numpy()] = block[name].to_numpy()
-                    sums.append(np.bincount(text, values[places] * counts, len(sizes)))
-                perplexity = np.exp(-(sums[0] / np.maximum(n_words, 1) + unseen))
-                yield pa.RecordBatch.from_arrays(
-                    [block["keys"], block["langs"], pa.array(perplexity, mask=n_words < 2), pa.array(sums[1], pa.float64()), block["doubled"]],
-                    ["key", "lang", "perplexity", "toxicity", "doubled"])
-
-    return add_up
+            sizes = np.diff(starts)
+            inner = np.ones(len(words), bool)
+            inner[starts[:-1]] = False
+            ends = np.flatnonzero(inner)
+            text = np.repeat(np.arange(n), sizes)[ends]
+            before, word = words[ends - 1], words[ends]
+            sums, others, texts = np.zeros((2, n)), [], []
+            for grams in (word, _pair(before, word)):
+                distinct, places = np.unique(grams, return_inverse=True)
+                at = np.minimum(np.searchsorted(common, distinct), max(len(common) - 1, 0))
+                found = common[at] == distinct if len(common) else np.zeros(len(distinct), bool)
+                for total, values in zip(sums, (weights, evidence)):
+                    known = np.zeros(len(distinct))
+                    known[found] = values[at[found]]
+                    total += np.bincount(text, known[places], n)
+                bit = distinct % (len(bits) * 8)
+                rest = (~found & ((bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1))[places]
+                others.append(grams[rest])
+                texts.append(text[rest])
+            others, texts = np.concatenate(others), np.concatenate(texts)
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(texts, minlength=n))])
+            n_words = sizes - 1
+            doubled = np.bincount(text, before == word, n) / np.maximum(n_words, 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + n)), batch.column(0), batch.column(1), pa.array(n_words), pa.array(doubled), *map(pa.array, sums),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(others[np.argsort(texts, kind="stable")]))],
+                ["row", "key", "lang", "n_words", "doubled", "weight", "evidence", "others"])
+            row += n
+
+    return score
 
 
 def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, key, lang, perplexity, toxicity, doubled) of every row of ``docs`` under the models of ``labelled`` texts."""
     weights, unseen = fit(spark, labelled)
-    blocks = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(
-        _look_up(_bitmap(spark, weights)), _BLOCK))
+    common, rest = _split(weights)
+    model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in common.column_names), _bitmap(rest)))
+    scored = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(_score(model), _SCORED))
     # Merged, not broadcast: the model grows with the corpus.
-    found = blocks.select("block", F.posexplode("grams").alias("place", "gram")).join(weights.hint("merge"), "gram").groupBy(
-        "block").agg(F.collect_list(F.struct("place", "weight", "evidence")).alias("found"))  # no more than a block's words and pairs
-    lists = [c for c in blocks.columns if c not in ("block", "grams")]
-    return blocks.join(found.hint("merge"), "block", "left").select(*lists, "found.place", "found.weight", "found.evidence").mapInArrow(
-        _add_up(unseen), "key struct<doc_id:long,text_hash:long>, lang string, perplexity double, toxicity double, doubled double").select(
-        "key.doc_id", "key", "lang", "perplexity", "toxicity", "doubled")
+    found = scored.select("row", F.explode("others").alias("gram")).join(rest.hint("merge"), "gram").groupBy("row").agg(
+        F.sum("weight").alias("more_weight"), F.sum("evidence").alias("more_evidence"))
+    weight, evidence = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("weight", "evidence"))
+    return scored.drop("others").join(found.hint("merge"), "row", "left").select(
+        "key.doc_id", "key", "lang", F.when(F.col("n_words") > 1, F.exp(-(weight / F.col("n_words") + unseen))).alias("perplexity"),
+        evidence.alias("toxicity"), "doubled")
 
 
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:

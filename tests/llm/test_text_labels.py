@@ -99,8 +99,10 @@ def test_perplexities_match_a_model_by_the_book(spark, monkeypatch):
     others = ["the cat", "on the dog...", "x y z", "\u732b\u304c", "%%% $$$", " \n", "", None, "\n  the   cat ", "the cat sat on " * 30]
     docs = spark.createDataFrame(list(enumerate(trusted + others)), "doc_id long, text string").selectExpr("*", "'en' AS lang", "1 AS n")
     labelled = docs.where(f"doc_id < {len(trusted)}").selectExpr("false AS toxic", "text")
-    for bits in (quality.BITS, 1 << 15):  # A full bitmap lets more through and changes nothing.
+    # A full bitmap lets more through, and fewer words and pairs may travel with the tasks; neither changes anything.
+    for bits, common in ((quality.BITS, quality.COMMON), (1 << 15, 12), (quality.BITS, 0)):
         monkeypatch.setattr(quality, "BITS", bits)
+        monkeypatch.setattr(quality, "COMMON", common)
         found = {r.doc_id: r.perplexity for r in quality.perplexities(spark, docs, labelled).collect()}
         assert len(found) == docs.count()
         for i, text in enumerate(trusted + others):
