@@ -13,10 +13,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
+from flatlens.operators import html_dom
 from flatlens.plans import pages
+from flatlens.schema import HOUSING
 
 SITE = "https://kvartiry.example.net/sale-flats/object/"
 PRICE = "inline-block text-subhead sm:text-body text-basic"
@@ -307,3 +310,10 @@ def test_labels_named_like_record_keys_give_way_to_them(spark, tmp_path):
     assert [(r.id, r.last_price, r.attrs["id"]) for r in got] == [("7", "5 000", "y")]
     lines = [json.loads(r.value) for r in spark.read.text(f"{tmp_path}/crawl/jsonl").collect()]
     assert lines == [{"id": "7", "last_price": "5 000", "fingerprint": "7-5 000", "Этаж": "x"}]
+
+
+def test_page_parts_go_out_a_few_pages_at_a_time():
+    pages = pd.DataFrame({"url": [f"u{i}" for i in range(1001)], "html": ["<a class='t' title='x' href='y'>z</a>"] * 1000 + [None]})
+    found = list(html_dom.read_pages_batches([pages], HOUSING.page_spec()))
+    assert max(map(len, found)) <= 200
+    assert [url for part in found for url in part["url"]] == list(pages["url"])
