@@ -4,14 +4,14 @@ Resolution is a per-address aggregate that merges: the latest usable
 response and the latest response of any kind.  As a streaming
 aggregation its state is those two structs per address; each micro-batch
 emits the addresses it touched, already resolved over every response so
-far, and upserts them into a versioned location table by address.  The table is
-kept in parts by a hash of the address, and only parts with such addresses are rewritten.
+far, and upserts them into a versioned location table by address.  New responses are
+for addresses from all over the table, so each micro-batch writes it anew as a whole, in
+as few files as its size needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flatlens import workspace
@@ -30,17 +30,10 @@ LOCATION_SCHEMA = T.StructType(
 )
 
 
-PARTS = 256
-
-
-def _part() -> Column:
-    return F.pmod(F.xxhash64("address"), F.lit(PARTS))
-
-
 def create_location_table(spark: SparkSession, table: str) -> None:
     """Start an empty location table."""
     versioned.create(spark, table)
-    versioned.replace_parts(spark, spark.createDataFrame([], LOCATION_SCHEMA), table, _part())
+    versioned.replace(spark, spark.createDataFrame([], LOCATION_SCHEMA), table)
 
 
 def read_locations(spark: SparkSession, table: str) -> DataFrame:
@@ -51,11 +44,8 @@ def read_locations(spark: SparkSession, table: str) -> DataFrame:
 def upsert_locations(spark: SparkSession, resolved: DataFrame, table: str) -> None:
     """Replace the rows of the resolved addresses and keep the others, as a new version."""
     resolved = workspace.stage(spark, resolved.select(*LOCATION_SCHEMA.names))
-    changed = versioned.parts_of(resolved, _part())
-    if changed:
-        stored = versioned.read(spark, table, LOCATION_SCHEMA, changed).select(*LOCATION_SCHEMA.names)
-        merged = merge.upsert(stored, resolved, keys=("address",))
-        versioned.replace_parts(spark, merged, table, _part(), changed)
+    if not resolved.isEmpty():
+        versioned.replace(spark, merge.upsert(read_locations(spark, table), resolved, keys=("address",)), table)
 
 
 def start_location_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
