@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from flatlens.streaming import geocodes
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from flatlens.schema import RECORD_LINE_SCHEMA
+from flatlens.streaming import geocodes, sinks
+from flatlens.streaming.sources import record_line_stream
+
+DAY = datetime(2024, 3, 1)
 
 
 def test_locations_are_upserted_into_few_files(spark, scratch):
@@ -14,3 +22,15 @@ def test_locations_are_upserted_into_few_files(spark, scratch):
     stored = geocodes.read_locations(spark, table)
     assert {(r.lat, r["count"]) for r in stored.groupBy("lat").count().collect()} == {(1.0, 200), (2.0, 200)}
     assert len(stored.inputFiles()) < 50
+
+
+def test_lines_of_one_file_are_dealt_out_to_all_cores(spark, scratch):
+    lines = [("a.jsonl", n, DAY, DAY, "{}") for n in range(1000)]
+    spark.createDataFrame(lines, RECORD_LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    parts = []
+
+    def process(batch, batch_id):
+        parts.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    sinks.start(record_line_stream(spark, f"{scratch}/landing"), process, f"{scratch}/checkpoint").awaitTermination()
+    assert sum(parts) == 1000 and len(parts) == spark.sparkContext.defaultParallelism
