@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from flatlens.operators import merge
 from flatlens.schema import RECORD_LINE_SCHEMA
 from flatlens.streaming import geocodes, sinks
 from flatlens.streaming.sources import record_line_stream
@@ -34,3 +35,10 @@ def test_lines_of_one_file_are_dealt_out_to_all_cores(spark, scratch):
 
     sinks.start(record_line_stream(spark, f"{scratch}/landing"), process, f"{scratch}/checkpoint").awaitTermination()
     assert sum(parts) == 1000 and len(parts) == spark.sparkContext.defaultParallelism
+
+
+def test_newest_rows_are_found_without_a_broadcast(spark, scratch):
+    spark.createDataFrame([(1, DAY, "a"), (2, DAY, "b")], "id long, snapshot_ts timestamp_ntz, x string"
+                          ).write.parquet(f"{scratch}/rows")
+    found = merge.latest_per_key(spark.read.parquet(f"{scratch}/rows"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
