@@ -15,9 +15,11 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlens.operators import html_dom
+from flatlens.operators import pages as operators
 from flatlens.plans import pages
 from flatlens.schema import HOUSING
 
@@ -317,3 +319,12 @@ def test_page_parts_go_out_a_few_pages_at_a_time():
     found = list(html_dom.read_pages_batches([pages], HOUSING.page_spec()))
     assert max(map(len, found)) <= 200
     assert [url for part in found for url in part["url"]] == list(pages["url"])
+
+
+def test_a_part_holds_few_pages_however_small_they_are_stored(spark, tmp_path):
+    fetches = [(i, f"u{i}", _t(1), 200, "<p>same</p>") for i in range(400)]
+    spark.createDataFrame(fetches, "page_id long, url string, fetched_at timestamp_ntz, http_status int, html string"
+                          ).coalesce(1).write.parquet(f"{tmp_path}/fetches")
+    current = operators.latest_page_fetches(spark.read.parquet(f"{tmp_path}/fetches"), 8 << 20, pages_per_part=20)
+    sizes = [r["count"] for r in current.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 50
