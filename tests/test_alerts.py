@@ -70,3 +70,12 @@ def test_a_file_exactly_seven_days_late_counts(spark, scratch, monkeypatch):
 
 def test_listing_schema_has_the_columns_the_alerts_read():
     assert {"id", "last_price", "district"} <= set(LISTING_SCHEMA.names)
+
+
+def test_a_batch_of_new_listings_leaves_few_files(spark, scratch, monkeypatch):
+    _listing_stream(monkeypatch)
+    landing, log = f"{scratch}/landing", f"{scratch}/log"
+    _land(spark, landing, [(i, DAY, 100, "a") for i in range(1000)])
+    alerts.start_new_listing_alerts(spark, landing, None, log, f"{scratch}/checkpoint").awaitTermination()
+    logged = sinks.read_log(spark, log, alerts.FIRST_SEEN_SCHEMA)
+    assert logged.count() == 1000 and len(logged.inputFiles()) == 1
