@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,8 @@ RARE_WORD = 1e-5
 #: So many of the commonest words and pairs, at most, travel with the tasks.
 COMMON = 1 << 21
 BITS = 1 << 27
+#: Pairs are counted in so many passes over the trusted texts, since nearly each has to be shuffled.
+PASSES = 2
 #: Runs of marks are words, and so is each character of scripts written without blanks.
 _SINGLE = r"([^\pL\pM\pN\s]+|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 
@@ -87,18 +90,22 @@ def _pair(before, word):
     return (before << 1) ^ word
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (toxic, text) to the pairs of words of each kind of text."""
-    for batch in tables.slices(batches):
-        for toxic in (False, True):
-            starts, words = word_hashes(batch.filter(pc.equal(batch.column(0), toxic)).column(1))
-            inner = np.ones(len(words), bool)
-            inner[starts[:-1]] = False
-            ends = np.flatnonzero(inner)
-            _, first, n = np.unique(_pair(words[ends - 1], words[ends]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), toxic)), pa.array(words[ends[first] - 1]), pa.array(words[ends[first]]), pa.array(n)],
-                ["toxic", "before", "word", "n"])
+def _count(part: int):
+    """A mapInArrow function from (toxic, text) to the pairs of words of each kind of text whose first word is in ``part``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tables.slices(batches):
+            for toxic in (False, True):
+                starts, words = word_hashes(batch.filter(pc.equal(batch.column(0), toxic)).column(1))
+                inner = np.ones(len(words), bool)
+                inner[starts[:-1]] = False
+                ends = np.flatnonzero(inner)
+                ends = ends[words[ends - 1] % PASSES == part]
+                _, first, n = np.unique(_pair(words[ends - 1], words[ends]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), toxic)), pa.array(words[ends[first] - 1]), pa.array(words[ends[first]]), pa.array(n)],
+                    ["toxic", "before", "word", "n"])
+
+    return count
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
@@ -118,14 +125,10 @@ def _words(words: DataFrame) -> tuple[DataFrame, float]:
     return words.withColumn("p", (F.col("n") - taken) / F.lit(total or 1) + unseen), unseen
 
 
-def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
-    """(gram, weight, evidence, uses) of all words and pairs, and the logarithm of an unseen word's probability.
-
-    ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
-    words, plus the weights of its words and pairs.  ``uses`` tells how often the labelled texts hold one.
-    """
+def _counts(spark: SparkSession, labelled: DataFrame, part: int) -> DataFrame:
+    """The counts of pairs whose first word is in ``part``, stored: (toxic, word, n, total, ...) of words, and pairs seen often enough."""
     pairs = labelled.select("toxic", "text").where("text IS NOT NULL").mapInArrow(
-        _count, "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
+        _count(part), "toxic boolean, before long, word long, n long").groupBy("toxic", "before", "word").agg(F.sum("n").alias("n"))
     # Most pairs occur once.  They only count for their words, so only sums and the other pairs are stored, from one shuffle.
     one, no = F.lit(1), F.lit(0)
     of_word = pairs.select("toxic", F.explode(F.array(
@@ -135,8 +138,19 @@ def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
         F.sum("n").alias("n"), F.sum("followed").alias("total"),
         *[F.count_if(F.col("followed") == k).alias(f"n{k}") for k in (1, 2, 3, 4)], F.count_if(F.col("followed") > 2).alias("more"))
     seen = pairs.where(F.col("n") >= SEEN_PAIR)  # with toxic pairs: a filter on them would be pushed below the shuffle
-    stored = workspace.stage(spark, words.unionByName(seen, allowMissingColumns=True))
-    words, seen = stored.where("before IS NULL"), stored.where("before IS NOT NULL AND NOT toxic").select("before", "word", "n")
+    return workspace.stage(spark, words.unionByName(seen, allowMissingColumns=True))
+
+
+def fit(spark: SparkSession, labelled: DataFrame) -> tuple[DataFrame, float]:
+    """(gram, weight, evidence, uses) of all words and pairs, and the logarithm of an unseen word's probability.
+
+    ``labelled`` has toxic and text.  The log-likelihood of a text is that of as many unseen
+    words, plus the weights of its words and pairs.  ``uses`` tells how often the labelled texts hold one.
+    """
+    stored = reduce(DataFrame.unionByName, [_counts(spark, labelled, part) for part in range(PASSES)])
+    sums = "n", "total", "n1", "n2", "n3", "n4", "more"
+    words = workspace.stage(spark, stored.where("before IS NULL").groupBy("toxic", "word").agg(*[F.sum(c).alias(c) for c in sums]))
+    seen = stored.where("before IS NOT NULL AND NOT toxic").select("before", "word", "n")
     known, unseen = _words(words.where("NOT toxic"))
     toxic_words, _ = _words(words.where("toxic"))
     ones, twos, others = discounts(*[n or 0 for n in known.agg(*[F.sum(f"n{k}") for k in (1, 2, 3, 4)]).first()])
@@ -235,7 +249,7 @@ def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> D
     model = spark.sparkContext.broadcast((*(common[c].to_numpy() for c in common.column_names), _bitmap(rest)))
     scored = workspace.stage(spark, docs.select(tables.doc_key().alias("key"), "lang", "text").mapInArrow(_score(model), _SCORED))
     # Merged, not broadcast: the model grows with the corpus.
-    found = scored.select("row", F.explode("others").alias("gram")).join(rest.hint("merge"), "gram").groupBy("row").agg(
+    found = scored.select(F.explode("others").alias("gram"), "row").join(rest.hint("merge"), "gram").groupBy("row").agg(
         F.sum("weight").alias("more_weight"), F.sum("evidence").alias("more_evidence"))
     weight, evidence = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("weight", "evidence"))
     return scored.drop("others").join(found.hint("merge"), "row", "left").select(
@@ -243,6 +257,22 @@ def perplexities(spark: SparkSession, docs: DataFrame, labelled: DataFrame) -> D
         evidence.alias("toxicity"), "doubled")
 
 
+def labelled_texts(spark: SparkSession, docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(toxic, text) of the rows of ``docs`` whose doc_id ``kinds`` holds, with its toxic; no id is there twice.
+
+    Texts aren't shuffled to their labels.  Bitmaps find them, and only the ids found are
+    compared with the labels, to leave out the few that have none.
+    """
+    def key():
+        return F.shiftleft(F.col("doc_id").cast("long"), 1).bitwiseOR(F.col("toxic").cast("long"))
+
+    either = docs.select("doc_id", "text", F.explode(F.array(F.lit(False), F.lit(True))).alias("toxic"))
+    likely = likely_among(either, key(), kinds, key())
+    ids = ["doc_id", "toxic"]
+    wrong = workspace.stage(spark, likely.select(*ids).join(kinds.select(*ids), ids, "left_anti").distinct())
+    return likely.join(wrong, ids, "left_anti").select("toxic", "text")
+
+
 def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key: bool = False) -> DataFrame:
     """(doc_id, lang, perplexity, toxicity, accepted) for every row of ``docs``.
 
@@ -257,9 +287,7 @@ def classify(spark: SparkSession, docs: DataFrame, labels: DataFrame, with_key:
         F.coalesce(F.max("toxic") == 1, F.lit(False)).alias("toxic"),
         F.coalesce(F.bool_or(F.expr("quality = 1 AND toxic = 0")), F.lit(False)).alias("good")).where("toxic OR good"))
     good = kinds.where("NOT toxic").select("doc_id")
-    # Spark shuffles the texts only if the labels are too large to broadcast, and then few without a label.
-    labelled = likely_among(docs.select("doc_id", "text"), F.col("doc_id"), kinds, F.col("doc_id")).join(kinds, "doc_id")
-    scores = workspace.stage(spark, perplexities(spark, docs, labelled))
+    scores = workspace.stage(spark, perplexities(spark, docs, labelled_texts(spark, docs, kinds)))
     measured = scores.join(good.hint("merge"), "doc_id", "left_semi").where("perplexity IS NOT NULL")
     ends = F.percentile_approx("perplexity", list(ACCEPTED_RANGE), 10_000)
     overall, *most = measured.agg(ends, *[F.percentile_approx(c, ACCEPTED_RANGE[1], 10_000) for c in ("toxicity", "doubled")]).first()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flatlens.llm import licenses, quality, threads
+from flatlens.operators import membership
 
 
 def test_plain_phrases_match_a_word_by_word_search(spark):
@@ -144,6 +145,18 @@ def test_one_label_does_not_narrow_a_language_to_one_text(spark):
     assert found[100][1] and sum(ok for _, ok in found.values()) >= 18, found
 
 
+def test_labelled_texts_are_found_without_a_join_of_the_texts(spark, monkeypatch):
+    # With a bitmap of so few bits nearly every row seems to have a label.
+    rows = [(i % 40 if i else None, f"text {i}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kinds = {3: True, 4: False, 39: True, -7: False, 1 << 40: True}
+    labels = spark.createDataFrame(list(kinds.items()), "doc_id long, toxic boolean")
+    for bits in (membership.BITS, 8):
+        monkeypatch.setattr(membership, "BITS", bits)
+        found = quality.labelled_texts(spark, docs, labels).collect()
+        assert sorted(map(tuple, found)) == sorted((kinds[i], text) for i, text in rows if i in kinds)
+
+
 def test_no_labels_accept_every_text(spark):
     docs = spark.createDataFrame([(1, "a text", None), (2, None, "en"), (None, "b", "en")], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
