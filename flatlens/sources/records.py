@@ -89,6 +89,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with their payload parsed into ``fields`` (all keys), NULL when unparsable.
 
+    ``reason`` says why a line can't be a raw record, and is NULL for one that can.
     Lines are parsed before copies are removed, and ``payload`` is kept only
     for lines that go to quarantine, so the de-duplicating shuffle carries the
     parsed map rather than the text as well.
@@ -96,21 +97,20 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     step = with_object(lines.select(*LINE_KEY, "snapshot_ts", "landed_at", "payload"), "_members")
     step = step.select(*LINE_KEY, "snapshot_ts", "landed_at", texts_of(F.col("_members")).alias("fields"), "payload",
                        only_strings(F.col("_members")).alias("only_text"))
-    usable = F.col("only_text") & F.try_element_at("fields", F.lit("id")).isNotNull()
-    step = step.withColumn("payload", F.when(usable, None).otherwise(F.col("payload")))
+    reason = (
+        F.when(F.col("fields").isNull(), F.lit("bad_json"))
+        .when(F.try_element_at("fields", F.lit("id")).isNull(), F.lit("no_id"))
+        .when(~F.col("only_text"), F.lit("not_text"))
+    )
+    step = step.withColumn("reason", reason).drop("only_text")
+    step = step.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     return distinct_lines(step)
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed lines into raw records and quarantined lines with a reason."""
     fields = F.col("fields")
-    reason = (
-        F.when(fields.isNull(), F.lit("bad_json"))
-        .when(F.try_element_at(fields, F.lit("id")).isNull(), F.lit("no_id"))
-        .when(~F.col("only_text"), F.lit("not_text"))
-    )
-    tagged = parsed.withColumn("reason", reason)
-    records = tagged.where(F.col("reason").isNull()).select(
+    records = parsed.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
         "snapshot_ts",
@@ -118,7 +118,7 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.try_element_at(fields, F.lit(k)).alias(k) for k in RECORD_KEYS],
         F.map_filter(fields, lambda k, v: ~k.isin(*RECORD_KEYS)).alias("attrs"),
     )
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(
+    quarantine = parsed.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "snapshot_ts", "landed_at", "payload", "reason"
     )
     return records, quarantine
@@ -129,30 +129,42 @@ def raw_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_parsed(parsed_lines(lines))
 
 
-def _append_new(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
-    """Append rows whose line key is not yet stored at ``path``.
+def _without_stored(spark: SparkSession, df: DataFrame, paths: dict[str, Column], days: DataFrame) -> DataFrame:
+    """Drop the rows whose line key is stored at a path of ``paths``, each of which concerns the rows its condition names.
 
-    A line keeps its snapshot, so only the partitions of the batch's own dates are read.
+    A line keeps its snapshot, so only the partitions of the dates in ``days`` are read.
     """
-    if versioned.path_exists(spark, path):
-        dates = [r[0] for r in df.select(partition_col).distinct().collect()]  # one per day landed
-        known = F.col(partition_col).isin([d for d in dates if d is not None])
-        if None in dates:
-            known = known | F.col(partition_col).isNull()
-        stored = spark.read.schema(df.schema).parquet(path).where(known).select(*LINE_KEY)
-        df = df.join(stored, LINE_KEY, "left_anti")
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    paths = {path: concerned for path, concerned in paths.items() if versioned.path_exists(spark, path)}
+    if not paths:
+        return df
+    dates = [r[0] for r in days.select(F.to_date("snapshot_ts")).distinct().collect()]  # one per day landed
+    known = F.col("dt").isin([d for d in dates if d is not None])
+    if None in dates:
+        known = known | F.col("dt").isNull()
+    for path, concerned in paths.items():
+        stored = spark.read.schema("source_file string, line_no int, dt date").parquet(path).where(known)
+        stored = stored.select(F.col("source_file").alias("_file"), F.col("line_no").alias("_line"))
+        same = (F.col("source_file") == F.col("_file")) & (F.col("line_no") == F.col("_line"))
+        df = df.join(stored, same & concerned, "left_anti")
+    return df
+
+
+def _append(df: DataFrame, path: str) -> None:
+    df.withColumn("dt", F.to_date("snapshot_ts")).write.mode("append").partitionBy("dt").parquet(path)
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse landed lines and append new ones to the raw-record and quarantine tables.
 
     Both tables are partitioned by snapshot date (``dt``).  Lines already
-    landed are skipped, so the call is safe to repeat.
+    landed are skipped, so the call is safe to repeat.  They are dropped right after copies are, which
+    has brought the lines together by key: only the keys of stored lines are shuffled for it.
     """
-    records, quarantine = split_parsed(workspace.stage(spark, parsed_lines(lines)))
-    _append_new(spark, records.withColumn("dt", F.to_date("snapshot_ts")), table_path, "dt")
-    _append_new(spark, quarantine.withColumn("dt", F.to_date("snapshot_ts")), quarantine_path, "dt")
+    usable = F.col("reason").isNull()
+    new = _without_stored(spark, parsed_lines(lines), {table_path: usable, quarantine_path: ~usable}, lines)
+    records, quarantine = split_parsed(workspace.stage(spark, new))
+    _append(records, table_path)
+    _append(quarantine, quarantine_path)
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -260,5 +272,5 @@ def land_array_files(spark: SparkSession, path: str, table_path: str, quarantine
     """
     lines = workspace.stage(spark, read_array_files(spark, path))
     land_lines(spark, lines.where("line_no > 0"), table_path, quarantine_path)
-    bad = lines.where("line_no = 0").withColumns({"reason": F.lit("no_array"), "dt": F.to_date("snapshot_ts")})
-    _append_new(spark, bad, quarantine_path, "dt")
+    bad = lines.where("line_no = 0").withColumn("reason", F.lit("no_array"))
+    _append(_without_stored(spark, bad, {quarantine_path: F.lit(True)}, bad), quarantine_path)

@@ -7,6 +7,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
+from flatlens import workspace
 from flatlens.operators import normalize, sketches
 from flatlens.plans import ingest
 from flatlens.sources import records
@@ -70,6 +71,26 @@ def test_batches_without_bad_or_without_good_lines_land_one_after_another(spark,
     assert [r["payload"] for r in quarantined.collect()] == ["{"]
 
 
+def test_stored_lines_are_dropped_before_the_batch_is_written(spark, tmp_path, monkeypatch):
+    written, stage = [], workspace.stage
+    monkeypatch.setattr(workspace, "stage", lambda *args: written.append(stage(*args)) or written[-1])
+    # Made-up record lines.
+    first = [("a.jsonl", 1, SNAP, LANDED, '{"id": "1"}'), ("a.jsonl", 2, SNAP, LANDED, "{")]
+    for lines in (first, [*first, ("a.jsonl", 3, SNAP, LANDED, '{"id": "3"}')]):
+        _land(spark, spark.createDataFrame(lines, LINE_SCHEMA), str(tmp_path))
+    assert [sorted(r["line_no"] for r in df.collect()) for df in written] == [[1, 2], [3]]
+
+
+def test_lines_without_a_key_and_lines_that_turn_good_land_again(spark, tmp_path):
+    # Made-up record lines: without a number, without a file, without a snapshot, and one that is bad at first.
+    odd = [("a.jsonl", None, SNAP, LANDED, '{"id": "1"}'), (None, 2, SNAP, LANDED, "{"), ("a.jsonl", 3, None, LANDED, '{"id": "3"}')]
+    for payload in ("{", '{"id": "4"}'):
+        lines = [*odd, ("a.jsonl", 4, SNAP, LANDED, payload)]
+        raw, quarantined = _land(spark, spark.createDataFrame(lines, LINE_SCHEMA), str(tmp_path))
+    assert sorted(r["id"] for r in raw.collect()) == ["1", "1", "3", "4"]
+    assert sorted(r["line_no"] for r in quarantined.collect()) == [2, 2, 4]
+
+
 def test_only_single_objects_of_strings_land(spark, tmp_path):
     # Made-up record lines: numbers, nested values, nulls, and text after the object.
     bad = {'{"id": 7}': "not_text", '{"id": "9", "a": {"b": "1"}}': "not_text", '{"id": "9", "a": null}': "not_text",
