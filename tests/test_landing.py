@@ -113,6 +113,19 @@ def test_cleaning_rejects_what_landing_quarantines(spark):
     assert sketches.heavy_ids(df).collect() == []
 
 
+def test_label_inventory_shuffles_labels_without_their_values(spark):
+    # Made-up record lines: a copy, lines without a number that count as one, an object without an id, a repeated label.
+    lines = [("a.jsonl", 1, '{"id": "1", "Ремонт": "x", "new": "y"}'), ("a.jsonl", 1, '{"id": "1", "Ремонт": "x", "new": "y"}'),
+             ("a.jsonl", None, '{"id": "1", "new": "y"}'), ("a.jsonl", None, '{"id": "1", "new": "y"}'),
+             (None, 3, '{"new": "y", "new": "z"}'), ("a.jsonl", 4, '{"id": "2", "Ремонт": null}'), ("a.jsonl", 5, '{"id": "3"'),
+             ("a.jsonl", 6, None), ("a.jsonl", 7, "{}")]
+    df = spark.createDataFrame([(f, n, SNAP, LANDED, p) for f, n, p in lines], LINE_SCHEMA)
+    found = normalize.label_inventory(df)
+    assert sorted(tuple(r) for r in found.collect()) == [("new", 3, 1, False), ("Ремонт", 2, 2, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(labels" in plan and "first(fields" not in plan
+
+
 def _write_array_files(folder, files):
     for name, text in files.items():
         place = folder / f"source_file={name}" / "snapshot_ts=2024-03-01 06%3A00%3A00"
