@@ -46,6 +46,11 @@ def _length(term) -> Column:
     return F.sqrt(sum((F.pow(term(F.col(a), F.col(f"c{a}") * F.col("side") - 1), 2) for a in "xyz"), F.lit(0.0)))
 
 
+def _gap() -> Column:
+    """The straight distance from (x, y, z) to a cube that is ``side`` wide, 0 within it."""
+    return _length(lambda x, low: F.greatest(low - x, x - low - F.col("side"), F.lit(0.0)))
+
+
 def _with_bounds(cubes: DataFrame) -> DataFrame:
     """Add the least and greatest angle between (x, y, z) and points of the sphere in each cube.
 
@@ -53,7 +58,6 @@ def _with_bounds(cubes: DataFrame) -> DataFrame:
     centre, which is the sharper of the two on the far side of the sphere.
     """
     side = F.col("side")
-    nearest = _length(lambda x, low: F.greatest(low - x, x - low - side, F.lit(0.0)))
     farthest = _length(lambda x, low: F.greatest(F.abs(x - low), F.abs(x - low - side)))
     cubes = cubes.withColumn("side", 2 / F.pow(F.lit(4.0), "level")).withColumn(
         "norm", F.greatest(_length(lambda x, low: low + side / 2), F.lit(1e-9)))
@@ -64,12 +68,15 @@ def _with_bounds(cubes: DataFrame) -> DataFrame:
         return 2 * F.asin(F.least(chord / 2, F.lit(1.0)))
 
     centre, width = 2 * F.atan2(apart, across), angle(side * 3 ** 0.5)
-    return cubes.withColumns({"near": F.greatest(angle(nearest), centre - width),
+    return cubes.withColumns({"near": F.greatest(angle(_gap()), centre - width),
                               "far": F.least(angle(farthest), centre + width)}).drop("side", "norm")
 
 
 def _first_cubes(targets: DataFrame, cubes: DataFrame) -> DataFrame:
-    """The cubes that can hold the references a target needs, one level above the one that holds enough of them."""
+    """The cubes that can hold the references a target needs, one level above the one that holds enough of them.
+
+    ``reach`` is the angle within which that many references lie for certain.
+    """
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
     own = targets.withColumn("level", levels).withColumns({f"c{a}": _index(F.col(a)) for a in "xyz"})
     columns = [*_PLACE, "needed", "x", "y", "z"]
@@ -79,11 +86,12 @@ def _first_cubes(targets: DataFrame, cubes: DataFrame) -> DataFrame:
     # Without such a cube, all references are needed.
     start = _with_bounds(start).withColumn("far", F.coalesce("far", F.lit(4.0)))
     start = start.withColumn("level", F.greatest(F.col("level") - 1, F.lit(0))).drop("cx", "cy", "cz")
+    start = start.withColumn("reach", F.col("far"))
     last = F.pow(F.lit(4.0), "level").cast("long")
     for a in "xyz":
         low, high = _index(F.col(a) - F.col("far")), _index(F.col(a) + F.col("far"))
         start = start.withColumn(f"c{a}", F.explode(F.sequence(F.greatest(low, F.lit(0)), F.least(high, last))))
-    return start.select(*columns, "level", "cx", "cy", "cz").join(cubes, _CUBE)
+    return start.select(*columns, "reach", "level", "cx", "cy", "cz").join(cubes, _CUBE)
 
 
 def nearest_places(spark: SparkSession, targets: DataFrame, references: DataFrame,
@@ -106,28 +114,33 @@ def nearest_places(spark: SparkSession, targets: DataFrame, references: DataFram
                           "cx", "cy", "cz", "weight", "places")
 
     target = Window.partitionBy(*_PLACE)
+    limit = F.col("reach") + ROUNDING_KM / radius_km
     found, open_cubes = [], _first_cubes(_on_sphere(targets), cubes)
     while True:
+        # Cubes beyond the last level's reach needn't be brought together with the target's others.  The
+        # straight distance, never more than the angle, is quick to tell; a filter on the bounds would work them out many times over.
+        open_cubes = open_cubes.withColumn("side", 2 / F.pow(F.lit(4.0), "level")).where(_gap() <= limit)
         bounded = _with_bounds(open_cubes)
         within = F.sum("weight").over(target.orderBy("far").rangeBetween(Window.unboundedPreceding, 0))
         bounded = bounded.withColumn("within", within)
         reach = F.min(F.when(F.col("within") >= F.col("needed"), F.col("far"))).over(target)
-        kept = bounded.withColumn("reach", F.coalesce(reach, F.lit(4.0))).where(
-            F.col("near") <= F.col("reach") + ROUNDING_KM / radius_km)
+        kept = bounded.withColumn("reach", F.least("reach", reach)).where(F.col("near") <= limit)
         kept = kept.withColumn("cut", (F.col("places") > FEW) & (F.col("level") < LEVELS - 1))
         kept = workspace.stage(spark, kept.withColumn("unfinished", F.max("cut").over(target)).drop(
-            "near", "far", "within", "reach"))
-        found.append(kept.where("NOT unfinished").select(*_PLACE, "needed", "level", "cx", "cy", "cz"))
+            "near", "far", "within"))
+        found.append(kept.where("NOT unfinished").select(*_PLACE, "needed", "reach", "level", "cx", "cy", "cz"))
         rest = kept.where("unfinished").drop("unfinished")
         if rest.isEmpty():
             break
-        parents = rest.where("cut").select(*_PLACE, "needed", "x", "y", "z", (F.col("level") + 1).alias("level"),
+        parents = rest.where("cut").select(*_PLACE, "needed", "x", "y", "z", "reach", (F.col("level") + 1).alias("level"),
                                            *[F.col(f"c{a}").alias(f"p{a}") for a in "xyz"])
         finer = parents.join(inside, ["kind", "level", "px", "py", "pz"]).drop("px", "py", "pz")
         open_cubes = finer.unionByName(rest.where("NOT cut").drop("cut"))
     near = merge.append_batches(spark, found, found[0].schema).join(placed, _CUBE)
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("place.lat"), F.col("place.lon"), radius_km)
-    return near.select(*_PLACE, "needed", distance.alias("distance_km"), "place")
+    near = near.select(*_PLACE, "needed", "reach", distance.alias("distance_km"), "place")
+    # Twice the rounding, as distances to the far side of the earth are a little less exact.
+    return near.where(F.col("distance_km") <= F.col("reach") * radius_km + 2 * ROUNDING_KM).drop("reach")
 
 
 def impute_missing_district(spark: SparkSession, listings: DataFrame,

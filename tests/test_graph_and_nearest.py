@@ -170,6 +170,14 @@ def test_far_targets_meet_few_places(spark):
         assert all(math.isclose(a, b, abs_tol=1e-6) for a, b in zip(met, best))
 
 
+def test_places_beyond_a_sure_one_are_left_out(spark):
+    # Made-up places, both in one coarse cube with the target: one is 56 m away, the other much farther.
+    near = nearest.nearest_places(
+        spark, spark.createDataFrame([(0, 53.9116, 27.429, 1)], "kind int, lat double, lon double, needed int"),
+        spark.createDataFrame([(0, 53.9121, 27.429, 1), (0, 53.9207, 27.4249, 1)], "kind int, lat double, lon double, weight int"))
+    assert [r.place.lat for r in near.collect()] == [53.9121]
+
+
 def test_nothing_to_compare_with(spark):
     empty = spark.createDataFrame([], FLAT)
     assert nearest.value_by_comparables(spark, empty).collect() == []
